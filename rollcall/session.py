@@ -8,6 +8,7 @@ only a local-mode session without one gets a fresh folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A new, not yet existing folder under the shared checkpoint folder, for jobs whose
+    caller gave no output location."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
