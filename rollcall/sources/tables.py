@@ -64,3 +64,9 @@ def save_snapshot(t: Tables, location: str, read_from: str | None = None, fmt: s
         written = spark.read.format(fmt).schema(SCHEMAS[name]).load(path).count()
         report.append((name, order, written))
     return report
+
+
+def write_tables(tables: dict[str, DataFrame], location: str, fmt: str = "parquet") -> None:
+    """Writes the given tables (changed tables, rejects) into the new folder ``location``."""
+    for name, df in tables.items():
+        df.write.mode("errorifexists").format(fmt).save(table_path(location, name, fmt))
