@@ -43,6 +43,7 @@ class Change:
     rows: DataFrame
     rejects: DataFrame
     ignored: DataFrame | None = None
+    inserted: DataFrame | None = None
 
 
 def _empty_rejects(spark) -> DataFrame:
@@ -232,17 +233,16 @@ def edit_sessions(t: Tables, rows: DataFrame) -> Change:
 DIGITS = "^[0-9]+$"
 
 
-def record_attendance(t: Tables, marks: DataFrame) -> Change:
-    """Adds check-ins with status 'Present', ignoring repeated session check-ins.
+def judge_marks(t: Tables, marks: DataFrame) -> DataFrame:
+    """Each check-in parsed and checked, with ``reason`` NULL when it is valid.
 
     ``member_id`` and ``session_id`` arrive as text: '' as the session means the whole
     event; otherwise both must be decimal digits naming existing rows. A mark is refused when
     its member is missing, not a number or unknown, or its event or session is unknown; the
-    session need not belong to the event. A session mark is ignored when the table or an
-    earlier mark already holds its (member, event, session); whole-event marks always add a
-    row. Copies of a ``seq`` count once.
+    session need not belong to the event. Only joins with the static tables are used, so
+    this works on a stream as well as on a batch.
     """
-    m = marks.dropDuplicates(["seq"]).select(
+    m = marks.select(
         "seq", F.col("event_id").cast("long").alias("event_id"),
         F.col("member_id").cast("string").alias("__member"),
         F.col("session_id").cast("string").alias("__session"),
@@ -250,7 +250,7 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
     member_ok = F.col("__member").rlike(DIGITS)
     session_blank = F.col("__session").isNull() | (F.col("__session") == "")
     parsed = m.select(
-        "seq", "event_id", "__member", "__session",
+        "seq", "event_id", "__member",
         F.when(member_ok, F.col("__member").try_cast("long")).alias("member_id"),
         F.when(~session_blank & F.col("__session").rlike(DIGITS), F.col("__session").try_cast("long")).alias("session_id"),
         session_blank.alias("__whole"),
@@ -270,7 +270,17 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
         .when(F.col("__e").isNull(), F.lit("unknown_event"))
         .when(~F.col("__whole") & F.col("__s").isNull(), F.lit("unknown_session"))
     )
-    judged = judged.withColumn("reason", reason)
+    return judged.select("seq", "member_id", "event_id", "session_id", reason.alias("reason"))
+
+
+def record_attendance(t: Tables, marks: DataFrame) -> Change:
+    """Adds check-ins with status 'Present', ignoring repeated session check-ins.
+
+    A session mark is ignored when the table or an earlier mark already holds its
+    (member, event, session); whole-event marks always add a row. Copies of a ``seq`` count
+    once. See ``judge_marks`` for what is refused.
+    """
+    judged = judge_marks(t, marks.dropDuplicates(["seq"]))
     rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
     valid = judged.filter(F.col("reason").isNull()).select("seq", "member_id", "event_id", "session_id")
     admission = insert_unique(t.attendance, valid, ["member_id", "event_id", "session_id"], order="seq")
@@ -439,7 +449,8 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     cleared = _union([last.select("member_id"), deleted]).distinct()
     attendance = t.attendance.join(cleared, "member_id", "left_anti").unionByName(conform(rebuilt, "attendance"))
     members = conform(members, "members")
-    return Change(t.with_tables(members=members, attendance=attendance), members, rejects)
+    inserted_ids = inserted.select("member_id", F.col("seq").alias("insert_seq"))
+    return Change(t.with_tables(members=members, attendance=attendance), members, rejects, inserted=inserted_ids)
 
 
 # Survey forms ----------------------------------------------------------------------------
