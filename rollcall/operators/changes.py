@@ -31,6 +31,7 @@ from rollcall.schema import (
     Tables,
     conform,
 )
+from rollcall.session import cut_lineage
 
 REJECT_COLUMNS = ["seq", "reason"]
 
@@ -280,7 +281,8 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
     (member, event, session); whole-event marks always add a row. Copies of a ``seq`` count
     once. See ``judge_marks`` for what is refused.
     """
-    judged = judge_marks(t, marks.dropDuplicates(["seq"]))
+    # Every output (added rows, rejects, ignored marks, the new table) reads these decisions.
+    judged = cut_lineage(judge_marks(t, marks.dropDuplicates(["seq"])))
     rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
     valid = judged.filter(F.col("reason").isNull()).select("seq", "member_id", "event_id", "session_id")
     admission = insert_unique(t.attendance, valid, ["member_id", "event_id", "session_id"], order="seq")
@@ -384,7 +386,9 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     """
     ch = changes.dropDuplicates(["seq"])
     bad = _bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
-    ch = ch.join(bad, "seq", "left").withColumn("__picks_ok", F.col("__bad_pick").isNull()).drop("__bad_pick")
+    ch = cut_lineage(
+        ch.join(bad, "seq", "left").withColumn("__picks_ok", F.col("__bad_pick").isNull()).drop("__bad_pick")
+    )
 
     inserts = ch.filter((F.col("action") == "insert") & F.col("__picks_ok"))
     inserted = assign_ids(inserts.drop("member_id"), high_water(t.members), [F.col("seq").asc()], name="member_id")
@@ -407,7 +411,8 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
         .when(F.col("action") == "delete", F.col("seq") == F.col("__ended"))
         .otherwise(F.col("__picks_ok"))
     )
-    named = named.withColumn("__accepted", accepted)
+    # The per-change decisions feed members, attendance and rejects alike.
+    named = cut_lineage(named.withColumn("__accepted", accepted))
     reason_named = (
         F.when(F.col("__known").isNull(), F.lit("unknown_member"))
         .when(~alive, F.lit("absent_member"))
@@ -514,3 +519,40 @@ def edit_survey_forms(t: Tables, rows: DataFrame) -> Change:
     )
     return Change(tables, new_questions, rejects)
 
+
+
+def _member_posts(rows: DataFrame, action: str, now: dt.datetime | Column | None) -> DataFrame:
+    """Member form posts shaped as member changes: absent fields and picks are NULL."""
+    if now is None:
+        stamp = F.current_timestamp().cast("timestamp_ntz")
+    elif isinstance(now, Column):
+        stamp = now
+    else:
+        stamp = F.lit(now).cast("timestamp_ntz")
+    member_id = F.col("id").cast("long") if action == "edit" else F.lit(None).cast("long")
+    picks = [
+        (F.col(c) if c in rows.columns else F.lit(None)).cast("array<bigint>").alias(c)
+        for c in ("event_ids", "session_ids")
+    ]
+    return rows.select(
+        F.col("seq").cast("long"), F.lit(action).alias("action"), member_id.alias("member_id"),
+        *[_given(rows, c).alias(c) for c in MEMBER_FIELDS], *picks, stamp.alias("received_at"),
+    )
+
+
+def add_members(t: Tables, rows: DataFrame, now: dt.datetime | Column | None = None) -> Change:
+    """Inserts members from form posts (``seq``, the 13 fields, optional picks).
+
+    Missing fields become '', nothing is stripped or de-duplicated, ids follow ``seq`` and
+    ``created_at`` is ``now``; the picks become the new members' attendance.
+    """
+    return apply_member_changes(t, _member_posts(rows, "insert", now))
+
+
+def edit_members(t: Tables, rows: DataFrame) -> Change:
+    """Overwrites members from form posts (``seq``, ``id``, the 13 fields, picks).
+
+    All 13 fields are replaced (missing as ''), id and creation time stay, unknown ids are
+    refused, and the member's attendance is rebuilt from the picks.
+    """
+    return apply_member_changes(t, _member_posts(rows, "edit", None))

@@ -14,7 +14,7 @@ WITH activity AS (
            CAST(COALESCE(a.attendance_count, 0) AS BIGINT) AS attendance_count,
            CAST(COALESCE(a.event_count, 0) AS BIGINT) AS event_count,
            n.events_attended
-    FROM members m
+    FROM (SELECT * FROM members WHERE SEARCH(full_name_en, phone, city, work, studied_where)) m
     LEFT JOIN activity a ON a.member_id = m.id
     LEFT JOIN names n ON n.member_id = m.id
 )

@@ -9,3 +9,4 @@ FROM attendance a
 JOIN members m ON m.id = a.member_id
 JOIN org_events e ON e.id = a.event_id
 LEFT JOIN event_sessions s ON s.id = a.session_id
+WHERE SEARCH(m.full_name_en, e.name, s.name)

@@ -13,6 +13,7 @@ WITH rows AS (
            p.session_names,
            COALESCE(NULLIF(m.work, ''), NULLIF(m.field_of_study, ''), '') AS work_or_field
     FROM per_member p JOIN members m ON m.id = p.member_id
+    WHERE SEARCH(m.full_name_en, m.phone, m.city, m.work, m.studied_where)
 )
 SELECT *,
        CAST(ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY full_name_en ASC NULLS FIRST, member_id) AS BIGINT) AS position,

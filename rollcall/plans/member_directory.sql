@@ -8,4 +8,5 @@ SELECT m.id, m.full_name_en, m.phone, m.city,
        CAST(COALESCE(a.event_count, 0) AS BIGINT) AS event_count,
        COALESCE(NULLIF(m.work, ''), NULLIF(m.field_of_study, ''), '') AS work_or_field,
        CAST(ROW_NUMBER() OVER (ORDER BY m.full_name_en ASC NULLS FIRST, m.id) AS BIGINT) AS position
-FROM members m LEFT JOIN activity a ON a.member_id = m.id
+FROM (SELECT * FROM members WHERE SEARCH(full_name_en, phone, city, work, studied_where, full_name_ar, email, birth_date, field_of_study)) m
+LEFT JOIN activity a ON a.member_id = m.id

@@ -1,4 +1,5 @@
--- With an empty search every member is listed for picking, by English name.
+-- Members whose names and phone contain the search literally, by English name.
 SELECT id, full_name_en, full_name_ar, phone,
        CAST(ROW_NUMBER() OVER (ORDER BY full_name_en ASC NULLS FIRST, id) AS BIGINT) AS position
 FROM members
+WHERE PICK()

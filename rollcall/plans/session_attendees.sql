@@ -5,3 +5,4 @@ SELECT a.session_id, a.id AS attendance_id, a.member_id, m.full_name_en, m.phone
                                                             a.member_id, a.id) AS BIGINT) AS position
 FROM attendance a JOIN members m ON m.id = a.member_id
 WHERE a.session_id IN (SELECT id FROM event_sessions)
+  AND SEARCH(m.full_name_en, m.phone, m.city, m.work, m.studied_where)

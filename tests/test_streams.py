@@ -49,7 +49,7 @@ def _land(later: str, folder: str, name: str) -> None:
 @pytest.mark.parametrize("source", ["sf01", "odd"])
 def test_attendance_marks_stream_survives_restart(spark, request, scratch, source):
     data = request.getfixturevalue(source)
-    folder, later = _landing(data, scratch, "attendance_marks", "seq", f"marks-{source}")
+    folder, later = _landing(data, scratch, "attendance_marks", "seq", f"landing-marks-{source}")
     run = jobs.StreamRun(os.path.join(scratch, f"marks-run-{source}"))
     jobs.start_attendance_marks(spark, folder, run).awaitTermination()
     _land(later, folder, "attendance_marks")
@@ -80,7 +80,7 @@ def test_attendance_marks_stream_survives_restart(spark, request, scratch, sourc
 @pytest.mark.parametrize("source", ["sf01", "odd"])
 def test_survey_submissions_stream_survives_restart(spark, request, scratch, source):
     data = request.getfixturevalue(source)
-    folder, later = _landing(data, scratch, "form_submissions", "submission_id", f"subs-{source}")
+    folder, later = _landing(data, scratch, "form_submissions", "submission_id", f"landing-subs-{source}")
     run = jobs.StreamRun(os.path.join(scratch, f"subs-run-{source}"))
     jobs.start_survey_submissions(spark, folder, run).awaitTermination()
     _land(later, folder, "form_submissions")
@@ -100,7 +100,7 @@ def test_survey_submissions_stream_survives_restart(spark, request, scratch, sou
 @pytest.mark.parametrize("source", ["sf01"])
 def test_member_changes_stream_survives_restart(spark, request, scratch, source):
     data = request.getfixturevalue(source)
-    folder, later = _landing(data, scratch, "member_changes", "seq", f"members-{source}")
+    folder, later = _landing(data, scratch, "member_changes", "seq", f"landing-members-{source}")
     run = jobs.StreamRun(os.path.join(scratch, f"members-run-{source}"))
     jobs.start_member_changes(spark, folder, run).awaitTermination()
     _land(later, folder, "member_changes")
