@@ -386,6 +386,7 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     """
     ch = changes.dropDuplicates(["seq"])
     bad = _bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
+    # Inserts, named changes and rejects all read the deduplicated, checked batch.
     ch = cut_lineage(
         ch.join(bad, "seq", "left").withColumn("__picks_ok", F.col("__bad_pick").isNull()).drop("__bad_pick")
     )

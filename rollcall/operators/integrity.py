@@ -35,12 +35,26 @@ def _violation(rows: DataFrame, table: str, rule: str, column: str) -> DataFrame
 
 
 def check_required(t: Tables, tables: list[str] | None = None) -> DataFrame:
-    """One row per row and required column holding NULL; '' passes."""
+    """One row per row and required column holding NULL; '' passes.
+
+    Each table is scanned once: the names of its NULL required columns are gathered into an
+    array and exploded.
+    """
     out = []
     for table in tables or list(REQUIRED):
-        df = t.get(table)
-        for column in REQUIRED[table]:
-            out.append(_violation(df.filter(F.col(column).isNull()), table, "required", column))
+        columns = REQUIRED[table]
+        missing = F.filter(
+            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull()
+        )
+        rows = t.get(table).filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
+        out.append(
+            rows.select(
+                F.lit(table).alias("table_name"),
+                F.col("id").cast("long").alias("row_id"),
+                F.lit("required").alias("rule"),
+                F.explode(missing).alias("column_name"),
+            )
+        )
     return _union(out)
 
 
