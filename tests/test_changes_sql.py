@@ -15,3 +15,17 @@ def test_record_attendance_marks_matches_sql(spark, request, scratch, folder):
     location = request.getfixturevalue(folder)
     out = changes.record_attendance_marks(spark, location, os.path.join(scratch, f"marks-{folder}"))
     assert_same(out, location, sql_text("record_attendance_marks"))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_apply_member_changes_matches_sql(spark, request, scratch, folder):
+    location = request.getfixturevalue(folder)
+    out = changes.apply_member_changes(spark, location, os.path.join(scratch, f"members-out-{folder}"))
+    assert_same(out, location, sql_text("apply_member_changes"))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_replace_member_attendance_matches_sql(spark, request, scratch, folder):
+    location = request.getfixturevalue(folder)
+    out = changes.replace_member_attendance(spark, location, os.path.join(scratch, f"replaced-out-{folder}"))
+    assert_same(out, location, sql_text("replace_member_attendance"))
