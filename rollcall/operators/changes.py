@@ -201,14 +201,14 @@ def add_sessions(t: Tables, rows: DataFrame) -> Change:
         *[F.coalesce(strip_text(_given(rows, c)), F.lit("")).alias(c) for c in SESSION_FIELDS],
     )
     events = t.org_events.select(F.col("id").alias("event_id"), F.lit(True).alias("__event"))
-    judged = batch.join(events.dropDuplicates(["event_id"]), "event_id", "left")
+    checked = batch.join(events.dropDuplicates(["event_id"]), "event_id", "left")
     reason = (
         F.when(F.col("name") == "", F.lit("blank_name"))
         .when(F.col("__event").isNull(), F.lit("unknown_event"))
     )
-    judged = judged.withColumn("reason", reason).drop("__event")
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    kept = judged.filter(F.col("reason").isNull()).drop("reason")
+    checked = checked.withColumn("reason", reason).drop("__event")
+    rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    kept = checked.filter(F.col("reason").isNull()).drop("reason")
     added = assign_ids(kept, high_water(t.event_sessions), [F.col("seq").asc()]).select(
         "seq", "id", "event_id", *SESSION_FIELDS
     )
@@ -234,7 +234,7 @@ def edit_sessions(t: Tables, rows: DataFrame) -> Change:
 DIGITS = "^[0-9]+$"
 
 
-def judge_marks(t: Tables, marks: DataFrame) -> DataFrame:
+def check_marks(t: Tables, marks: DataFrame) -> DataFrame:
     """Each check-in parsed and checked, with ``reason`` NULL when it is valid.
 
     ``member_id`` and ``session_id`` arrive as text: '' as the session means the whole
@@ -259,7 +259,7 @@ def judge_marks(t: Tables, marks: DataFrame) -> DataFrame:
     members = t.members.select(F.col("id").alias("member_id")).distinct().withColumn("__m", F.lit(True))
     events = t.org_events.select(F.col("id").alias("event_id")).distinct().withColumn("__e", F.lit(True))
     sessions = t.event_sessions.select(F.col("id").alias("session_id")).distinct().withColumn("__s", F.lit(True))
-    judged = (
+    checked = (
         parsed.join(members, "member_id", "left")
         .join(events, "event_id", "left")
         .join(sessions, "session_id", "left")
@@ -271,7 +271,7 @@ def judge_marks(t: Tables, marks: DataFrame) -> DataFrame:
         .when(F.col("__e").isNull(), F.lit("unknown_event"))
         .when(~F.col("__whole") & F.col("__s").isNull(), F.lit("unknown_session"))
     )
-    return judged.select("seq", "member_id", "event_id", "session_id", reason.alias("reason"))
+    return checked.select("seq", "member_id", "event_id", "session_id", reason.alias("reason"))
 
 
 def record_attendance(t: Tables, marks: DataFrame) -> Change:
@@ -279,12 +279,12 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
 
     A session mark is ignored when the table or an earlier mark already holds its
     (member, event, session); whole-event marks always add a row. Copies of a ``seq`` count
-    once. See ``judge_marks`` for what is refused.
+    once. See ``check_marks`` for what is refused.
     """
     # Every output (added rows, rejects, ignored marks, the new table) reads these decisions.
-    judged = cut_lineage(judge_marks(t, marks.dropDuplicates(["seq"])))
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    valid = judged.filter(F.col("reason").isNull()).select("seq", "member_id", "event_id", "session_id")
+    checked = cut_lineage(check_marks(t, marks.dropDuplicates(["seq"])))
+    rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    valid = checked.filter(F.col("reason").isNull()).select("seq", "member_id", "event_id", "session_id")
     admission = insert_unique(t.attendance, valid, ["member_id", "event_id", "session_id"], order="seq")
     added = assign_ids(admission.admitted, high_water(t.attendance), [F.col("seq").asc()]).select(
         "seq", "id", "member_id", "event_id", "session_id",
@@ -350,9 +350,9 @@ def replace_member_attendance(t: Tables, picks: DataFrame) -> Replaced:
     its rows; an empty pick list leaves none.
     """
     bad = _bad_pick_seqs(picks, t.org_events)
-    judged = picks.join(bad, "seq", "left")
-    skipped = judged.filter(F.col("__bad_pick")).select("member_id", "seq", F.lit("unknown_event").alias("reason"))
-    kept = judged.filter(F.col("__bad_pick").isNull()).drop("__bad_pick")
+    checked = picks.join(bad, "seq", "left")
+    skipped = checked.filter(F.col("__bad_pick")).select("member_id", "seq", F.lit("unknown_event").alias("reason"))
+    kept = checked.filter(F.col("__bad_pick").isNull()).drop("__bad_pick")
     rows = _attendance_rows(rebuilt_attendance(kept, t.event_sessions), high_water(t.attendance))
     remaining = t.attendance.join(kept.select("member_id").distinct(), "member_id", "left_anti")
     attendance = remaining.unionByName(conform(rows, "attendance"))

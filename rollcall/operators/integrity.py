@@ -222,7 +222,7 @@ def insert_unique(target: DataFrame, rows: DataFrame, key: list[str], order: str
     keyed = rows.filter(complete)
     existing = target.select(*key).filter(complete).distinct().withColumn("__taken", F.lit(True))
     firsts = keyed.groupBy(*key).agg(F.min(order).alias("__first"))
-    judged = (
+    checked = (
         rows.join(firsts, key, "left")
         .join(existing, key, "left")
         .withColumn(
@@ -238,7 +238,7 @@ def insert_unique(target: DataFrame, rows: DataFrame, key: list[str], order: str
         .drop("__first", "__taken")
     )
     return Admission(
-        admitted=judged.filter("admitted").drop("admitted", "reason"),
-        refused=judged.filter(~F.col("admitted")).drop("admitted"),
-        flagged=judged,
+        admitted=checked.filter("admitted").drop("admitted", "reason"),
+        refused=checked.filter(~F.col("admitted")).drop("admitted"),
+        flagged=checked,
     )

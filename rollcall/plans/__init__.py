@@ -1,6 +1,6 @@
 """Jobs: each takes a SparkSession and a snapshot folder and returns a DataFrame.
 
-The reference SQL beside a job (``<name>.sql``) states the same result for DuckDB over the
+The check SQL beside a job (``<name>.sql``) states the same result for DuckDB over the
 same tables; the tests compare the two. A search in the SQL is written ``SEARCH(columns)``
 (keyword search) or ``PICK()`` (member picker) and filled in for the search text, so that
 the same statement covers the listing with and without a search.
@@ -37,7 +37,7 @@ def pick_predicate(q: str | None) -> str:
 
 
 def sql_text(name: str, q: str | None = None) -> str:
-    """The reference SQL stored beside the jobs under ``<name>.sql``, for search text ``q``."""
+    """The check SQL stored beside the jobs under ``<name>.sql``, for search text ``q``."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     text = re.sub(r"SEARCH\(([^)]*)\)", lambda m: like_predicate(q, [c.strip() for c in m.group(1).split(",")]), text)
     return text.replace("PICK()", pick_predicate(q))

@@ -71,13 +71,13 @@ def start_attendance_marks(spark: SparkSession, location: str, run: StreamRun, o
     """
     t = load_tables(spark, location)
     marks = read_stream(spark, location, "attendance_marks", files_per_trigger).dropDuplicates(["seq"])
-    judged = changes.judge_marks(t, marks)
+    checked = changes.check_marks(t, marks)
     recorded = (
         t.attendance.filter(F.col("session_id").isNotNull())
         .select("member_id", "event_id", "session_id").distinct()
         .withColumn("__recorded", F.lit(True))
     )
-    tagged = judged.join(recorded, ["member_id", "event_id", "session_id"], "left").select(
+    tagged = checked.join(recorded, ["member_id", "event_id", "session_id"], "left").select(
         "seq", "member_id", "event_id", "session_id", "reason",
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))
         .when(F.col("session_id").isNull(), F.lit("whole_event"))
@@ -88,14 +88,14 @@ def start_attendance_marks(spark: SparkSession, location: str, run: StreamRun, o
     return _start(writer.option("path", run.path("marks")), run, once)
 
 
-def judged_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
+def checked_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
     return read_if_present(spark, run.path("marks"), MARK_SCHEMA)
 
 
 def added_marks(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
     """Attendance rows the check-ins recorded so far: every whole-event mark, and the lowest
     seq of each new (member, event, session). Ids are the table's largest id plus seq."""
-    marks = judged_marks(spark, run)
+    marks = checked_marks(spark, run)
     whole = marks.filter(F.col("kind") == "whole_event").select("seq", "member_id", "event_id", "session_id")
     firsts = (
         marks.filter(F.col("kind") == "session")
@@ -109,7 +109,7 @@ def added_marks(spark: SparkSession, location: str, run: StreamRun) -> DataFrame
 
 
 def rejected_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return judged_marks(spark, run).filter(F.col("kind") == "rejected").select("seq", "reason")
+    return checked_marks(spark, run).filter(F.col("kind") == "rejected").select("seq", "reason")
 
 
 def current_attendance(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:

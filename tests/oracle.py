@@ -1,4 +1,4 @@
-"""Compares a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compares a Spark result with check SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

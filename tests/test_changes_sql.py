@@ -1,4 +1,4 @@
-"""Batch change jobs against their reference SQL, on the sf0.01 tables and the odd tables."""
+"""Batch change jobs against their check SQL, on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each lookup job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Each lookup job against its check SQL, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 

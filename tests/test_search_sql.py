@@ -1,4 +1,4 @@
-"""Searched listings against their reference SQL for a range of search texts."""
+"""Searched listings against their check SQL for a range of search texts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Snapshot and integrity jobs against their reference SQL, on sf0.01 and the odd tables."""
+"""Snapshot and integrity jobs against their check SQL, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
