@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.session import cut_lineage, shuffle_partitions
+from rollcall.session import cut_lineage
 
 _PART = "__part"
 _IDX = "__idx"
@@ -48,13 +48,14 @@ def with_position(
     are reproducible. String columns sort ascending with NULL first; pass Column sort
     expressions for anything else. The returned rows come out in position order.
     """
-    spark = df.sparkSession
-    parts = partitions or shuffle_partitions(spark)
     groups = list(partition_by)
     keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_key(c) for c in order_by]
     columns = df.columns
+    # Without an explicit count, adaptive execution may merge neighbouring small ranges; the
+    # partition ids below are taken after that and saved, so merging keeps them consistent.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(parts, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(

@@ -3,7 +3,7 @@
 Each operator takes the current ``Tables`` and a batch DataFrame and returns a ``Change``:
 the new tables, the rows the batch added or changed, and the refused batch rows with a
 reason. Batches carry ``seq`` as arrival order: new ids follow it, the first insert of a
-unique key wins and the last edit of a row wins. Per-row checks of the original forms become
+unique key wins and the last edit of a row wins. Per-row checks of a form post become
 one join per batch; deletes cascade along the foreign keys.
 """
 
