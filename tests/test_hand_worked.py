@@ -193,3 +193,58 @@ def test_positions_are_unique_and_dense_under_a_hot_group(spark):
     assert [r["id"] for r in sorted(whole, key=lambda r: r["position"])] == [
         i for _, i in sorted(((r[2], r[0]) for r in rows), key=lambda x: (-int(x[0][1:]), x[1]))
     ]
+
+
+def test_add_members_fills_missing_fields_and_attendance(spark, t):
+    # Made-up member form posts.
+    posts = spark.createDataFrame(
+        [(1, "Dana", None, [1, 1], [3]), (2, "Eli ", "x@example.org", None, None)],
+        "seq bigint, full_name_en string, email string, event_ids array<bigint>, session_ids array<bigint>",
+    )
+    change = changes.add_members(t, posts, now=__import__("datetime").datetime(2026, 1, 1))
+    added = {r["id"]: r for r in change.rows.filter("id > 4").collect()}
+    assert sorted(added) == [5, 6]
+    assert added[5]["email"] == "" and added[6]["full_name_en"] == "Eli " and added[6]["city"] == ""
+    rows = sorted(
+        (r["event_id"], r["session_id"]) for r in change.tables.attendance.filter("member_id = 5").collect()
+    )
+    assert rows == [(1, None), (1, None), (2, 3)]
+
+
+def test_edit_members_refuses_unknown_ids(spark, t):
+    posts = spark.createDataFrame([(1, 2, "Blair B", [], []), (2, 99, "Ghost", [], [])],
+                                  "seq bigint, id bigint, full_name_en string, event_ids array<bigint>, session_ids array<bigint>")
+    change = changes.edit_members(t, posts)
+    assert {r["seq"] for r in change.rejects.collect()} == {2}
+    edited = change.rows.filter("id = 2").first()
+    assert edited["full_name_en"] == "Blair B" and edited["work"] == ""
+    assert change.tables.attendance.filter("member_id = 2").count() == 0
+
+
+def test_deleting_accounts_spares_the_acting_one(spark):
+    from rollcall.schema import Tables
+    from tests.tiny import frame
+
+    admins = frame(spark, "admins", [{"id": i, "username": f"user{i}", "password_hash": "x"} for i in (1, 2, 3)])
+    t = tiny_tables(spark)
+    t = Tables(**{**{n: t.get(n) for n in t.names()}, "admins": admins})
+    ids = spark.createDataFrame([(1,), (2,)], "id bigint")
+    after = changes.delete_admins(t, ids, acting=spark.createDataFrame([(2,)], "id bigint")).tables
+    assert {r["id"] for r in after.admins.collect()} == {2, 3}
+
+
+def test_insert_unique_lets_null_keys_through(spark, t):
+    from rollcall.operators import integrity
+
+    rows = spark.createDataFrame(
+        [(1, 1, 1, None), (2, 1, 1, None), (3, 1, 1, 1), (4, 2, 2, 3), (5, 2, 2, 3)],
+        "seq bigint, member_id bigint, event_id bigint, session_id bigint",
+    )
+    admission = integrity.insert_unique(t.attendance, rows, ["member_id", "event_id", "session_id"])
+    assert sorted(r["seq"] for r in admission.admitted.collect()) == [1, 2, 4]
+    assert {r["seq"]: r["reason"] for r in admission.refused.collect()} == {3: "key_in_table", 5: "key_repeated_in_batch"}
+
+
+def test_lookup_rows_gives_one_row_per_known_key(spark, t):
+    keys = spark.createDataFrame([(1,), (1,), (99,), (None,)], "member_id bigint")
+    assert sorted(r["id"] for r in lookups.lookup_rows(t.members, keys).collect()) == [1]
