@@ -16,20 +16,22 @@ from rollcall.session import fresh_folder
 from rollcall.sources.tables import load_tables, read_batch, table_path, write_tables
 
 
-def record_attendance_marks(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Adds the snapshot's check-ins to attendance; returns the added rows."""
+def record_attendance_marks(
+    spark: SparkSession, location: str, output: str | None = None, append_to: str | None = None
+) -> DataFrame:
+    """Adds the snapshot's check-ins to attendance; returns the added rows.
+
+    The added rows are appended as new files to the ``attendance`` table of ``append_to``
+    (by default the output folder), so a batch never rewrites the table it extends. Pass the
+    live snapshot folder as ``append_to`` to append in place. Rejects and ignored marks are
+    written to ``output``.
+    """
     output = output or fresh_folder(spark, "attendance-marks")
     change = changes.record_attendance(load_tables(spark, location), read_batch(spark, location, "attendance_marks"))
-    write_tables(
-        {
-            "added_attendance": change.rows,
-            "attendance": change.tables.attendance,
-            "rejected_marks": change.rejects,
-            "ignored_marks": change.ignored,
-        },
-        output,
-    )
-    return spark.read.parquet(table_path(output, "added_attendance"))
+    write_tables({"added_attendance": change.rows, "rejected_marks": change.rejects, "ignored_marks": change.ignored}, output)
+    added = spark.read.parquet(table_path(output, "added_attendance"))
+    added.drop("seq").write.mode("append").parquet(table_path(append_to or output, "attendance"))
+    return added
 
 
 def apply_member_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import surveys
-from rollcall.sources.tables import load_tables, read_batch, save_snapshot
+from rollcall.sources.tables import load_tables, read_batch, table_path, write_tables
 
 
 def classify_questions(spark: SparkSession, location: str) -> DataFrame:
@@ -34,12 +34,16 @@ def ingest_survey_submissions(spark: SparkSession, location: str) -> DataFrame:
     return ingest(spark, location).responses
 
 
-def store_survey_submissions(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Writes a new snapshot at ``output`` with the responses appended, plus the rejects.
+def store_survey_submissions(
+    spark: SparkSession, location: str, output: str, append_to: str | None = None
+) -> DataFrame:
+    """Stores the snapshot's posted submissions as responses; returns the stored responses.
 
-    Returns the rejected submissions as read back from ``output``.
+    The responses are appended as new files to the ``surveys`` table of ``append_to`` (by
+    default ``output``); refused submissions are written to ``output``.
     """
     result = ingest(spark, location)
-    save_snapshot(result.tables, output, read_from=location)
-    result.rejects.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/rejected_submissions.parquet")
-    return spark.read.parquet(f"{output.rstrip('/')}/rejected_submissions.parquet")
+    write_tables({"added_responses": result.responses, "rejected_submissions": result.rejects}, output)
+    added = spark.read.parquet(table_path(output, "added_responses"))
+    added.drop("submission_id").write.mode("append").parquet(table_path(append_to or output, "surveys"))
+    return added

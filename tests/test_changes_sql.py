@@ -29,3 +29,20 @@ def test_replace_member_attendance_matches_sql(spark, request, scratch, folder):
     location = request.getfixturevalue(folder)
     out = changes.replace_member_attendance(spark, location, os.path.join(scratch, f"replaced-out-{folder}"))
     assert_same(out, location, sql_text("replace_member_attendance"))
+
+
+def test_check_ins_are_appended_without_rewriting_the_table(spark, sf01, scratch):
+    import shutil
+
+    from rollcall.sources.tables import load_tables
+
+    live = os.path.join(scratch, "live-snapshot")
+    shutil.copytree(sf01, live)
+    before = load_tables(spark, live).attendance.count()
+    files_before = set(os.listdir(os.path.join(live, "attendance.parquet"))) if os.path.isdir(os.path.join(live, "attendance.parquet")) else None
+    added = changes.record_attendance_marks(spark, live, os.path.join(scratch, "live-out"), append_to=live + "-appended")
+    assert added.count() > 0
+    appended = spark.read.parquet(os.path.join(live + "-appended", "attendance.parquet"))
+    assert appended.count() == added.count()
+    assert load_tables(spark, live).attendance.count() == before
+    assert files_before is None or set(os.listdir(os.path.join(live, "attendance.parquet"))) == files_before
