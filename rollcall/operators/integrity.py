@@ -220,7 +220,13 @@ def insert_unique(target: DataFrame, rows: DataFrame, key: list[str], order: str
     """
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     keyed = rows.filter(complete)
-    existing = target.select(*key).filter(complete).distinct().withColumn("__taken", F.lit(True))
+    # Only table keys that the batch carries matter; a small batch is broadcast into the scan.
+    existing = (
+        target.select(*key).filter(complete)
+        .join(keyed.select(*key).distinct(), key, "left_semi")
+        .distinct()
+        .withColumn("__taken", F.lit(True))
+    )
     firsts = keyed.groupBy(*key).agg(F.min(order).alias("__first"))
     checked = (
         rows.join(firsts, key, "left")
