@@ -13,64 +13,80 @@ from rollcall.sources.tables import load_tables
 
 
 def dashboard_counts(spark: SparkSession, location: str) -> DataFrame:
+    """One row holding the sizes of members, events, sessions, attendance and responses."""
     return reports.dashboard_counts(load_tables(spark, location))
 
 
 def top_members(spark: SparkSession, location: str, k: int = 12) -> DataFrame:
+    """The ``k`` members with the most attendance rows, then by name and id."""
     return reports.top_members(load_tables(spark, location), k)
 
 
 def event_overview(spark: SparkSession, location: str) -> DataFrame:
+    """Every event with exact distinct attendees and record counts, by name."""
     return reports.event_overview(load_tables(spark, location))
 
 
 def active_members(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Searched members ranked by attendance rows, distinct events, name and id."""
     return reports.active_members(load_tables(spark, location), q)
 
 
 def event_attendees(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Per existing event, each kept member with rows under that event id."""
     return reports.event_attendees(load_tables(spark, location), q)
 
 
 def session_unique_attendees(spark: SparkSession, location: str) -> DataFrame:
+    """Every session with the distinct members of rows naming it, whatever their event."""
     return reports.session_unique_attendees(load_tables(spark, location))
 
 
 def session_attendees(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Per session, each attendance row's member, repeats kept, by name."""
     return reports.session_attendees(load_tables(spark, location), q)
 
 
 def member_directory(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Searched members with attendance and distinct event counts, by name."""
     return reports.member_directory(load_tables(spark, location), q)
 
 
 def member_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per existing member, their rows under existing events with session details."""
     return reports.member_history(load_tables(spark, location))
 
 
 def event_directory(spark: SparkSession, location: str) -> DataFrame:
+    """All event columns with distinct attendees and attendance records, by name."""
     return reports.event_directory(load_tables(spark, location))
 
 
 def session_catalog(spark: SparkSession, location: str, order: str = "event") -> DataFrame:
+    """Sessions of existing events with the event's name, by event then date, or by date."""
     return reports.session_catalog(load_tables(spark, location), order)
 
 
 def session_header(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Each session of an existing event with that event and its searched attendee rows."""
     return reports.session_header(load_tables(spark, location), q)
 
 
 def attendance_log(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Every row with existing member and event, searchable by member, event or session name."""
     return reports.attendance_log(load_tables(spark, location), q)
 
 
 def session_attendance_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Every session with all attendance rows naming it, repeats and other events included."""
     return reports.session_attendance_counts(load_tables(spark, location))
 
 
 def event_roster(spark: SparkSession, location: str, q: str = "") -> DataFrame:
+    """Per existing event, its rows with member and session details, by session date."""
     return reports.event_roster(load_tables(spark, location), q)
 
 
 def survey_form_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Forms newest first with the responses whose survey name equals the title exactly."""
     return reports.survey_form_counts(load_tables(spark, location))

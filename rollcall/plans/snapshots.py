@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import integrity, sync
-from rollcall.schema import SCHEMAS, WRITE_ORDER, Tables
+from rollcall.schema import WRITE_ORDER, Tables
 from rollcall.session import fresh_folder
 from rollcall.sources.tables import load_tables as read_snapshot
 from rollcall.sources.tables import save_snapshot as write_snapshot
@@ -40,6 +40,7 @@ def save_snapshot(spark: SparkSession, location: str, output: str | None = None)
 
 
 def id_high_water(spark: SparkSession, location: str) -> DataFrame:
+    """Per table, the largest id in use (1 when empty) and the next id, one above it."""
     return sync.id_high_water(read_snapshot(spark, location))
 
 
@@ -64,15 +65,16 @@ def clean_tables(spark: SparkSession, output: str) -> Tables:
 
 
 def nightly_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Per table and rule, the rows breaking required-column, unique-key and reference rules."""
     return integrity.integrity_audit(read_snapshot(spark, location))
 
 
 def mismatched_session_events(spark: SparkSession, location: str) -> DataFrame:
+    """Attendance rows whose existing session belongs to another event than the row's."""
     return integrity.mismatched_session_events(read_snapshot(spark, location))
 
 
 def repeated_full_event_rows(spark: SparkSession, location: str) -> DataFrame:
+    """(member, event) pairs recorded two or more times as whole-event attendance."""
     return integrity.repeated_full_event_rows(read_snapshot(spark, location))
 
-
-TABLES = list(SCHEMAS)

@@ -9,14 +9,17 @@ from rollcall.sources.tables import load_tables, read_batch, table_path, write_t
 
 
 def classify_questions(spark: SparkSession, location: str) -> DataFrame:
+    """Every question with its ``answer_key``."""
     return surveys.classify_questions(load_tables(spark, location).survey_questions)
 
 
 def question_key_collisions(spark: SparkSession, location: str) -> DataFrame:
+    """Forms where two or more questions feed the same standard field."""
     return surveys.question_key_collisions(load_tables(spark, location).survey_questions)
 
 
 def orphaned_survey_responses(spark: SparkSession, location: str) -> DataFrame:
+    """Responses whose survey name equals no form title, grouped by that name (NULL too)."""
     return surveys.orphaned_survey_responses(load_tables(spark, location))
 
 
