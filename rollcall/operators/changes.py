@@ -33,9 +33,6 @@ from rollcall.schema import (
 )
 from rollcall.session import cut_lineage
 
-REJECT_COLUMNS = ["seq", "reason"]
-
-
 @dataclass(frozen=True)
 class Change:
     """New tables, the rows a batch added or changed, refused rows and ignored rows."""
@@ -414,10 +411,11 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     )
     # The per-change decisions feed members, attendance and rejects alike.
     named = cut_lineage(named.withColumn("__accepted", accepted))
+    # A refused change either names no member at all, names one absent at that point, or is
+    # an edit picking an unknown event.
     reason_named = (
         F.when(F.col("__known").isNull(), F.lit("unknown_member"))
         .when(~alive, F.lit("absent_member"))
-        .when(F.col("action") == "delete", F.lit("absent_member"))
         .otherwise(F.lit("unknown_event"))
     )
     rejects = _union([
@@ -428,13 +426,11 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
 
     # The last accepted insert or edit of each member fixes its fields and its attendance.
     writes = _union([
-        inserted.select("member_id", "seq", *MEMBER_FIELDS, "event_ids", "session_ids",
-                        F.col("received_at").alias("__created")),
+        inserted.select("member_id", "seq", *MEMBER_FIELDS, "event_ids", "session_ids"),
         named.filter(F.col("__accepted") & (F.col("action") == "edit")).select(
-            "member_id", "seq", *MEMBER_FIELDS, "event_ids", "session_ids",
-            F.lit(None).cast("timestamp_ntz").alias("__created")),
+            "member_id", "seq", *MEMBER_FIELDS, "event_ids", "session_ids"),
     ])
-    last = latest_per_key(writes.drop("__created"), "member_id", "seq")
+    last = latest_per_key(writes, "member_id", "seq")
     deleted = first_delete.select("member_id")
 
     last_fields = last.select(
