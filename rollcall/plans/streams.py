@@ -24,9 +24,9 @@ def attendance_marks_stream(spark: SparkSession, location: str, output: str | No
 
 
 def live_event_attendance_counts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    run = _run(spark, output, "attendance-stream")
-    jobs.start_attendance_marks(spark, location, run).awaitTermination()
-    return jobs.live_event_counts(spark, location, run)
+    run = _run(spark, output, "live-counts")
+    jobs.start_live_counts(spark, location, run).awaitTermination()
+    return jobs.live_event_counts(spark, run)
 
 
 def survey_submissions_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

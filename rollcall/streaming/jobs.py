@@ -8,8 +8,9 @@ in the checkpoint folder, so a stopped job restarts where it left off.
 * Check-ins go through stream-static joins only and land in Spark's exactly-once Parquet
   file sink, tagged by kind. Which of two marks of the same session wins depends on seq,
   not on arrival, so the added rows are read as the lowest seq per (member, event, session).
-* Survey submissions and member changes need a per-batch aggregation, so they use
-  ``foreachBatch``. Each epoch is written under its own attempt folder and readers take one
+* Live per-event counts keep their distinct keys in the state store and write per-batch
+  increments. Survey submissions and member changes need a per-batch aggregation. All three
+  use ``foreachBatch``. Each epoch is written under its own attempt folder and readers take one
   committed attempt per epoch, so a replayed epoch is never counted twice and nothing is
   ever deleted.
 """
@@ -121,16 +122,59 @@ def current_attendance(spark: SparkSession, location: str, run: StreamRun) -> Da
     return t.attendance.unionByName(added)
 
 
-def live_event_counts(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
-    """Per event with recorded check-ins: check-ins, distinct members, whole-event check-ins.
+def start_live_counts(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
+    """Starts keeping per-event check-in counts current as marks arrive.
 
-    Which seq wins a repeated session does not change any count, so the counts are current
-    as soon as a micro-batch commits.
+    A mark counts when the check-in job would add it. Counted marks are deduplicated in the
+    state store by their key (the seq of a whole-event mark, the (member, event, session) of
+    a session mark), and a second deduplication by (event, member) flags the first counted
+    mark of each attendee. Each micro-batch writes only its per-event increments; all state
+    is keyed by member, so a popular event is spread over many keys.
     """
-    return added_marks(spark, location, run).groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("checkins"),
-        F.count_distinct("member_id").alias("distinct_members"),
-        F.count(F.when(F.col("session_id").isNull(), 1)).alias("full_event_checkins"),
+    t = load_tables(spark, location)
+    marks = read_stream(spark, location, "attendance_marks", files_per_trigger).dropDuplicates(["seq"])
+    valid = changes.check_marks(t, marks).filter(F.col("reason").isNull())
+    recorded = (
+        t.attendance.filter(F.col("session_id").isNotNull())
+        .select("member_id", "event_id", "session_id").distinct()
+        .withColumn("__recorded", F.lit(True))
+    )
+    key = F.when(F.col("session_id").isNull(), F.concat(F.lit("mark:"), F.col("seq").cast("string"))).otherwise(
+        F.concat_ws("/", "member_id", "event_id", "session_id")
+    )
+    counted = (
+        valid.join(recorded, ["member_id", "event_id", "session_id"], "left")
+        .filter(F.col("__recorded").isNull())
+        .withColumn("__key", key)
+        .dropDuplicates(["__key"])
+        .select("event_id", "member_id", "session_id")
+    )
+    firsts = counted.dropDuplicates(["event_id", "member_id"])
+    tagged = counted.withColumn("__first", F.lit(False)).unionByName(firsts.withColumn("__first", F.lit(True)))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        attempt = _new_attempt()
+        increments = batch.groupBy("event_id").agg(
+            F.count(F.when(~F.col("__first"), 1)).alias("checkins"),
+            F.count(F.when(F.col("__first"), 1)).alias("distinct_members"),
+            F.count(F.when(~F.col("__first") & F.col("session_id").isNull(), 1)).alias("full_event_checkins"),
+        )
+        increments.write.parquet(_attempt_path(run, "event_increments", epoch, attempt))
+
+    return _start(tagged.writeStream.foreachBatch(handle), run, once)
+
+
+COUNT_SCHEMA = "event_id bigint, checkins bigint, distinct_members bigint, full_event_checkins bigint, epoch int, attempt string"
+
+
+def live_event_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Per event with counted check-ins so far: check-ins, distinct members and whole-event
+    check-ins, summed from the per-batch increments."""
+    increments = one_attempt_per_epoch(read_if_present(spark, run.path("event_increments"), COUNT_SCHEMA))
+    return increments.groupBy("event_id").agg(
+        F.sum("checkins").cast("long").alias("checkins"),
+        F.sum("distinct_members").cast("long").alias("distinct_members"),
+        F.sum("full_event_checkins").cast("long").alias("full_event_checkins"),
     )
 
 

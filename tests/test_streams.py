@@ -46,6 +46,13 @@ def _land(later: str, folder: str, name: str) -> None:
     shutil.copy(later, os.path.join(folder, f"{name}.parquet", "part-2.parquet"))
 
 
+def _restart_live(spark, data, scratch, source, run):
+    folder, later = _landing(data, scratch, "attendance_marks", "seq", f"landing-live-{source}")
+    jobs.start_live_counts(spark, folder, run).awaitTermination()
+    _land(later, folder, "attendance_marks")
+    jobs.start_live_counts(spark, folder, run).awaitTermination()
+
+
 @pytest.mark.parametrize("source", ["sf01", "odd"])
 def test_attendance_marks_stream_survives_restart(spark, request, scratch, source):
     data = request.getfixturevalue(source)
@@ -67,7 +74,9 @@ def test_attendance_marks_stream_survives_restart(spark, request, scratch, sourc
     assert len(ids) == len(set(ids))
     assert min(ids) > load_tables(spark, data).attendance.agg(F.max("id")).first()[0]
 
-    counts = {r["event_id"]: tuple(r)[1:] for r in jobs.live_event_counts(spark, folder, run).collect()}
+    live = jobs.StreamRun(os.path.join(scratch, f"live-run-{source}"))
+    _restart_live(spark, data, scratch, source, live)
+    counts = {r["event_id"]: tuple(r)[1:] for r in jobs.live_event_counts(spark, live).collect()}
     want_counts = {
         r["event_id"]: tuple(r)[1:]
         for r in batch.rows.groupBy("event_id").agg(
