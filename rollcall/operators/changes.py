@@ -368,7 +368,7 @@ def latest_edit_picks(t: Tables, changes: DataFrame) -> DataFrame:
 # Members ---------------------------------------------------------------------------------
 
 
-def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
+def apply_member_changes(t: Tables, changes: DataFrame, member_after: int | None = None) -> Change:
     """Applies member inserts, edits and deletes in ``seq`` order, with their picks.
 
     Inserts take ids above the current largest, in seq order, and their ``received_at`` as
@@ -380,6 +380,9 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     Rather than replaying changes one by one, each member's history is resolved with
     aggregates: the first accepted delete after the member exists ends it, edits in between
     are accepted, and the last accepted insert or edit fixes fields and attendance.
+
+    ``member_after`` overrides the id above which inserts are numbered (by default the
+    largest member id), for applying a batch to a state whose newest members were deleted.
     """
     ch = changes.dropDuplicates(["seq"])
     bad = _bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
@@ -389,7 +392,8 @@ def apply_member_changes(t: Tables, changes: DataFrame) -> Change:
     )
 
     inserts = ch.filter((F.col("action") == "insert") & F.col("__picks_ok"))
-    inserted = assign_ids(inserts.drop("member_id"), high_water(t.members), [F.col("seq").asc()], name="member_id")
+    after = high_water(t.members) if member_after is None else member_after
+    inserted = assign_ids(inserts.drop("member_id"), after, [F.col("seq").asc()], name="member_id")
     lifecycle = (
         t.members.select(F.col("id").alias("member_id"), F.lit(None).cast("long").alias("__born"))
         .unionByName(inserted.select("member_id", F.col("seq").alias("__born")))

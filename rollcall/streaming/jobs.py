@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbering import high_water
 from rollcall.operators import changes, surveys
 from rollcall.schema import STANDARD_FIELDS
+from rollcall.session import cut_lineage
 from rollcall.sources.streams import one_attempt_per_epoch, read_if_present, read_stream
 from rollcall.sources.tables import load_tables, read_batch
 
@@ -223,34 +224,74 @@ def rejected_submissions(spark: SparkSession, run: StreamRun) -> DataFrame:
 def start_member_changes(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
     """Starts applying arriving member changes, keeping members and attendance current.
 
-    Changes take effect in seq order whatever their arrival, so each micro-batch adds its
-    distinct changes to a change log and the current tables are rebuilt from the starting
-    snapshot and the whole log, then written for that epoch.
+    Changes take effect in seq order whatever their arrival. Each micro-batch adds its
+    distinct changes to a change log. When all of them come after every change applied so
+    far (the usual case), they are applied to the previous epoch's tables, with new member
+    ids continuing from the saved high-water mark. A change arriving after a later one makes
+    the epoch rebuild the tables from the starting snapshot and the whole log. Either way the
+    tables, the refused changes and the progress are written for the epoch.
     """
     base = load_tables(spark, location)
+    base_high = high_water(base.members)
     log_schema = read_batch(spark, location, "member_changes").schema
     stream = read_stream(spark, location, "member_changes", files_per_trigger).dropDuplicates(["seq"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         attempt = _new_attempt()
         batch.write.parquet(_attempt_path(run, "change_log", epoch, attempt))
-        log = one_attempt_per_epoch(spark.read.parquet(run.path("change_log"))).select(*log_schema.fieldNames())
-        change = changes.apply_member_changes(base, log)
-        members = change.rows.join(change.inserted.withColumnRenamed("member_id", "id"), "id", "left")
-        members.write.parquet(_attempt_path(run, "members", epoch, attempt))
+        seqs = batch.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).first()
+        if seqs["first"] is None:
+            return
+        previous = _latest_state(spark, run, before=epoch)
+        if previous is not None and seqs["first"] > previous["max_seq"]:
+            members = spark.read.parquet(_attempt_path(run, "members", previous["epoch"], previous["attempt"]))
+            state = base.with_tables(
+                members=members.drop("insert_seq"),
+                attendance=spark.read.parquet(_attempt_path(run, "attendance", previous["epoch"], previous["attempt"])),
+            )
+            change = changes.apply_member_changes(state, batch, member_after=previous["member_high"])
+            earlier = members.select("id", "insert_seq").filter(F.col("insert_seq").isNotNull())
+            old_rejects = spark.read.parquet(_attempt_path(run, "rejected_changes", previous["epoch"], previous["attempt"]))
+            rejects = old_rejects.unionByName(change.rejects)
+            inserted = earlier.unionByName(change.inserted.withColumnRenamed("member_id", "id"))
+            member_high = previous["member_high"]
+            rebuilt = False
+        else:
+            log = one_attempt_per_epoch(spark.read.parquet(run.path("change_log"))).select(*log_schema.fieldNames())
+            change = changes.apply_member_changes(base, log)
+            rejects = change.rejects
+            inserted = change.inserted.withColumnRenamed("member_id", "id")
+            member_high = base_high
+            rebuilt = True
+        inserted = cut_lineage(inserted)
+        member_high = max(member_high, inserted.agg(F.max("id")).first()[0] or 0)
+        max_seq = max(seqs["last"], previous["max_seq"] if previous else seqs["last"])
+        change.rows.join(inserted, "id", "left").write.parquet(_attempt_path(run, "members", epoch, attempt))
         change.tables.attendance.write.parquet(_attempt_path(run, "attendance", epoch, attempt))
-        change.rejects.write.parquet(_attempt_path(run, "rejected_changes", epoch, attempt))
-        spark.createDataFrame([(epoch, attempt)], "epoch int, attempt string").write.parquet(
-            _attempt_path(run, "committed", epoch, attempt)
-        )
+        rejects.write.parquet(_attempt_path(run, "rejected_changes", epoch, attempt))
+        spark.createDataFrame(
+            [(epoch, attempt, int(max_seq), int(member_high), rebuilt)],
+            "epoch int, attempt string, max_seq bigint, member_high bigint, rebuilt boolean",
+        ).write.parquet(_attempt_path(run, "committed", epoch, attempt))
 
     return _start(stream.writeStream.foreachBatch(handle), run, once)
 
 
-def _latest_state(spark: SparkSession, run: StreamRun) -> tuple[int, str] | None:
-    done = read_if_present(spark, run.path("committed"), "epoch int, attempt string")
-    latest = done.groupBy("epoch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("epoch").desc()).limit(1).collect()
-    return (latest[0]["epoch"], latest[0]["attempt"]) if latest else None
+def _latest_state(spark: SparkSession, run: StreamRun, before: int | None = None) -> dict | None:
+    """The progress row of the newest committed epoch (before ``before`` when given)."""
+    done = read_if_present(
+        spark, run.path("committed"), "epoch int, attempt string, max_seq bigint, member_high bigint, rebuilt boolean"
+    )
+    if before is not None:
+        done = done.filter(F.col("epoch") < before)
+    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    latest = done.join(chosen, ["epoch", "attempt"], "left_semi").orderBy(F.col("epoch").desc()).limit(1).collect()
+    return latest[0].asDict() if latest else None
+
+
+def member_progress(spark: SparkSession, run: StreamRun) -> dict | None:
+    """The newest committed epoch: its seq mark, member id mark, and whether it rebuilt."""
+    return _latest_state(spark, run)
 
 
 def current_members(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
@@ -259,12 +300,12 @@ def current_members(spark: SparkSession, location: str, run: StreamRun) -> DataF
     state = _latest_state(spark, run)
     if state is None:
         return load_tables(spark, location).members.withColumn("insert_seq", F.lit(None).cast("long"))
-    return spark.read.parquet(_attempt_path(run, "members", *state))
+    return spark.read.parquet(_attempt_path(run, "members", state["epoch"], state["attempt"]))
 
 
 def current_member_attendance(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
     state = _latest_state(spark, run)
     if state is None:
         return load_tables(spark, location).attendance
-    return spark.read.parquet(_attempt_path(run, "attendance", *state))
+    return spark.read.parquet(_attempt_path(run, "attendance", state["epoch"], state["attempt"]))
 

@@ -19,7 +19,7 @@ from rollcall.sources.tables import load_tables, read_batch
 from rollcall.streaming import jobs
 
 
-def _landing(data: str, scratch: str, name: str, key: str, label: str) -> tuple[str, str]:
+def _landing(data: str, scratch: str, name: str, key: str, label: str, in_order: bool = False) -> tuple[str, str]:
     """A snapshot copy whose batch ``name`` is a landing folder, with its first part landed.
 
     Returns (snapshot folder, path of the second part to land later).
@@ -33,7 +33,7 @@ def _landing(data: str, scratch: str, name: str, key: str, label: str) -> tuple[
     rows = table.num_rows
     # First part: every other row of the first two thirds. Second part: the rest, plus a
     # repeat of the first part's first hundred rows.
-    first_idx = [i for i in range(rows * 2 // 3) if i % 2 == 0]
+    first_idx = list(range(rows // 2)) if in_order else [i for i in range(rows * 2 // 3) if i % 2 == 0]
     first_set = set(first_idx)
     second_idx = [i for i in range(rows) if i not in first_set] + first_idx[:100]
     pq.write_table(table.take(first_idx), os.path.join(folder, f"{name}.parquet", "part-1.parquet"))
@@ -106,14 +106,18 @@ def test_survey_submissions_stream_survives_restart(spark, request, scratch, sou
     )
 
 
+@pytest.mark.parametrize("in_order", [False, True])
 @pytest.mark.parametrize("source", ["sf01", "odd"])
-def test_member_changes_stream_survives_restart(spark, request, scratch, source):
+def test_member_changes_stream_survives_restart(spark, request, scratch, source, in_order):
     data = request.getfixturevalue(source)
-    folder, later = _landing(data, scratch, "member_changes", "seq", f"landing-members-{source}")
-    run = jobs.StreamRun(os.path.join(scratch, f"members-run-{source}"))
+    label = f"{source}-{'ordered' if in_order else 'shuffled'}"
+    folder, later = _landing(data, scratch, "member_changes", "seq", f"landing-members-{label}", in_order)
+    run = jobs.StreamRun(os.path.join(scratch, f"members-run-{label}"))
     jobs.start_member_changes(spark, folder, run).awaitTermination()
     _land(later, folder, "member_changes")
     jobs.start_member_changes(spark, folder, run).awaitTermination()
+    # Later changes only extend the applied ones; an earlier seq arriving late forces a rebuild.
+    assert jobs.member_progress(spark, run)["rebuilt"] is (not in_order)
 
     batch = changes.apply_member_changes(load_tables(spark, data), read_batch(spark, data, "member_changes"))
     got = sorted((tuple(r) for r in jobs.current_members(spark, folder, run).drop("insert_seq").collect()), key=repr)
