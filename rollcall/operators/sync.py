@@ -29,20 +29,20 @@ def upsert_by_id(target: DataFrame, source: DataFrame, key: str = "id") -> DataF
     A target row whose id is not in the source is kept as it is, and target columns that the
     source lacks survive (NULL for inserted ids). Nothing is deleted. Source ids must be
     unique; see ``latest_per_key``.
+
+    The merge is an anti join (target rows the source leaves alone) plus a left join (source
+    rows with the target-only columns looked up), so a small batch is broadcast into a scan
+    of the table instead of shuffling the whole table through a full outer join.
     """
-    src_cols = [c for c in source.columns if c != key]
-    s = source.select(F.col(key).alias("__sid"), F.lit(True).alias("__in_source"), *[F.col(c).alias(f"__s_{c}") for c in src_cols])
-    joined = target.join(s, target[key] == s["__sid"], "full_outer")
-    present = F.col("__in_source").isNotNull()
-    columns = []
-    for c in target.columns:
-        if c == key:
-            columns.append(F.coalesce(F.col("__sid"), target[key]).alias(key))
-        elif c in src_cols:
-            columns.append(F.when(present, F.col(f"__s_{c}")).otherwise(target[c]).alias(c))
-        else:
-            columns.append(target[c])
-    return joined.select(*columns)
+    target_only = [c for c in target.columns if c != key and c not in source.columns]
+    untouched = target.join(source.select(key), key, "left_anti")
+    lookup = target.select(key, *target_only)
+    written = source.join(lookup, key, "left") if target_only else source
+    written = written.select(*[
+        (F.col(c) if c in written.columns else F.lit(None)).cast(target.schema[c].dataType).alias(c)
+        for c in target.columns
+    ])
+    return untouched.unionByName(written)
 
 
 def id_high_water(t: Tables, tables: list[str] | None = None) -> DataFrame:
