@@ -248,3 +248,17 @@ def test_insert_unique_lets_null_keys_through(spark, t):
 def test_lookup_rows_gives_one_row_per_known_key(spark, t):
     keys = spark.createDataFrame([(1,), (1,), (99,), (None,)], "member_id bigint")
     assert sorted(r["id"] for r in lookups.lookup_rows(t.members, keys).collect()) == [1]
+
+
+def test_positions_are_the_same_when_the_counts_are_too_many_to_broadcast(spark, monkeypatch):
+    # Made-up rows; a limit of 0 forces the shuffled join of the per-partition counts.
+    from rollcall.functions import numbering
+
+    rows = [(i, i % 40, f"n{i % 9}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, name string").repartition(5)
+    order = [F.col("name").asc(), F.col("id").asc()]
+    broadcast = sorted(map(tuple, numbering.with_position(df, order, partition_by=["g"], total="n").collect()))
+    monkeypatch.setattr(numbering, "BROADCAST_PIECES", 0)
+    shuffled = numbering.with_position(df, order, partition_by=["g"], total="n")
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, shuffled.collect())) == broadcast
