@@ -48,19 +48,25 @@ def repeated_sorted_text(pairs: Column, sep: str) -> Column:
     return F.array_join(expanded, sep)
 
 
-def member_activity(attendance: DataFrame) -> DataFrame:
-    """Per member id: attendance rows and distinct event ids, exact."""
-    return attendance.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("attendance_count"),
-        F.count_distinct("event_id").alias("event_count"),
+def member_event_rows(attendance: DataFrame) -> DataFrame:
+    """Attendance rows per (member, event) pair, counted map-side before any shuffle."""
+    return attendance.groupBy("member_id", "event_id").agg(F.count(F.lit(1)).alias("__rows"))
+
+
+def member_activity(attendance: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per member id: attendance rows and distinct event ids, exact, from the pair counts."""
+    pairs = member_event_rows(attendance) if pairs is None else pairs
+    return pairs.groupBy("member_id").agg(
+        F.sum("__rows").cast("long").alias("attendance_count"),
+        F.count("event_id").alias("event_count"),
     )
 
 
 def event_activity(attendance: DataFrame) -> DataFrame:
-    """Per event id: distinct members and attendance rows, exact."""
-    return attendance.groupBy("event_id").agg(
-        F.count_distinct("member_id").alias("unique_attendees"),
-        F.count(F.lit(1)).alias("total_records"),
+    """Per event id: distinct members and attendance rows, exact, from the pair counts."""
+    return member_event_rows(attendance).groupBy("event_id").agg(
+        F.count("member_id").alias("unique_attendees"),
+        F.sum("__rows").cast("long").alias("total_records"),
     )
 
 
@@ -125,9 +131,10 @@ def active_members(t: Tables, q: str | None = None) -> DataFrame:
     kept = keyword_filter(t.members, q, PERSON_COLUMNS).select(
         "id", "full_name_en", "full_name_ar", "phone", "city", "studied_where", "work"
     )
-    act = member_activity(t.attendance)
-    pairs = t.attendance.select("member_id", "event_id").distinct()
-    named = pairs.join(
+    # One pass over attendance gives both the counts and the pairs whose event names are listed.
+    pairs = member_event_rows(t.attendance)
+    act = member_activity(t.attendance, pairs)
+    named = pairs.select("member_id", "event_id").join(
         t.org_events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name")),
         "event_id",
     )
