@@ -22,7 +22,7 @@ def annotate(
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` (all by default) and a struct column ``into``.
 
-    ``find`` gets batches of about two megabytes of text, holding ``text``, ``also`` and
+    ``find`` gets batches of about a megabyte of text, holding ``text``, ``also`` and
     ``keep`` columns, and returns one array for each of ``fields``. A column of ``docs`` that
     is already called ``into`` is replaced. Rows, repeated ones too, stay as they are.
     """

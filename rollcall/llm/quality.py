@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.annotate import annotate
-from rollcall.llm.words import SPACED, hash_slices, mix, split, sums, whole_windows, windows
+from rollcall.llm.words import SPACED, mix, prefix_hashes, slice_hashes, split, sums, whole_windows, windows
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
-    "n_repeat_words long, n_letters long, n_capitals long"
+    "n_repeat_words long, n_doubled_words long, n_letters long, n_capitals long"
 )
 
 
@@ -40,6 +40,7 @@ RULES = (
     Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
     Rule("few_letters", lambda m: 2 * m["n_letters"] < m["word_chars"]),
     Rule("shouting", lambda m: 10 * m["n_capitals"] > 7 * m["n_letters"]),
+    Rule("stuttering", lambda m: 10 * m["n_doubled_words"] > 3 * m["n_words"]),
 )
 
 
@@ -96,10 +97,13 @@ def measure(column: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     words = np.concatenate([[0], np.cumsum(inside)])
     full = words[ends] > words[begins]
     begins, ends, line_owner = begins[full], ends[full], line_owner[full]
-    _, later = _repeated(line_owner, hash_slices(data, begins, ends - begins))
+    _, later = _repeated(line_owner, slice_hashes(prefix_hashes(data), begins, ends))
     n = len(offsets) - 1
 
-    again, _ = _repeated(texts.owner[:max(0, len(texts.starts) - window + 1)], windows(texts.hashes(), range(window)))
+    hashes, owner = texts.hashes(), texts.owner
+    doubled = np.zeros(len(hashes), bool)
+    doubled[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+    again, _ = _repeated(owner[:max(0, len(owner) - window + 1)], windows(hashes, range(window)))
     again &= whole_windows(texts, window)
     covered = np.zeros(len(texts.starts) + 1, np.int64)
     np.add.at(covered, np.flatnonzero(again), 1)
@@ -111,6 +115,7 @@ def measure(column: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_owner, minlength=n).astype(np.int64),
         "n_dup_lines": np.bincount(line_owner[later], minlength=n).astype(np.int64),
         "n_repeat_words": sums(np.cumsum(covered)[:-1] > 0, texts.first).astype(np.int64),
+        "n_doubled_words": sums(doubled, texts.first).astype(np.int64),
         "n_letters": _within(_IS[2][data], offsets),
         "n_capitals": _within(_IS[3][data], offsets),
     }

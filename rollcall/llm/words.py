@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Lower-cases A-Z and leaves every other byte as it is.
@@ -205,3 +205,30 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each text's values; ``first`` says where each text's values begin."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[first[1:]] - total[first[:-1]]
+
+
+#: A random 64-bit value for each byte, an odd factor and its inverse, for hashes of any slice.
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MIX)
+_FACTOR = 0x9FB21C651E98DF25
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _power(inverse: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of the factor, or of its inverse modulo 2**64."""
+    if len(_powers[inverse]) < n:
+        factors = np.full(n, pow(_FACTOR, -1, 2**64) if inverse else _FACTOR, np.uint64)
+        factors[0] = 1
+        _powers[inverse] = np.cumprod(factors)
+    return _powers[inverse][:n]
+
+
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``slice_hashes`` gets the hash of any slice in constant time."""
+    out = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power(0, len(data)), out=out[1:])
+    return out
+
+
+def slice_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Equal for equal slices of bytes, however long they are and wherever they begin."""
+    return mix((prefixes[ends] - prefixes[starts]) * _power(1, len(prefixes))[starts])
