@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from rollcall.llm.words import slices
@@ -30,12 +31,13 @@ def annotate(
     sent = docs.select(*dict.fromkeys([*keep, text, *also]))
     found = _parse_datatype_string(fields)
     kinds = StructType([*(sent.schema[c] for c in keep), StructField(into, found)])
-    names = found.names
+    names, kinds_of = found.names, [to_arrow_type(field.dataType) for field in found]
 
     def work(batches):
         for batch in slices(batches, text):
             columns = find(batch)
-            struct = pa.StructArray.from_arrays([pa.array(columns[n]) for n in names], names)
+            arrays = [x if isinstance(x := columns[n], pa.Array) else pa.array(x, kind) for n, kind in zip(names, kinds_of)]
+            struct = pa.StructArray.from_arrays(arrays, names)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), struct], [*keep, into])
 
     return sent.mapInArrow(work, kinds)
