@@ -69,17 +69,29 @@ def spanning_links(meeting: DataFrame, group: str, value: str, radius: int) -> D
     return ordered.mapInArrow(work, "a long, b long").distinct()
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: a task reduces each million of them to a forest."""
+    links = cut_lineage(links.where("a != b").select("a", "b").distinct())
+    parts = -(-links.count() // _HELD_LINKS)
+
+    def work(batches):
+        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        held += [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, spanning(*map(np.concatenate, zip(*held))))), ["a", "b"])
+
+    return links.repartition(max(parts, 1)).mapInArrow(work, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that links (a, b) connect each node with.
 
     Every round each node takes the smallest label among its neighbours and then that label's
     own label, so long chains need few rounds. Links and labels stay in Spark's tables.
     """
-    links = links.where("a != b").select("a", "b")
+    links = _contracted(links)
     both = cut_lineage(links.union(links.select("b", "a")).distinct())
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component"))
+    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component")))
     while True:
-        labels = cut_lineage(labels)
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         closer = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("component").alias("before"), F.least("component", "near").alias("via"))
