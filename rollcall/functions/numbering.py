@@ -5,7 +5,7 @@ window partitioned by a hot key (one event can hold a large share of all attenda
 same for that key. Instead the rows are range-partitioned on the full sort key, so that a hot
 group is spread over many tasks, numbered inside each partition, and shifted by the sizes of
 the partitions before them. Only per-partition (or per partition-and-group) counts are
-aggregated; those are small and their size is checked before they are broadcast.
+aggregated. Spark picks the join of the latter by their measured size.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ _FIRST = "__first"
 _BEFORE = "__before"
 _TOTAL = "__total"
 
-# Above this many rows the per-partition-and-group counts are joined by a shuffle, not broadcast.
-BROADCAST_PIECES = 500_000
-
 
 def _sort_key(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -98,9 +95,6 @@ def with_position(
         F.sum(_N).over(by_group).alias(_TOTAL),
     )
     pieces = cut_lineage(pieces)
-    # At most (partitions + groups) rows; broadcast only when that is proven small.
-    if pieces.count() <= BROADCAST_PIECES:
-        pieces = F.broadcast(pieces)
     renamed = pieces.select(
         F.col(_PART).alias("__p_part"),
         *[F.col(g).alias(f"__p_{g}") for g in groups],
@@ -120,8 +114,8 @@ def with_position(
     return out.select(*selected)
 
 
-def high_water(df: DataFrame, column: str = "id", empty: int = 0) -> int:
-    """The largest value of ``column`` (``empty`` when there is none), read by one aggregate."""
+def high_water(df: DataFrame, column: str = "id", empty: int = 1) -> int:
+    """The largest value of ``column`` (``empty`` when there is none, so that the first id is 2), read by one aggregate."""
     value = df.agg(F.max(column)).first()[0]
     return empty if value is None else int(value)
 

@@ -228,7 +228,7 @@ def edit_sessions(t: Tables, rows: DataFrame) -> Change:
 
 # Attendance ------------------------------------------------------------------------------
 
-DIGITS = "^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def check_marks(t: Tables, marks: DataFrame) -> DataFrame:
@@ -557,3 +557,63 @@ def edit_members(t: Tables, rows: DataFrame) -> Change:
     refused, and the member's attendance is rebuilt from the picks.
     """
     return apply_member_changes(t, _member_posts(rows, "edit", None))
+
+
+@dataclass(frozen=True)
+class AddedMembers:
+    """New members with their post's ``seq``, their new attendance, and refused posts."""
+
+    members: DataFrame
+    attendance: DataFrame
+    rejects: DataFrame
+
+
+def new_members(t: Tables, posts: DataFrame) -> AddedMembers:
+    """The members and attendance that form posts add, without touching what is stored.
+
+    ``posts`` has ``seq``, the 13 fields, ``event_ids``, ``session_ids`` and ``received_at``, which
+    becomes the creation time. A post that picks an unknown event is refused whole. NULL fields
+    become ''; a NULL list or element picks nothing.
+    """
+    picks = [F.array_compact(c).alias(c) for c in ("event_ids", "session_ids")]
+    posts = posts.dropDuplicates(["seq"]).select("seq", *[_filled(c).alias(c) for c in MEMBER_FIELDS], *picks, "received_at")
+    checked = posts.join(_bad_pick_seqs(posts, t.org_events), "seq", "left")
+    rejects = checked.where("__bad_pick").select("seq", F.lit("unknown_event").alias("reason"))
+    kept = checked.where("__bad_pick is null").drop("__bad_pick")
+    members = cut_lineage(assign_ids(kept, high_water(t.members), [F.col("seq").asc()]))
+    picked = members.select("seq", F.col("id").alias("member_id"), "event_ids", "session_ids")
+    attendance = _attendance_rows(rebuilt_attendance(picked, t.event_sessions), high_water(t.attendance))
+    created = F.col("received_at").cast("timestamp_ntz").alias("created_at")
+    return AddedMembers(members.select("seq", "id", *MEMBER_FIELDS, created), attendance, rejects)
+
+
+def with_picks(members: DataFrame, attendance: DataFrame) -> DataFrame:
+    """``members`` with ``event_ids`` and ``session_ids`` of their attendance, in ascending order."""
+    none = F.array().cast("array<bigint>")
+    picks = attendance.groupBy(F.col("member_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.when(F.col("session_id").isNull(), F.col("event_id")))).alias("event_ids"),
+        F.array_sort(F.collect_list("session_id")).alias("session_ids"),
+    )
+    return members.join(picks, "id", "left").select(
+        *members.columns, *[F.coalesce(c, none).alias(c) for c in ("event_ids", "session_ids")])
+
+
+# Accounts --------------------------------------------------------------------------------
+
+
+def new_admins(t: Tables, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accounts that form posts add, and refused posts with a reason.
+
+    Username, full name and role lose surrounding white space; a blank role becomes 'admin'. In
+    ``seq`` order a post is refused without a username or password hash, or if its username is
+    taken by an account or an accepted post; case counts.
+    """
+    stripped = {c: F.coalesce(strip_text(c), F.lit("")) for c in ("username", "full_name", "role")}
+    posts = posts.dropDuplicates(["seq"]).withColumns(stripped)
+    posts = posts.withColumn("role", F.when(F.col("role") == "", "admin").otherwise(F.col("role")))
+    reason = F.when(F.col("username") == "", "missing_username").when(_filled("password_hash") == "", "missing_password")
+    checked = posts.withColumn("reason", reason)
+    admission = insert_unique(t.admins, checked.where("reason is null").drop("reason"), ["username"])
+    added = assign_ids(admission.admitted, high_water(t.admins), [F.col("seq").asc()])
+    rejects = checked.where("reason is not null").select("seq", "reason").union(admission.refused.select("seq", "reason"))
+    return added.select("seq", "id", "username", "password_hash", "full_name", "role", "created_at"), rejects

@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.schema import DEFAULTS, REFERENCES, REQUIRED, SCHEMAS, UNIQUE_KEYS, Tables
@@ -61,17 +61,11 @@ def check_required(t: Tables, tables: list[str] | None = None) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose unique key equals that of a row with a lower id; NULL keys never collide.
 
-    The lowest id per key is an aggregate (combined map-side), and only keys held by two or
-    more rows are joined back.
+    The table is read once and sorted by key, so the rows of a key are only counted in passing.
     """
     complete = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    firsts = (
-        complete.groupBy(*key)
-        .agg(F.min("id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
-        .filter(F.col("__rows") > 1)
-        .drop("__rows")
-    )
-    return complete.join(firsts, key).filter(F.col("id") > F.col("__first")).drop("__first")
+    place = F.rank().over(Window.partitionBy(*key).orderBy("id"))
+    return complete.withColumn("__place", place).filter("__place > 1").drop("__place")
 
 
 def check_unique(t: Tables, tables: list[str] | None = None) -> DataFrame:
@@ -82,30 +76,57 @@ def check_unique(t: Tables, tables: list[str] | None = None) -> DataFrame:
     return _union(out)
 
 
-def broken_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``column`` names no parent id.
+def _references(table: str) -> Column:
+    """The foreign keys of a row as an array of (column_name, parent, ref)."""
+    return F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).alias("ref"))
+        for child, column, parent in REFERENCES if child == table
+    ])
+
+
+def broken_references(t: Tables, table: str) -> DataFrame:
+    """(id, column_name) for each non-NULL foreign key of a row that names no parent.
 
-    The distinct referenced values are checked against the parent first; only the (usually
-    few) missing values are joined back to the child rows.
+    One pass gathers the distinct parents that any of the keys names. Those that don't exist are
+    usually few, and a second pass finds the rows that name them.
     """
-    used = child.select(F.col(column).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
-    missing = used.join(parent.select(F.col("id").alias("__ref")), "__ref", "left_anti")
-    return child.join(missing, child[column] == missing["__ref"], "left_semi")
+    named = t.get(table).select("id", F.inline(_references(table))).filter("ref is not null")
+    parents = _union([
+        t.get(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("ref"))
+        for parent in sorted({parent for child, _, parent in REFERENCES if child == table})
+    ])
+    missing = named.select("parent", "ref").distinct().join(parents, ["parent", "ref"], "left_anti")
+    return named.join(missing, ["parent", "ref"], "left_semi").select("id", "column_name")
 
 
 def check_references(t: Tables) -> DataFrame:
     """One row per child row and foreign key naming a missing parent, over all five keys."""
-    return _union(
-        [
-            _violation(broken_references(t.get(child), column, t.get(parent)), child, "broken_reference", column)
-            for child, column, parent in REFERENCES
-        ]
-    )
+    children = list(dict.fromkeys(child for child, _, _ in REFERENCES))
+    return _union([
+        broken_references(t, child).select(
+            F.lit(child).alias("table_name"), F.col("id").cast("long").alias("row_id"),
+            F.lit("broken_reference").alias("rule"), "column_name")
+        for child in children
+    ])
+
+
+def _own_rules(t: Tables, table: str) -> DataFrame:
+    """What ``check_required`` and ``check_unique`` find in one table, in a single pass."""
+    rows, key = t.get(table), UNIQUE_KEYS.get(table)
+    rules = [F.when(F.col(c).isNull(), F.struct(F.lit("required").alias("rule"), F.lit(c).alias("column_name")))
+             for c in REQUIRED[table]]
+    if key is not None:
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        rows = rows.withColumn("__place", F.rank().over(Window.partitionBy(*key).orderBy("id")))
+        rules.append(F.when(complete & (F.col("__place") > 1), F.struct(
+            F.lit("duplicate_key").alias("rule"), F.lit(key[0]).alias("column_name"))))
+    found = F.inline(F.array_compact(F.array(*rules)))
+    return rows.select(F.lit(table).alias("table_name"), F.col("id").cast("long").alias("row_id"), found)
 
 
 def quarantine(t: Tables) -> DataFrame:
     """Every violating row with its rule and column; a row breaking two rules appears twice."""
-    return _union([check_required(t), check_unique(t), check_references(t)])
+    return _union([*[_own_rules(t, table) for table in REQUIRED], check_references(t)])
 
 
 def without_quarantined(t: Tables, violations: DataFrame) -> Tables:
@@ -127,19 +148,24 @@ def integrity_audit(t: Tables) -> DataFrame:
     """
     counts = []
     for table in AUDITED:
-        df = t.get(table)
+        df, none = t.get(table), F.lit(0).cast("long")
         missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]])
-        counts.append(df.agg(F.count(F.when(missing, 1)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("required").alias("rule"), "violations"))
-        if table in UNIQUE_KEYS:
-            dup = duplicate_keys(df, UNIQUE_KEYS[table])
-            counts.append(dup.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations"))
-        refs = [(c, p) for child, c, p in REFERENCES if child == table]
-        if refs:
-            broken = _union([broken_references(df, c, t.get(p)).select("id") for c, p in refs])
+        key = UNIQUE_KEYS.get(table)
+        required = F.count_if(missing).alias("required")
+        if key is None:
+            found = df.agg(required, none.alias("repeated"))
+        else:
+            # Of the rows of a complete key all but one are too many.
+            complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+            keys = df.groupBy(*key).agg(required, F.when(complete, F.count(F.lit(1)) - 1).otherwise(0).alias("repeated"))
+            found = keys.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("required", "repeated")])
+        rules = [F.struct(F.lit("required").alias("rule"), F.col("required").alias("violations"))]
+        if key is not None:
+            rules.append(F.struct(F.lit("duplicate_key").alias("rule"), F.col("repeated").alias("violations")))
+        counts.append(found.select(F.lit(table).alias("table_name"), F.inline(F.array(*rules))))
+        if any(child == table for child, _, _ in REFERENCES):
             # A row breaking several references counts once; ids are unique per table.
-            counts.append(broken.agg(F.count_distinct("id").alias("violations")).select(
+            counts.append(broken_references(t, table).agg(F.count_distinct("id").alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit("broken_reference").alias("rule"), "violations"))
     return _union(counts).withColumn("violations", F.col("violations").cast("long"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import join_parent
 from rollcall.functions.numbering import with_position
 from rollcall.functions.text import (
     DIRECTORY_COLUMNS,
@@ -19,6 +20,7 @@ from rollcall.functions.text import (
     first_filled,
     keyword_filter,
     matches_any,
+    search_text,
     session_label,
     work_or_field,
 )
@@ -53,10 +55,9 @@ def member_event_rows(attendance: DataFrame) -> DataFrame:
     return attendance.groupBy("member_id", "event_id").agg(F.count(F.lit(1)).alias("__rows"))
 
 
-def member_activity(attendance: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def member_activity(attendance: DataFrame) -> DataFrame:
     """Per member id: attendance rows and distinct event ids, exact, from the pair counts."""
-    pairs = member_event_rows(attendance) if pairs is None else pairs
-    return pairs.groupBy("member_id").agg(
+    return member_event_rows(attendance).groupBy("member_id").agg(
         F.sum("__rows").cast("long").alias("attendance_count"),
         F.count("event_id").alias("event_count"),
     )
@@ -122,6 +123,14 @@ def event_directory(t: Tables) -> DataFrame:
     return with_position(out, [_asc("name"), _asc("id")])
 
 
+def _searched_attendance(t: Tables, q: str | None, columns: list[str]) -> DataFrame:
+    """The attendance of members that the search keeps; all of it without a search."""
+    if not search_text(q):
+        return t.attendance
+    kept = keyword_filter(t.members, q, columns).select(F.col("id").alias("member_id"))
+    return t.attendance.join(kept, "member_id", "left_semi")
+
+
 def active_members(t: Tables, q: str | None = None) -> DataFrame:
     """Searched members ranked by attendance rows, distinct events, name and id.
 
@@ -131,29 +140,18 @@ def active_members(t: Tables, q: str | None = None) -> DataFrame:
     kept = keyword_filter(t.members, q, PERSON_COLUMNS).select(
         "id", "full_name_en", "full_name_ar", "phone", "city", "studied_where", "work"
     )
-    # One pass over attendance gives both the counts and the pairs whose event names are listed.
-    pairs = member_event_rows(t.attendance)
-    act = member_activity(t.attendance, pairs)
-    named = pairs.select("member_id", "event_id").join(
-        t.org_events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name")),
-        "event_id",
-    )
-    names = (
-        named.select("member_id", "event_name").distinct()
-        .groupBy("member_id")
-        .agg(F.array_sort(F.collect_list("event_name")).alias("__names"))
-        .select(
-            F.col("member_id").alias("__mid"),
-            F.when(F.size("__names") > 0, F.array_join("__names", ",")).alias("events_attended"),
-        )
+    events = t.org_events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name"))
+    # One row per member and event gives the counts and the names in one pass over attendance.
+    pairs = member_event_rows(_searched_attendance(t, q, PERSON_COLUMNS)).join(events, "event_id", "left")
+    act = pairs.groupBy("member_id").agg(
+        F.sum("__rows").cast("long").alias("attendance_count"),
+        F.count("event_id").alias("event_count"),
+        F.array_sort(F.collect_set("event_name")).alias("__names"),
     )
-    out = (
-        kept.join(act, kept["id"] == act["member_id"], "left")
-        .join(names, kept["id"] == names["__mid"], "left")
-        .select(
-            "id", "full_name_en", "full_name_ar", "phone", "city", "studied_where", "work",
-            _zero("attendance_count"), _zero("event_count"), "events_attended",
-        )
+    out = kept.join(act, kept["id"] == act["member_id"], "left").select(
+        "id", "full_name_en", "full_name_ar", "phone", "city", "studied_where", "work",
+        _zero("attendance_count"), _zero("event_count"),
+        F.when(F.size("__names") > 0, F.array_join("__names", ",")).alias("events_attended"),
     )
     order = [_desc("attendance_count"), _desc("event_count"), _asc("full_name_en"), _asc("id")]
     return with_position(out, order, name="activity_rank")
@@ -162,7 +160,7 @@ def active_members(t: Tables, q: str | None = None) -> DataFrame:
 def member_directory(t: Tables, q: str | None = None) -> DataFrame:
     """Searched members with attendance and distinct event counts, by name."""
     kept = keyword_filter(t.members, q, DIRECTORY_COLUMNS)
-    act = member_activity(t.attendance)
+    act = member_activity(_searched_attendance(t, q, DIRECTORY_COLUMNS))
     out = kept.join(act, kept["id"] == act["member_id"], "left").select(
         "id", "full_name_en", "phone", "city", _zero("attendance_count"), _zero("event_count"),
         work_or_field().alias("work_or_field"),
@@ -191,9 +189,9 @@ def event_attendees(t: Tables, q: str | None = None) -> DataFrame:
     """
     sessions = _session_names(t).select("session_id", "session_name")
     rows = (
-        t.attendance.select("event_id", "member_id", "session_id")
-        .join(_existing_events(t), "event_id", "left_semi")
-        .join(sessions, "session_id", "left")
+        _searched_attendance(t, q, PERSON_COLUMNS).select("id", "event_id", "member_id", "session_id")
+        .transform(join_parent, _existing_events(t), "event_id", "id", "left_semi")
+        .transform(join_parent, sessions, "session_id", "id", "left")
         .select("event_id", "member_id", F.coalesce("session_name", F.lit(FULL_EVENT)).alias("value"))
     )
     per_name = rows.groupBy("event_id", "member_id", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -297,8 +295,8 @@ def member_history(t: Tables) -> DataFrame:
     rows = (
         t.attendance.select(F.col("id").alias("attendance_id"), "member_id", "event_id", "session_id", "status")
         .join(t.members.select(F.col("id").alias("member_id")), "member_id")
-        .join(events, "event_id")
-        .join(_session_names(t), "session_id", "left")
+        .transform(join_parent, events, "event_id", "attendance_id")
+        .transform(join_parent, _session_names(t), "session_id", "attendance_id", "left")
         .select(
             "member_id", "attendance_id", "event_name", "event_date", "session_name",
             "session_date", "status",
@@ -335,8 +333,8 @@ def _attendance_details(t: Tables, member_columns: list[str]) -> DataFrame:
     return (
         t.attendance.select(F.col("id").alias("attendance_id"), "member_id", "event_id", "session_id")
         .join(members, "member_id")
-        .join(events, "event_id")
-        .join(_session_names(t), "session_id", "left")
+        .transform(join_parent, events, "event_id", "attendance_id")
+        .transform(join_parent, _session_names(t), "session_id", "attendance_id", "left")
     )
 
 
@@ -383,3 +381,32 @@ def survey_form_counts(t: Tables) -> DataFrame:
         "id", "title", "created_at", _zero("response_count")
     )
     return with_position(out, [F.col("created_at").desc_nulls_last(), _asc("id")])
+
+
+def monthly_activity(t: Tables, marks: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per month: new members, survey submissions, check-ins, and who came first or again.
+
+    A check-in counts if its member exists, whatever its event. Copies of a check-in or a
+    submission count once. Months without anything are left out.
+    """
+    def month(column: str) -> Column:
+        return F.date_format(column, "yyyy-MM").alias("month")
+
+    members = t.members.select(F.col("id").alias("member_id"))
+    valid = marks.select("seq", month("marked_at"), F.col("member_id").alias("text")).distinct().where(F.col("text").rlike(r"^[0-9]+\z"))
+    valid = valid.withColumn("member_id", F.col("text").try_cast("long")).join(members, "member_id", "left_semi")
+    # One row for each member and month, however often the member came.
+    visits = valid.groupBy("member_id", "month").agg(F.count(F.lit(1)).alias("check_ins"))
+    first = visits.groupBy("member_id").agg(F.min("month").alias("first_month"))
+    new = F.col("month") == F.col("first_month")
+    zero = F.lit(0).cast("long")
+    parts = [
+        t.members.select(month("created_at"), F.lit(1).alias("new_members")),
+        submissions.select("submission_id", month("submitted_at")).distinct().select("month", F.lit(1).alias("survey_submissions")),
+        visits.join(first, "member_id").select(
+            "month", "check_ins", F.lit(1).alias("active_members"), new.cast("int").alias("first_time_members"),
+            (~new).cast("int").alias("returning_members")),
+    ]
+    together = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    counts = ["new_members", "survey_submissions", "check_ins", "active_members", "first_time_members", "returning_members"]
+    return together.where("month is not null").groupBy("month").agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in counts])

@@ -164,7 +164,8 @@ def responses_from_submissions(t: Tables, submissions: DataFrame, answers: DataF
     )
     accepted = subs.join(forms, "form_id")
 
-    given = answers.select("submission_id", "question_id", "answer").dropDuplicates(["submission_id", "question_id"])
+    # Copies need no shuffle of their own: the aggregates below take equal answers as one.
+    given = answers.select("submission_id", "question_id", "answer")
     slots = _answer_slots(t.survey_questions)
     answered = (
         given.join(accepted.select("submission_id", "form_id"), "submission_id")
@@ -174,7 +175,7 @@ def responses_from_submissions(t: Tables, submissions: DataFrame, answers: DataF
     own = ~F.col("__standard") & (F.col("answer") != "")
     per_submission = answered.groupBy("submission_id").agg(
         *[F.max(F.when(F.col("answer_key") == k, F.col("answer"))).alias(k) for k in STANDARD_FIELDS],
-        F.collect_list(
+        F.collect_set(
             F.when(own, F.struct(F.col("__order").alias("o"), F.concat_ws(": ", "question_text", "answer").alias("text")))
         ).alias("__own"),
     )
@@ -205,3 +206,26 @@ def ingest_survey_submissions(t: Tables, submissions: DataFrame, answers: DataFr
     numbered = numbered.select("id", "submission_id", "survey_name", "response_time", *STANDARD_FIELDS, "raw_answers")
     surveys = t.surveys.unionByName(conform(numbered, "surveys"))
     return Ingested(numbered, rejects, t.with_tables(surveys=surveys))
+
+
+def survey_results(t: Tables, submissions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per question and distinct answer: how many submissions gave it, and their share.
+
+    Answers are compared in lower case without surrounding white space. Every submission of a
+    form answers each of its questions; a missing or NULL answer is ''. Those are counted as the
+    submissions that are left over, so no row is made for them. Copies count once, and answers
+    to questions of other forms are ignored.
+    """
+    forms = t.survey_forms.select(F.col("id").alias("form_id"))
+    posted = submissions.select("submission_id", "form_id").distinct().join(forms, "form_id", "left_semi")
+    totals = posted.groupBy("form_id").agg(F.count(F.lit(1)).alias("total"))
+    questions = t.survey_questions.select(F.col("id").alias("question_id"), F.col("survey_form_id").alias("form_id"), "question_text")
+    given = answers.select("submission_id", "question_id", strip_text(F.lower("answer")).alias("answer")).where("answer != ''")
+    counts = given.distinct().join(posted, "submission_id").join(questions.drop("question_text"), ["question_id", "form_id"], "left_semi")
+    counts = counts.groupBy("question_id", "answer").agg(F.count(F.lit(1)).alias("answer_count"))
+    answered = counts.groupBy("question_id").agg(F.sum("answer_count").alias("answered"))
+    asked = questions.join(totals, "form_id")
+    blank = asked.join(answered, "question_id", "left").select(
+        "question_id", F.lit("").alias("answer"), (F.col("total") - F.coalesce("answered", F.lit(0))).alias("answer_count"))
+    return asked.join(counts.unionByName(blank.where("answer_count > 0")), "question_id").select(
+        "form_id", "question_id", "question_text", "answer", "answer_count", (F.col("answer_count") / F.col("total")).alias("answer_share"))

@@ -1,9 +1,9 @@
 """Jobs applying the snapshot's raw batches: check-ins and member edits.
 
-Each job reads the snapshot at ``location`` and its batch, applies the change, and writes
-the changed tables and the refused rows into a new folder (``output``, or a fresh folder
-under the shared checkpoint folder). The folder read from is never written. The returned
-DataFrame is read back from what was written.
+Each job reads the snapshot at ``location`` and its batch, and returns what it stored. Jobs that
+only add rows add them to a snapshot, in place if asked to. Jobs that change rows write the new
+tables and the refused rows into a new folder (``output``, or a fresh folder under the shared
+checkpoint folder).
 """
 
 from __future__ import annotations
@@ -12,26 +12,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import changes
+from rollcall.schema import MEMBER_FIELDS
 from rollcall.session import fresh_folder
-from rollcall.sources.tables import load_tables, read_batch, table_path, write_tables
+from rollcall.sources.tables import (
+    add_rows, added_rows, batch_name, load_tables, read_batch, snapshot_to_extend, table_path, write_tables)
 
 
-def record_attendance_marks(
-    spark: SparkSession, location: str, output: str | None = None, append_to: str | None = None
-) -> DataFrame:
+def record_attendance_marks(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
     """Adds the snapshot's check-ins to attendance; returns the added rows.
 
-    The added rows are appended as new files to the ``attendance`` table of ``append_to``
-    (by default the output folder), so a batch never rewrites the table it extends. Pass the
-    live snapshot folder as ``append_to`` to append in place. Rejects and ignored marks are
-    written to ``output``.
+    The rows are added to the snapshot ``into``; pass ``location`` to add them in place. By default
+    a new snapshot with a copy of the table takes them. Refused and ignored marks are kept beside
+    it, as ``rejected_marks`` and ``ignored_marks``. Running the same batch again adds nothing.
     """
-    output = output or fresh_folder(spark, "attendance-marks")
-    change = changes.record_attendance(load_tables(spark, location), read_batch(spark, location, "attendance_marks"))
-    write_tables({"added_attendance": change.rows, "rejected_marks": change.rejects, "ignored_marks": change.ignored}, output)
-    added = spark.read.parquet(table_path(output, "added_attendance"))
-    added.drop("seq").write.mode("append").parquet(table_path(append_to or output, "attendance"))
-    return added
+    t, marks = load_tables(spark, location), read_batch(spark, location, "attendance_marks")
+    into, batch = snapshot_to_extend(t, ["attendance"], into, "attendance-marks"), batch_name(marks)
+    done = added_rows(spark, into, "attendance", batch)
+    if done is not None:
+        return done
+    change = changes.record_attendance(t, marks)
+    add_rows(change.rejects, into, "rejected_marks", batch)
+    add_rows(change.ignored, into, "ignored_marks", batch)
+    return add_rows(change.rows, into, "attendance", batch)
+
+
+def add_members(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
+    """Adds the people of the snapshot's member-form posts; returns them with what they picked.
+
+    Members and attendance are added to the snapshot ``into`` (``location`` to add in place; by
+    default a new one with copies of both tables), refused posts to ``rejected_members``. Running
+    the same batch again adds nothing.
+    """
+    t = load_tables(spark, location)
+    posts = read_batch(spark, location, "member_changes").where("action = 'insert'")
+    into, batch = snapshot_to_extend(t, ["members", "attendance"], into, "added-members"), batch_name(posts)
+    members = added_rows(spark, into, "members", batch)
+    if members is None:
+        added = changes.new_members(t, posts)
+        add_rows(added.rejects, into, "rejected_members", batch)
+        add_rows(added.attendance, into, "attendance", batch)
+        members = add_rows(added.members, into, "members", batch)
+    attendance = added_rows(spark, into, "attendance", batch)
+    return changes.with_picks(members, t.attendance.limit(0) if attendance is None else attendance)
+
+
+def edit_members(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Overwrites members from the snapshot's edit posts; returns the edited members.
+
+    The new members and attendance tables and the refused posts (``rejected_edits``) are written
+    to ``output``. Each returned member has the ``seq`` of the post that decided and its picks.
+    """
+    output = output or fresh_folder(spark, "edited-members")
+    picks = {c: F.array_compact(c) for c in ("event_ids", "session_ids")}
+    posts = read_batch(spark, location, "member_changes").where("action = 'edit'").dropDuplicates(["seq"])
+    posts = posts.withColumns(picks).withColumnRenamed("member_id", "id")
+    change = changes.edit_members(load_tables(spark, location), posts)
+    write_tables(
+        {"members": change.tables.members, "attendance": change.tables.attendance, "rejected_edits": change.rejects}, output)
+    t, rejects = load_tables(spark, output), spark.read.parquet(table_path(output, "rejected_edits"))
+    deciding = posts.join(rejects, "seq", "left_anti").groupBy("id").agg(F.max("seq").alias("seq"))
+    edited = t.members.join(deciding, "id").select("id", "seq", *MEMBER_FIELDS, "created_at")
+    return changes.with_picks(edited, t.attendance.join(deciding, F.col("member_id") == deciding["id"], "left_semi"))
+
+
+def add_admins(spark: SparkSession, location: str, posts: DataFrame, into: str | None = None) -> DataFrame:
+    """Adds the accounts of account-form ``posts``; returns the accepted ones.
+
+    They are added to the snapshot ``into`` (``location`` to add in place; by default a new one with
+    a copy of the table), refused posts to ``rejected_admins``. A second run adds nothing.
+    """
+    t = load_tables(spark, location)
+    into, batch = snapshot_to_extend(t, ["admins"], into, "added-admins"), batch_name(posts)
+    done = added_rows(spark, into, "admins", batch)
+    if done is not None:
+        return done
+    added, rejects = changes.new_admins(t, posts)
+    add_rows(rejects, into, "rejected_admins", batch)
+    return add_rows(added, into, "admins", batch)
 
 
 def apply_member_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

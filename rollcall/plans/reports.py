@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import reports
-from rollcall.sources.tables import load_tables
+from rollcall.sources.tables import load_tables, read_batch
 
 
 def dashboard_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -90,3 +90,9 @@ def event_roster(spark: SparkSession, location: str, q: str = "") -> DataFrame:
 def survey_form_counts(spark: SparkSession, location: str) -> DataFrame:
     """Forms newest first with the responses whose survey name equals the title exactly."""
     return reports.survey_form_counts(load_tables(spark, location))
+
+
+def monthly_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Registrations, check-ins, returning members and survey submissions month by month."""
+    marks, submissions = (read_batch(spark, location, name) for name in ("attendance_marks", "form_submissions"))
+    return reports.monthly_activity(load_tables(spark, location), marks, submissions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import surveys
-from rollcall.sources.tables import load_tables, read_batch, table_path, write_tables
+from rollcall.sources.tables import add_rows, added_rows, batch_name, load_tables, read_batch, snapshot_to_extend
 
 
 def classify_questions(spark: SparkSession, location: str) -> DataFrame:
@@ -23,30 +23,25 @@ def orphaned_survey_responses(spark: SparkSession, location: str) -> DataFrame:
     return surveys.orphaned_survey_responses(load_tables(spark, location))
 
 
-def ingest(spark: SparkSession, location: str) -> surveys.Ingested:
-    """Builds responses from the snapshot's posted submissions and answers."""
-    return surveys.ingest_survey_submissions(
-        load_tables(spark, location),
-        read_batch(spark, location, "form_submissions"),
-        read_batch(spark, location, "form_answers"),
-    )
+def ingest_survey_submissions(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
+    """Stores the snapshot's posted submissions as survey responses; returns the responses.
 
-
-def ingest_survey_submissions(spark: SparkSession, location: str) -> DataFrame:
-    """The responses that the snapshot's posted submissions become."""
-    return ingest(spark, location).responses
-
-
-def store_survey_submissions(
-    spark: SparkSession, location: str, output: str, append_to: str | None = None
-) -> DataFrame:
-    """Stores the snapshot's posted submissions as responses; returns the stored responses.
-
-    The responses are appended as new files to the ``surveys`` table of ``append_to`` (by
-    default ``output``); refused submissions are written to ``output``.
+    They are added to the snapshot ``into`` (``location`` to add in place; by default a new one with
+    a copy of the table), refused submissions to ``rejected_submissions``. Running the same batch
+    again adds nothing.
     """
-    result = ingest(spark, location)
-    write_tables({"added_responses": result.responses, "rejected_submissions": result.rejects}, output)
-    added = spark.read.parquet(table_path(output, "added_responses"))
-    added.drop("submission_id").write.mode("append").parquet(table_path(append_to or output, "surveys"))
-    return added
+    t, posted = load_tables(spark, location), read_batch(spark, location, "form_submissions")
+    into, batch = snapshot_to_extend(t, ["surveys"], into, "survey-submissions"), batch_name(posted, "submission_id")
+    done = added_rows(spark, into, "surveys", batch)
+    if done is not None:
+        return done
+    result = surveys.ingest_survey_submissions(t, posted, read_batch(spark, location, "form_answers"))
+    add_rows(result.rejects, into, "rejected_submissions", batch)
+    return add_rows(result.responses, into, "surveys", batch)
+
+
+def survey_results(spark: SparkSession, location: str) -> DataFrame:
+    """How many submissions gave each answer to each question, and their share."""
+    t = load_tables(spark, location)
+    return surveys.survey_results(
+        t, read_batch(spark, location, "form_submissions"), read_batch(spark, location, "form_answers"))

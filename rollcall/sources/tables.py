@@ -5,23 +5,81 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.schema import BATCH_SCHEMAS, SCHEMAS, WRITE_ORDER, Tables
+from rollcall.session import fresh_folder
 
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one table with its declared schema; a table whose files are absent reads empty."""
-    schema = SCHEMAS.get(name) or BATCH_SCHEMAS[name]
+def _read(spark: SparkSession, path: str, schema: StructType | None, fmt: str) -> DataFrame | None:
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).schema(schema).load(table_path(location, name, fmt))
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        absent = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")  # the last: a folder without files
+        if not any(sign in str(err) for sign in absent):
             raise
+        return None
+
+
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Reads one table with its declared schema, together with the rows that jobs added to it.
+
+    A table whose files are absent reads empty.
+    """
+    schema = SCHEMAS.get(name) or BATCH_SCHEMAS[name]
+    parts = [_read(spark, table_path(location, part, fmt), schema, fmt) for part in (name, _added(name))]
+    parts = [part.select(schema.fieldNames()) for part in parts if part is not None]
+    if not parts:
         return spark.createDataFrame([], schema)
+    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+
+
+def _added(name: str) -> str:
+    return f"{name}_added"
+
+
+def batch_name(batch: DataFrame, key: str = "seq") -> str:
+    """A name that the same batch always gets, whatever its order and its repeated rows."""
+    keys = batch.select(key).distinct()
+    count, low, high, mixed = keys.agg(F.count(key), F.min(key), F.max(key), F.bit_xor(F.xxhash64(key))).first()
+    return f"rows-{count}-{low}-{high}-{mixed or 0:x}"
+
+
+def added_rows(spark: SparkSession, location: str, name: str, batch: str) -> DataFrame | None:
+    """The rows that ``batch`` added to a table, or None if it added none so far."""
+    rows = _read(spark, table_path(location, _added(name)), None, "parquet")
+    if rows is None:
+        return None
+    rows = rows.where(F.col("batch") == batch)
+    return None if rows.isEmpty() else rows.drop("batch")
+
+
+def add_rows(rows: DataFrame, location: str, name: str, batch: str) -> DataFrame:
+    """Adds the rows of ``batch`` to a table of the snapshot, once; returns what is stored.
+
+    They lie in files of their own beside the table, which is never rewritten and may be a single
+    file. If the batch is there already, nothing is written. ``rows`` may have more columns than
+    the table; they are stored for the reports of the job.
+    """
+    stored = added_rows(rows.sparkSession, location, name, batch)
+    if stored is None:
+        marked = rows.withColumn("batch", F.lit(batch))
+        marked.write.mode("append").partitionBy("batch").parquet(table_path(location, _added(name)))
+        stored = added_rows(rows.sparkSession, location, name, batch)
+    return rows.limit(0) if stored is None else stored.select(rows.columns)
+
+
+def snapshot_to_extend(t: Tables, names: list[str], into: str | None, label: str) -> str:
+    """``into``, or a new folder that starts with a copy of the named tables."""
+    if into is None:
+        into = fresh_folder(t.members.sparkSession, label)
+        write_tables({name: t.get(name) for name in names}, into)
+    return into
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:

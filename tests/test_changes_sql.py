@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
-from rollcall.plans import changes, sql_text
+from rollcall.plans import changes, sql_text, surveys
+from rollcall.sources.tables import load_tables
 from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_record_attendance_marks_matches_sql(spark, request, scratch, folder):
     location = request.getfixturevalue(folder)
-    out = changes.record_attendance_marks(spark, location, os.path.join(scratch, f"marks-{folder}"))
+    out = changes.record_attendance_marks(spark, location)
     assert_same(out, location, sql_text("record_attendance_marks"))
 
 
@@ -31,18 +33,37 @@ def test_replace_member_attendance_matches_sql(spark, request, scratch, folder):
     assert_same(out, location, sql_text("replace_member_attendance"))
 
 
-def test_check_ins_are_appended_without_rewriting_the_table(spark, sf01, scratch):
-    import shutil
+@pytest.mark.parametrize("name", ["add_members", "edit_members"])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_member_forms_match_sql(spark, request, name, folder):
+    location = request.getfixturevalue(folder)
+    assert_same(getattr(changes, name)(spark, location), location, sql_text(name))
+
 
-    from rollcall.sources.tables import load_tables
+JOBS = {
+    "attendance": (changes.record_attendance_marks, "rejected_marks"),
+    "members": (changes.add_members, None),  # no post of these tables is refused
+    "surveys": (surveys.ingest_survey_submissions, "rejected_submissions"),
+}
 
-    live = os.path.join(scratch, "live-snapshot")
+
+@pytest.mark.parametrize("table", sorted(JOBS))
+def test_added_rows_are_in_the_table_once(spark, sf01, scratch, table):
+    job, rejected = JOBS[table]
+    live = os.path.join(scratch, f"live-{table}")
     shutil.copytree(sf01, live)
-    before = load_tables(spark, live).attendance.count()
-    files_before = set(os.listdir(os.path.join(live, "attendance.parquet"))) if os.path.isdir(os.path.join(live, "attendance.parquet")) else None
-    added = changes.record_attendance_marks(spark, live, os.path.join(scratch, "live-out"), append_to=live + "-appended")
-    assert added.count() > 0
-    appended = spark.read.parquet(os.path.join(live + "-appended", "attendance.parquet"))
-    assert appended.count() == added.count()
-    assert load_tables(spark, live).attendance.count() == before
-    assert files_before is None or set(os.listdir(os.path.join(live, "attendance.parquet"))) == files_before
+    before = load_tables(spark, live).get(table)
+    old, stored = before.count(), before.inputFiles()
+    added = job(spark, live, into=live)
+    n = added.count()
+    now = load_tables(spark, live).get(table)
+    assert n > 0 and now.count() == old + n == now.select("id").distinct().count()
+    assert set(stored) < set(now.inputFiles())
+
+    def refused():
+        return spark.read.parquet(os.path.join(live, f"{rejected}_added.parquet")).count() if rejected else 1
+
+    first = refused()
+    assert job(spark, live, into=live).count() == n
+    assert load_tables(spark, live).get(table).count() == old + n
+    assert refused() == first > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.functions import numbering
 from rollcall.functions.text import PERSON_COLUMNS, keyword_filter
 from rollcall.operators import changes, lookups, reports, surveys, sync
 from tests.tiny import tiny_tables
@@ -250,15 +251,30 @@ def test_lookup_rows_gives_one_row_per_known_key(spark, t):
     assert sorted(r["id"] for r in lookups.lookup_rows(t.members, keys).collect()) == [1]
 
 
-def test_positions_are_the_same_when_the_counts_are_too_many_to_broadcast(spark, monkeypatch):
-    # Made-up rows; a limit of 0 forces the shuffled join of the per-partition counts.
-    from rollcall.functions import numbering
-
+def test_positions_are_the_same_when_the_counts_are_too_many_to_broadcast(spark):
+    # Made-up rows; a threshold of -1 forces the shuffled join of the per-partition counts.
     rows = [(i, i % 40, f"n{i % 9}") for i in range(2000)]
     df = spark.createDataFrame(rows, "id bigint, g bigint, name string").repartition(5)
     order = [F.col("name").asc(), F.col("id").asc()]
     broadcast = sorted(map(tuple, numbering.with_position(df, order, partition_by=["g"], total="n").collect()))
-    monkeypatch.setattr(numbering, "BROADCAST_PIECES", 0)
-    shuffled = numbering.with_position(df, order, partition_by=["g"], total="n")
-    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, shuffled.collect())) == broadcast
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = numbering.with_position(df, order, partition_by=["g"], total="n")
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, shuffled.collect())) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_first_id_of_an_empty_table_follows_its_high_water(spark, t):
+    empty = t.with_tables(org_events=t.org_events.limit(0))
+    rows = spark.createDataFrame([(1, "First")], "seq bigint, name string")
+    following = {r["table_name"]: r["next_id"] for r in sync.id_high_water(empty).collect()}
+    assert [r["id"] for r in changes.add_events(empty, rows).rows.collect()] == [following["org_events"]] == [2]
+
+
+def test_ids_with_a_line_break_are_refused(spark, t):
+    # Made-up check-ins.
+    marks = spark.createDataFrame([(1, 1, "1\n", ""), (2, 1, "1", "1\n")], "seq bigint, event_id bigint, member_id string, session_id string")
+    assert {r["seq"]: r["reason"] for r in changes.check_marks(t, marks).collect()} == {1: "bad_member_id", 2: "unknown_session"}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from rollcall.operators import reports
+from pyspark.sql import functions as F
+
+from rollcall.functions.joins import join_parent
+from rollcall.operators import integrity, reports
 from rollcall.sources.tables import load_tables
 
 
@@ -35,3 +38,37 @@ def test_positions_need_no_window_over_whole_table(spark, sf01):
     # The only windows run over the per-partition counts, one row per partition.
     assert windows and all("__part" in line for line in windows)
     assert "HashAggregate(keys=[__part" in plan
+
+
+def scans_of(df, table: str) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return sum(f"/{table}" in file for file in [
+        str(leaf.toString()) + str(leaf.relation().location().rootPaths()) for leaf in leaves(plan) if "Relation" in leaf.toString()])
+
+
+def leaves(plan) -> list:
+    found = plan.collectLeaves()
+    return [found.apply(i) for i in range(found.size())]
+
+
+def test_attendance_is_read_few_times(spark, sf01):
+    t = load_tables(spark, sf01)
+    assert 1 <= scans_of(integrity.quarantine(t), "attendance") <= 3
+    assert 1 <= scans_of(integrity.integrity_audit(t), "attendance") <= 3
+
+
+def test_rows_without_a_session_are_spread(spark, sf01):
+    t = load_tables(spark, sf01)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        sessions = t.event_sessions.select(F.col("id").alias("session_id"), "name")
+        rows = join_parent(t.attendance.select("id", "session_id"), sessions, "session_id", "id", "left")
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == t.attendance.count()
+        assert max(sizes) <= 4 * sum(sizes) / 64
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -24,6 +24,7 @@ JOBS = {
     "attendance_log": reports.attendance_log,
     "event_roster": reports.event_roster,
     "survey_form_counts": reports.survey_form_counts,
+    "monthly_activity": reports.monthly_activity,
 }
 
 
