@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.numbering import high_water
+from rollcall.functions.numbering import assign_ids, high_water
 from rollcall.operators import changes, surveys
 from rollcall.schema import STANDARD_FIELDS
 from rollcall.session import cut_lineage
@@ -224,12 +224,11 @@ def rejected_submissions(spark: SparkSession, run: StreamRun) -> DataFrame:
 def start_member_changes(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
     """Starts applying arriving member changes, keeping members and attendance current.
 
-    Changes take effect in seq order whatever their arrival. Each micro-batch adds its
-    distinct changes to a change log. When all of them come after every change applied so
-    far (the usual case), they are applied to the previous epoch's tables, with new member
-    ids continuing from the saved high-water mark. A change arriving after a later one makes
-    the epoch rebuild the tables from the starting snapshot and the whole log. Either way the
-    tables, the refused changes and the progress are written for the epoch.
+    Changes take effect in seq order whatever their arrival. Each micro-batch adds its distinct
+    changes to a log, and the tables follow from the starting snapshot and the whole log. An
+    inserted member gets an id when first written and keeps it for good, even if an earlier insert
+    arrives later. Changes name inserted members by the ids of the batch job; those are worked out
+    anew each time and never shown. The tables and the refused changes are written for the epoch.
     """
     base = load_tables(spark, location)
     base_high = high_water(base.members)
@@ -239,59 +238,42 @@ def start_member_changes(spark: SparkSession, location: str, run: StreamRun, onc
     def handle(batch: DataFrame, epoch: int) -> None:
         attempt = _new_attempt()
         batch.write.parquet(_attempt_path(run, "change_log", epoch, attempt))
-        seqs = batch.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).first()
-        if seqs["first"] is None:
-            return
-        previous = _latest_state(spark, run, before=epoch)
-        if previous is not None and seqs["first"] > previous["max_seq"]:
-            members = spark.read.parquet(_attempt_path(run, "members", previous["epoch"], previous["attempt"]))
-            state = base.with_tables(
-                members=members.drop("insert_seq"),
-                attendance=spark.read.parquet(_attempt_path(run, "attendance", previous["epoch"], previous["attempt"])),
-            )
-            change = changes.apply_member_changes(state, batch, member_after=previous["member_high"])
-            earlier = members.select("id", "insert_seq").filter(F.col("insert_seq").isNotNull())
-            old_rejects = spark.read.parquet(_attempt_path(run, "rejected_changes", previous["epoch"], previous["attempt"]))
-            rejects = old_rejects.unionByName(change.rejects)
-            inserted = earlier.unionByName(change.inserted.withColumnRenamed("member_id", "id"))
-            member_high = previous["member_high"]
-            rebuilt = False
-        else:
-            log = one_attempt_per_epoch(spark.read.parquet(run.path("change_log"))).select(*log_schema.fieldNames())
-            change = changes.apply_member_changes(base, log)
-            rejects = change.rejects
-            inserted = change.inserted.withColumnRenamed("member_id", "id")
-            member_high = base_high
-            rebuilt = True
-        inserted = cut_lineage(inserted)
-        member_high = max(member_high, inserted.agg(F.max("id")).first()[0] or 0)
-        max_seq = max(seqs["last"], previous["max_seq"] if previous else seqs["last"])
-        change.rows.join(inserted, "id", "left").write.parquet(_attempt_path(run, "members", epoch, attempt))
-        change.tables.attendance.write.parquet(_attempt_path(run, "attendance", epoch, attempt))
-        rejects.write.parquet(_attempt_path(run, "rejected_changes", epoch, attempt))
-        spark.createDataFrame(
-            [(epoch, attempt, int(max_seq), int(member_high), rebuilt)],
-            "epoch int, attempt string, max_seq bigint, member_high bigint, rebuilt boolean",
-        ).write.parquet(_attempt_path(run, "committed", epoch, attempt))
+        log = one_attempt_per_epoch(spark.read.parquet(run.path("change_log"))).select(*log_schema.fieldNames())
+        change = changes.apply_member_changes(base, log)
+        inserted = cut_lineage(change.inserted.withColumnRenamed("member_id", "batch_id"))
+
+        known = _member_ids(spark, run, before=epoch)
+        new = inserted.join(known, "insert_seq", "left_anti").select("insert_seq")
+        after = max(base_high, high_water(known))
+        assign_ids(new, after, [F.col("insert_seq").asc()]).write.parquet(_attempt_path(run, "member_ids", epoch, attempt))
+        known = known.unionByName(spark.read.parquet(_attempt_path(run, "member_ids", epoch, attempt)))
+        ids = cut_lineage(inserted.join(known.withColumnRenamed("id", "given_id"), "insert_seq"))
+
+        members = change.rows.join(ids, F.col("id") == F.col("batch_id"), "left")
+        members = members.withColumn("id", F.coalesce("given_id", "id")).drop("given_id", "batch_id")
+        attendance = change.tables.attendance.join(ids.drop("insert_seq"), F.col("member_id") == F.col("batch_id"), "left")
+        attendance = attendance.withColumn("member_id", F.coalesce("given_id", "member_id")).drop("given_id", "batch_id")
+        members.select(*change.rows.columns, "insert_seq").write.parquet(_attempt_path(run, "members", epoch, attempt))
+        attendance.write.parquet(_attempt_path(run, "attendance", epoch, attempt))
+        change.rejects.write.parquet(_attempt_path(run, "rejected_changes", epoch, attempt))
+        done = spark.createDataFrame([(epoch, attempt)], "epoch int, attempt string")
+        done.write.parquet(_attempt_path(run, "committed", epoch, attempt))
 
     return _start(stream.writeStream.foreachBatch(handle), run, once)
 
 
-def _latest_state(spark: SparkSession, run: StreamRun, before: int | None = None) -> dict | None:
-    """The progress row of the newest committed epoch (before ``before`` when given)."""
-    done = read_if_present(
-        spark, run.path("committed"), "epoch int, attempt string, max_seq bigint, member_high bigint, rebuilt boolean"
-    )
-    if before is not None:
-        done = done.filter(F.col("epoch") < before)
-    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    latest = done.join(chosen, ["epoch", "attempt"], "left_semi").orderBy(F.col("epoch").desc()).limit(1).collect()
-    return latest[0].asDict() if latest else None
+def _member_ids(spark: SparkSession, run: StreamRun, before: int) -> DataFrame:
+    """(insert_seq, id) of every member inserted in an earlier epoch."""
+    rows = read_if_present(spark, run.path("member_ids"), "insert_seq bigint, id bigint, epoch int, attempt string")
+    return one_attempt_per_epoch(rows.filter(F.col("epoch") < before)).select("insert_seq", "id")
 
 
-def member_progress(spark: SparkSession, run: StreamRun) -> dict | None:
-    """The newest committed epoch: its seq mark, member id mark, and whether it rebuilt."""
-    return _latest_state(spark, run)
+def _latest_state(spark: SparkSession, run: StreamRun) -> dict | None:
+    """The newest epoch whose tables are complete, and the attempt that wrote them."""
+    done = read_if_present(spark, run.path("committed"), "epoch int, attempt string")
+    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    latest = chosen.orderBy(F.col("epoch").desc()).limit(1).collect()
+    return latest[0].asDict() if latest else None
 
 
 def current_members(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:

@@ -114,18 +114,24 @@ def test_member_changes_stream_survives_restart(spark, request, scratch, source,
     folder, later = _landing(data, scratch, "member_changes", "seq", f"landing-members-{label}", in_order)
     run = jobs.StreamRun(os.path.join(scratch, f"members-run-{label}"))
     jobs.start_member_changes(spark, folder, run).awaitTermination()
+    first = {r["insert_seq"]: r["id"] for r in jobs.current_members(spark, folder, run).filter("insert_seq is not null").collect()}
     _land(later, folder, "member_changes")
     jobs.start_member_changes(spark, folder, run).awaitTermination()
-    # Later changes only extend the applied ones; an earlier seq arriving late forces a rebuild.
-    assert jobs.member_progress(spark, run)["rebuilt"] is (not in_order)
+    now = jobs.current_members(spark, folder, run).filter("insert_seq is not null").select("insert_seq", "id").collect()
+    given = {r["insert_seq"]: r["id"] for r in now}
+    assert len(given) > len(first) > 0 and len(set(given.values())) == len(given)
+    # An id once written stays with its person, also when earlier inserts arrive later.
+    assert all(given.get(seq, member_id) == member_id for seq, member_id in first.items())
 
     batch = changes.apply_member_changes(load_tables(spark, data), read_batch(spark, data, "member_changes"))
+    renamed = {r["member_id"]: given.get(r["insert_seq"]) for r in batch.inserted.collect()}
     got = sorted((tuple(r) for r in jobs.current_members(spark, folder, run).drop("insert_seq").collect()), key=repr)
-    want = sorted((tuple(r) for r in batch.rows.collect()), key=repr)
+    want = sorted(((renamed.get(r[0], r[0]), *r[1:]) for r in map(tuple, batch.rows.collect())), key=repr)
     assert got == want
     cols = ["member_id", "event_id", "session_id", "status"]
     got_att = sorted((tuple(r) for r in jobs.current_member_attendance(spark, folder, run).select(*cols).collect()), key=repr)
-    want_att = sorted((tuple(r) for r in batch.tables.attendance.select(*cols).collect()), key=repr)
+    want_att = sorted(
+        ((renamed.get(r[0], r[0]), *r[1:]) for r in map(tuple, batch.tables.attendance.select(*cols).collect())), key=repr)
     assert got_att == want_att
 
 
