@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.session import fresh_folder, shuffle_partitions
 
 #: Numbers that a task gathers before it sends them on.
-HELD = 1 << 22
+HELD = 1 << 21
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -119,9 +119,9 @@ def build(
         return pa.table({"bucket": pa.array([bucket] * len(parts), pa.int32()), "name": list(parts),
                          "n": pa.array([len(v) for v in parts.values()], pa.int64())})
 
-    found = blocks.groupBy("bucket").applyInArrow(write, "bucket int, name string, n long").orderBy("name", "bucket").collect()
+    found = blocks.groupBy("bucket").applyInArrow(write, "bucket int, name string, n long").collect()
     lengths, moves = dict.fromkeys(types, 0), []
-    for row in found:
+    for row in sorted(found):
         if row.n:
             moves.append((row.name, row.bucket, lengths[row.name], row.n))
             lengths[row.name] += row.n
