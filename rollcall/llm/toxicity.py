@@ -1,6 +1,6 @@
 """Toxicity by a classifier chain: each category's model also sees the earlier categories' scores.
 
-The models are linear over the presence of telling words. A later model is trained on earlier
+The models are linear over the presence of telling words and word beginnings. A later model is trained on earlier
 scores from models that had not seen the same document, so it learns how far to trust them.
 """
 
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.annotate import annotate
-from rollcall.llm.words import LETTERED, Texts, split, sums
+from rollcall.llm.words import LETTERED, Texts, hash_slices, mix, split, sums
+from rollcall.session import cut_lineage
 
 _FOLDS = 3
+_BEGINNING = 4
+_FIT_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,19 @@ class Chain:
         return found
 
 
+def _signs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of their first four characters, which inflected words share."""
+    characters = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    begins = np.searchsorted(characters, texts.starts)
+    fifth = np.append(characters, np.full(_BEGINNING, len(texts.data)))[begins + _BEGINNING]
+    long = np.flatnonzero(fifth < texts.ends)
+    beginnings = hash_slices(texts.data, texts.starts[long], fifth[long] - texts.starts[long])
+    return np.concatenate([texts.hashes(), mix(beginnings)]), np.concatenate([texts.owner, texts.owner[long]])
+
+
 def present(texts: Texts, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each text as (text, word): hashes, or places in ``words`` if given."""
-    hashes, owner = texts.hashes(), texts.owner
+    """The distinct signs of each text as (text, sign): hashes, or places in ``words`` if given."""
+    hashes, owner = _signs(texts)
     if words is not None:
         at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
         known = np.flatnonzero(words[at] == hashes) if len(words) else np.zeros(0, np.int64)
@@ -96,7 +109,8 @@ def learn(
         return {"words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))}
 
     rows = annotate(texts, "_found", "words array<long>", words, "_text", keep=["_key", *categories])
-    rows = rows.select("_key", *categories, F.col("_found.words").alias("words")).persist()
+    # The sample is small, whatever the table; few partitions keep the many passes of a fit short.
+    rows = cut_lineage(rows.select("_key", *categories, F.col("_found.words").alias("words"))).coalesce(_FIT_TASKS).persist()
     try:
         kinds = rows.agg(*[F.count_distinct(c) for c in categories]).first()
         if min(kinds) < 2:
@@ -124,7 +138,7 @@ def _fit(rows: DataFrame, telling: np.ndarray, categories: tuple[str, ...]) -> C
     for number, category in enumerate(categories):
         ready = data.withColumn("features", features("words", "earlier")).withColumn("label", F.col(category).cast("double")).persist()
         kept.append(ready)
-        model = LogisticRegression(regParam=1e-3, elasticNetParam=0.5, maxIter=40, standardization=False)
+        model = LogisticRegression(regParam=1e-4, elasticNetParam=0.5, maxIter=40, standardization=False)
         whole = model.fit(ready)
         found = whole.coefficients.toArray()
         weights.append(found[:len(telling)])
