@@ -8,8 +8,9 @@ and the chain says which part of the notice the text holds.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,36 @@ NOTICES = {
         If a copy of the MPL was not distributed with this file, You can obtain one at""",
 }
 
+_CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+#: One-line notices by label. Where one is part of a longer one, only the longer one counts.
+LINES = {
+    "apache-2.0": (
+        "apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache software license version 2 0",
+        "spdx license identifier apache 2 0"),
+    "bsd": (
+        "under the bsd license", "under a bsd license", "under a bsd style license", "bsd 2 clause", "bsd 3 clause",
+        "spdx license identifier bsd"),
+    "cc-by-nc": tuple(
+        f"{name} {version}" for name in ("cc by nc", "creative commons attribution noncommercial") for version in _CC_VERSIONS),
+    "cc-by-sa": tuple(
+        f"{name} {version}" for name in ("cc by sa", "creative commons attribution sharealike") for version in _CC_VERSIONS),
+    "gpl-3": (
+        "gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gnu gpl v3",
+        "under the gpl v3", "under the gplv3", "spdx license identifier gpl 3 0"),
+    "gpl-3-or-later": (
+        "gnu general public license version 3 or later", "gnu general public license v3 or later",
+        "gnu general public license version 3 or any later version",
+        "gnu general public license version 3 or at your option any later version",
+        "gnu gpl version 3 or later", "gnu gpl v3 or later", "spdx license identifier gpl 3 0 or later"),
+    "mit": ("under the mit license", "under an mit license", "under the terms of the mit license", "spdx license identifier mit"),
+    "mit-0": ("spdx license identifier mit 0",),
+    "mpl-2.0": (
+        "mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0",
+        "spdx license identifier mpl 2 0"),
+}
+#: Notices of fewer words count only if all of them are there: one word can make it another licence.
+_WHOLE_BELOW = 16
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -51,6 +82,27 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
 
 
+def terms(least: int = _WHOLE_BELOW) -> list[tuple[str, str]]:
+    """(label, passage): the paragraphs of the licence texts, short ones together with the next.
+
+    The files leave out paragraphs that other licences have too, as those don't tell which it is.
+    """
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("terms").iterdir(), key=lambda f: f.name):
+        passage = ""
+        for paragraph in re.split(r"\n\s*\n", file.read_text(encoding="utf-8")):
+            passage += paragraph + "\n"
+            if len(words_of(passage)) >= least:
+                found.append((file.name.removesuffix(".txt"), passage))
+                passage = ""
+    return found
+
+
+def templates() -> list[tuple[str, str]]:
+    """(label, text) of everything that stands for a licence: notices, one-line notices and terms."""
+    return [*NOTICES.items(), *((label, line) for label, lines in LINES.items() for line in lines), *terms()]
+
+
 @dataclass
 class _State:
     length: int
@@ -137,13 +189,15 @@ class Found:
 class Scanner:
     """Reads the words of texts through the automaton of all phrases and notices.
 
-    A run must have ``shortest`` words to count towards a notice, and two runs of a chain may have
-    at most ``gap`` other words between them.
+    ``notices`` are pairs of a label and a text; a label may have several texts, and each is
+    judged on its own. A run must have ``shortest`` words to count towards a notice, and two runs
+    of a chain may have at most ``gap`` other words between them.
     """
 
-    def __init__(self, phrases: Mapping[str, str], notices: Mapping[str, str], shortest: int = 3, gap: int = 8):
-        texts = [*phrases, *notices.values()]
-        self.labels = [*phrases.values(), *notices]
+    def __init__(self, phrases: Mapping[str, str], notices: Iterable[tuple[str, str]], shortest: int = 3, gap: int = 8):
+        notices = list(notices)
+        texts = [*phrases, *(text for _, text in notices)]
+        self.labels = [*phrases.values(), *(label for label, _ in notices)]
         self.n_phrases, self.shortest, self.gap = len(phrases), shortest, gap
         found = split(pa.array(texts, pa.string()), LETTERED)
         hashes = found.hashes()
@@ -152,7 +206,10 @@ class Scanner:
         sequences = [numbers[a:b].tolist() for a, b in zip(found.first, found.first[1:])]
         self.automaton = Automaton(sequences)
         inside = found.owner[1:] == found.owner[:-1]
-        self.pairs = np.unique(self._pair(hashes[:-1], hashes[1:])[inside])
+        pairs = self._pair(hashes[:-1], hashes[1:])
+        self.pairs = np.unique(pairs[inside])
+        self.short_pairs = pairs[found.first[:-1][found.counts == 2]]
+        self.held: dict[int, list[tuple[int, int, int]]] = {}
 
     @staticmethod
     def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -172,47 +229,76 @@ class Scanner:
             return []
         new = np.flatnonzero(np.append(True, np.diff(joined) > 1))
         last = np.append(new[1:], len(joined)) - 1
-        return list(zip(joined[new].tolist(), (joined[last] + 2).tolist()))
+        begin, end = joined[new], joined[last] + 2
+        counts = (end - begin >= self.shortest) | np.isin(pairs[begin], self.short_pairs)
+        return list(zip(begin[counts].tolist(), end[counts].tolist()))
+
+    def _holders(self, at: int) -> list[tuple[int, int, int]]:
+        """(notice, length, end) of the longest close of a state's runs that each notice has."""
+        if at not in self.held:
+            found, state = {}, at
+            while self.automaton.states[state].length >= self.shortest:
+                for n, stop in self.automaton.states[state].ends.items():
+                    if self.automaton.lengths[n] >= _WHOLE_BELOW and n >= self.n_phrases:
+                        found.setdefault(n, (n, self.automaton.states[state].length, stop))
+                state = self.automaton.states[state].link
+            self.held[at] = list(found.values())
+        return self.held[at]
 
     def scan(self, hashes: np.ndarray, runs: list[tuple[int, int]]) -> Found:
         """What the stretches of one text hold; places count from the first word of ``hashes``."""
-        places, chains = [], {}
+        places, lines, chains = [], [], {}
         for begin, end in runs:
             numbers = np.searchsorted(self.vocabulary, hashes[begin:end]).tolist()
-            steps = list(self.automaton.statistics(iter(numbers)))
-            for i, (state, length) in enumerate(steps):
-                places += [(begin + i + 1 - self.automaton.lengths[n], n)
-                           for n in self.automaton.whole[state] if n < self.n_phrases and self.automaton.lengths[n] <= length]
-                grows = i + 1 < len(steps) and steps[i + 1][1] == length + 1
-                if not grows and length >= self.shortest:
-                    for n, stop in self.automaton.states[state].ends.items():
-                        if n >= self.n_phrases:
-                            chains.setdefault(n, []).append((begin + i + 1 - length, begin + i + 1, stop - length, stop))
-        return Found(sorted(places), {n: self._covered(parts) / self.automaton.lengths[n] for n, parts in chains.items()})
+            open_runs: dict[int, tuple[int, int]] = {}
+            for stop, (state, length) in enumerate(self.automaton.statistics(iter(numbers)), start=begin + 1):
+                for n in self.automaton.whole[state]:
+                    size = self.automaton.lengths[n]
+                    if size <= length and n < self.n_phrases:
+                        places.append((stop - size, n))
+                    elif size <= length and size < _WHOLE_BELOW:
+                        lines.append((stop - size, stop, n))
+                now = {n: (min(most, length), at) for n, most, at in self._holders(state)} if length >= self.shortest else {}
+                for n, (size, at) in open_runs.items():
+                    if now.get(n, (0, 0))[0] != size + 1:
+                        chains.setdefault(n, []).append((stop - 1 - size, stop - 1, at - size, at))
+                open_runs = now
+            for n, (size, at) in open_runs.items():
+                chains.setdefault(n, []).append((end - size, end, at - size, at))
+        shares = {n: self._covered(parts) / self.automaton.lengths[n] for n, parts in chains.items()}
+        shares |= {n: 1.0 for a, b, n in lines if not any(c <= a and b <= d and d - c > b - a for c, d, _ in lines)}
+        return Found(sorted(places), shares)
 
     def _covered(self, parts: list[tuple[int, int, int, int]]) -> int:
         """The most words of a notice that one chain of runs covers, in order and close together."""
-        best, chain, place, notice = 0, 0, None, 0
-        for begin, end, start, stop in parts:
-            if place is None or start < notice or begin - place > self.gap:
-                chain = 0
-            chain += end - begin
-            place, notice, best = end, stop, max(best, chain)
-        return best
+        best: list[int] = []
+        for i, (begin, end, start, _) in enumerate(parts):
+            most = 0
+            for j in range(i - 1, -1, -1):
+                place, notice = parts[j][1], parts[j][3]
+                if begin - place > self.gap:
+                    break
+                # Words that both runs have count once.
+                twice = max(place - begin, notice - start, 0)
+                if twice < end - begin:
+                    most = max(most, best[j] - twice)
+            best.append(end - begin + most)
+        return max(best)
 
 
 def with_licenses(
-    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
+    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Iterable[tuple[str, str]] | None = None,
     share: float = 0.75, text: str = "text", into: str = "licenses", keep: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with a struct ``into`` about the licences that each text names.
 
     n_places, first_word and last_word tell where phrases stand (words count from 0; NULL if there
-    is none), phrase_labels what they stand for. labels adds the notices of which at least
-    ``share`` is there. score is the largest share of any notice, and 1 if there is a phrase. NULL
-    and empty texts name no licence. An existing column ``into`` is replaced.
+    is none), phrase_labels what they stand for. labels adds those of ``notices`` (label and text,
+    by default ``templates()``) of which at least ``share`` is there; one-line notices must be there
+    as a whole. score is the largest share of any notice, and 1 if there is a phrase. NULL and
+    empty texts name no licence. An existing column ``into`` is replaced.
     """
-    scanner = Scanner(phrases, notices)
+    scanner = Scanner(phrases, templates() if notices is None else notices)
 
     def find(batch: pa.RecordBatch) -> dict[str, list | np.ndarray]:
         texts = split(batch.column(text), LETTERED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.licenses import NOTICES, PHRASES, Automaton, with_licenses, words_of
+from rollcall.llm.licenses import NOTICES, PHRASES, Automaton, terms, with_licenses, words_of
 
 SEQUENCE = st.lists(st.integers(0, 2), min_size=1, max_size=9)
 
@@ -52,3 +52,24 @@ def test_phrases_and_notices_in_documents(spark):
     assert rows[9].labels == ["mit"] and rows[9].score > 0.9
     assert rows[10].labels == [] and 0 < rows[10].score < 0.75
     assert with_licenses(docs.limit(0)).count() == 0
+
+
+def test_one_line_notices_and_later_terms(spark):
+    wanted = {
+        "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
+        "Released under the MIT License.": ["mit"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "under the GNU General Public License, version 2": ["gpl"],
+        "under the GNU General Public License, version 3 or later": ["gpl", "gpl-3-or-later"],
+    }
+    passages = terms()
+    assert {label for label, _ in passages} == {"apache-2.0", "bsd", "gpl-3", "mit", "mpl-2.0"}
+    rows = [*wanted.items(), *((f"before {passage} after", [label]) for label, passage in passages)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id int, text string")
+    found = {r.doc_id: r.licenses.labels for r in with_licenses(docs).collect()}
+    for i, (text, labels) in enumerate(rows):
+        if i < len(wanted):
+            assert found[i] == labels, text
+        else:
+            assert set(labels) <= set(found[i]), text
