@@ -1,4 +1,4 @@
-"""Secrets in texts: long odd strings, with a random forest that removes the false alarms.
+"""Secrets in texts: odd strings and assigned values, with a random forest that removes false alarms.
 
 A finding is a place and some measurements. The string itself is never stored.
 """
@@ -6,6 +6,7 @@ A finding is a place and some measurements. The string itself is never stored.
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from collections.abc import Collection
 
 import numpy as np
@@ -35,7 +36,15 @@ _SHORTEST = 16
 _SECRET_WORD = re.compile(rb"(?i)passw|pwd|secret|token|key|credential|auth")
 _SAMPLE_WORD = re.compile(rb"(?i)example|sample|dummy|commit|hash|checksum|digest|uuid")
 _SAMPLE_PATH = re.compile(r"(?i)test|example|sample|fixture|doc")
-_ASSIGNED = re.compile(rb"[=:]\s*[\"']?$")
+_ASSIGNED = re.compile(rb"[=:]>?\s*\\?[\"']?$")
+#: A secret's name right before its value is assigned, and the value: quoted, or up to a separator.
+_NAME = re.compile(rb"(?i)(?:passw|pwd|secret|token|key|credential|auth(?!ors?\b))[\w-]*\\?[\"'\]]*\s*\Z")
+_VALUE = re.compile(
+    rb"[=:]+>?\s*(?:(\\?)([\"'])(?P<quoted>(?:(?!\1\2)(?:\\[^\n]|[^\\\n]))+)\1\2"
+    rb"|[\"']?(?P<plain>(?:(?!&\w+=)[^\s\"'`,;<>])+)(?<![.:)\]}]))")
+_NAME_BYTES = 64
+#: Letters without a digit that are assigned to a secret's name count as odd from this length on.
+_ODD_LETTERS = 8
 _WORDS = re.compile(rb"[a-z]{4,}")
 #: Key formats that providers publish: fixed letters, then a fixed number of characters.
 _KNOWN = re.compile(rb"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abpr]-[0-9A-Za-z-]{20,}|sk_live_[0-9A-Za-z]{24,}")
@@ -61,11 +70,13 @@ def _covered(value: bytes, dictionary: Collection[bytes]) -> float:
 def describe(value: bytes, before: bytes, after: bytes, path: str | None, dictionary: Collection[bytes]) -> dict:
     """The measurements of a candidate, and its label if its format settles it.
 
-    A provider's key format, or a mixed string that is assigned to a secret's name, is a secret.
-    Numbers, identifiers and strings that consist of dictionary words are none. Others get NULL.
+    A provider's key format is a secret, and so is a string that is assigned to a secret's name and
+    has digits among other characters, or letters in changing case. Numbers, identifiers, strings
+    that consist of dictionary words and other strings without a digit are none, except longer ones
+    that are assigned to a secret's name: like all others, those get NULL.
     """
     kinds = [_kind(byte) for byte in value]
-    pairs = len(value) - 1
+    pairs = max(len(value) - 1, 1)
     found = {
         "length": len(value),
         "digits": kinds.count(0) / len(value),
@@ -79,19 +90,66 @@ def describe(value: bytes, before: bytes, after: bytes, path: str | None, dictio
         "sample_word": float(_SAMPLE_WORD.search(before + b" " + after) is not None),
         "sample_path": float(_SAMPLE_PATH.search(path or "") is not None),
     }
-    secret = _KNOWN.fullmatch(value) or (
-        found["assigned"] and found["secret_word"] and found["digits"] and found["digits"] < 1 and found["dictionary"] < 0.5)
-    none = _NUMBER.fullmatch(value) or found["dictionary"] > 0.7 or not found["digits"]
+    named = found["assigned"] and found["secret_word"]
+    odd = found["digits"] or (len(value) >= _ODD_LETTERS and found["capitals"] and found["transitions"] > 0.3)
+    secret = _KNOWN.search(value) or (named and odd and found["digits"] < 1 and found["dictionary"] < 0.5)
+    plain = not found["digits"] and not (named and len(value) >= _ODD_LETTERS)
+    none = _NUMBER.fullmatch(value) or found["dictionary"] > 0.7 or plain
     return found | {"label": 1 if secret else 0 if none else None}
 
 
+def _assigned(raw: bytes, offsets: np.ndarray, signs: np.ndarray) -> list[tuple[int, int, int]]:
+    """(begin, end, begin of the name) of values after those ``signs`` that a secret's name precedes."""
+    found = []
+    texts = np.searchsorted(offsets, signs, "right") - 1
+    plain_end = 0
+    for sign, first, last in zip(signs.tolist(), offsets[texts].tolist(), offsets[texts + 1].tolist()):
+        if sign < plain_end:
+            continue
+        name = _NAME.search(raw, max(first, sign - _NAME_BYTES), sign)
+        value = name and _VALUE.match(raw, sign, last)
+        if value:
+            found.append((*value.span("quoted" if value["quoted"] else "plain"), name.start()))
+            plain_end = value.end() if value["plain"] else plain_end
+    return found
+
+
+def _apart(raw: bytes, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans in order and without overlaps.
+
+    Overlapping ones become one. But what stands inside a span with white space, such as a quoted
+    text, stays on its own, and the span is cut around it.
+    """
+    found: list[tuple[int, int, int]] = []
+    spaced = [span for span in spans if len(raw[span[0]:span[1]].split(None, 1)) > 1]
+    for begin, end, name in sorted(set(spans).difference(spaced)):
+        if found and begin < found[-1][1]:
+            begin, before, other = found.pop()
+            end, name = max(end, before), min(name, other)
+        found.append((begin, end, name))
+    for begin, end, name in sorted(spaced, key=lambda span: span[1] - span[0]):
+        at, pieces = max(bisect(found, (begin,)) - 1, 0), []
+        while at < len(found) and found[at][0] < end:
+            if found[at][1] > begin:
+                pieces.append((begin, found[at][0]))
+                begin = found[at][1]
+            at += 1
+        for start, stop in [*pieces, (begin, end)]:
+            piece = raw[start:stop]
+            start += len(piece) - len(piece.lstrip())
+            if piece.strip():
+                insort(found, (start, start + len(piece.strip()), name))
+    return found
+
+
 def with_candidates(
     docs: DataFrame, dictionary: Collection[bytes] = frozenset(), text: str = "text", path: str = "source",
     into: str = "candidates", keep: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with an array ``into`` of every string that could be a secret.
 
-    Candidates have at least 16 letters, digits or +/_- in a row, with a digit among them.
+    Candidates are values of any kind that are assigned to a secret's name, and 16 or more letters,
+    digits or +/_- in a row with a digit or a provider's key among them.
     ``dictionary`` holds lower-case words of four to sixteen letters. A NULL path is like an
     empty one; NULL and empty texts have no candidates. An existing column ``into`` is replaced.
     """
@@ -100,17 +158,19 @@ def with_candidates(
         texts = split(batch.column(text), _CANDIDATE, lower=False)
         long = np.flatnonzero(texts.ends - texts.starts >= _SHORTEST)
         digits = np.concatenate([[0], np.cumsum((texts.data > 47) & (texts.data < 58))])
-        long = long[digits[texts.ends[long]] > digits[texts.starts[long]]]
-        owner = texts.owner[long]
+        some = digits[texts.ends[long]] > digits[texts.starts[long]]
+        raw = texts.data.tobytes()
+        spans = [(start, end, start) for start, end, digit in zip(texts.starts[long].tolist(), texts.ends[long].tolist(), some.tolist())
+                 if digit or _KNOWN.search(raw, start, end)]
+        signs = np.flatnonzero((texts.data == ord("=")) | (texts.data == ord(":")))
+        spans = _apart(raw, spans + _assigned(raw, texts.offsets, signs))
+        owner = np.searchsorted(texts.offsets, np.array([start for start, _, _ in spans], np.int64), "right") - 1
         paths, rows = batch.column(path), []
-        for word, doc in zip(long.tolist(), owner.tolist()):
-            start, end = int(texts.starts[word]), int(texts.ends[word])
+        for (start, end, name), doc in zip(spans, owner.tolist()):
             first, last = int(texts.offsets[doc]), int(texts.offsets[doc + 1])
-            before = texts.data[max(first, start - 24):start].tobytes()
-            after = texts.data[end:min(last, end + 24)].tobytes()
-            value = texts.data[start:end].tobytes()
+            before, after = raw[max(first, min(start - 24, name)):start], raw[end:min(last, end + 24)]
             rows.append({"first_byte": start - first, "n_bytes": end - start}
-                        | describe(value, before, after, str(paths[doc].as_py() or ""), dictionary))
+                        | describe(raw[start:end], before, after, str(paths[doc].as_py() or ""), dictionary))
         kind = pa.struct([("first_byte", pa.int64()), ("n_bytes", pa.int64()), ("label", pa.int32()),
                           *((name, pa.float64()) for name in FEATURES)])
         offsets = np.searchsorted(owner, np.arange(len(texts.offsets)))
