@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontaminate, packing, quality, secrets, simhash
+from rollcall.llm.annotate import row_key
 from rollcall.llm.queries import dictionary, read
 from rollcall.session import fresh_folder
 
@@ -26,8 +27,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that hold a passage of a benchmark item."""
-    found = decontaminate.leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = decontaminate.leaks(docs, read(spark, sf_dir, "benchmark"))
+    found = found.select(F.struct(F.col("doc_id").alias("id"), "row").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key("doc_id")).join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from rollcall.llm.words import slices
 
 
+def row_key(key: str, text: str = "text") -> Column:
+    """A struct that is never NULL: ``key`` as id and, only where that is missing, a hash of the text as row."""
+    return F.struct(F.col(key).alias("id"), F.when(F.col(key).isNull(), F.xxhash64(text)).alias("row"))
+
+
 def annotate(
     docs: DataFrame,
     into: str,

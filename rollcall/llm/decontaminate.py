@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.annotate import row_key
 from rollcall.llm.words import Texts, mix, slices, split, windows
 from rollcall.session import cut_lineage
 
@@ -123,18 +124,20 @@ def leaks(
     docs: DataFrame, items: DataFrame, window: int = 16, share: float = 0.8,
     key: str = "doc_id", item: str = "item_id", text: str = "text",
 ) -> DataFrame:
-    """(``key``, ``item``, first_word, n_same): documents that hold a passage of an item.
+    """(``key``, row, ``item``, first_word, n_same): documents that hold a passage of an item.
 
     A passage counts if, of ``window`` words in a row (of all words, in a shorter item), at least
     ``share`` are the same words at the same places; A-Z counts as lower case. first_word is where
     the item's first word stands or would stand in the document. n_same is the number of words
-    that are the same there. Each pair is returned once, at its best place. Items of fewer words
+    that are the same there. Each pair is returned once, at its best place.
+    Documents without a key are told apart by row, a hash of their text that others don't have. Items of fewer words
     than a seed, and NULL or empty texts on either side, match nothing.
     """
     bench = cut_lineage(_benchmark(items, item, text).where(F.size("seeds") > 0))
     longest = bench.agg(F.max(F.size("words"))).first()[0] or 0
     seeds = bench.select("item", F.inline("seeds"))
-    parts = _stretches(docs, key, text, _filter(seeds), longest + 1).withColumn("part", F.xxhash64("words"))
+    docs = docs.select(row_key(key, text).alias("_row"), text)
+    parts = _stretches(docs, "_row", text, _filter(seeds), longest + 1).withColumn("part", F.xxhash64("words"))
     parts = cut_lineage(parts.dropDuplicates(["doc", "first", "part"]))
     hits = parts.select("doc", "first", "part", F.inline("seeds")).join(
         seeds.select("item", "seed", F.col("place").alias("item_place")), "seed")
@@ -150,4 +153,4 @@ def leaks(
     n_same = F.expr("aggregate(same, 0L, (n, x) -> n + x)")
     best = found.groupBy("doc", "item").agg(F.max(F.struct(n_same.alias("n_same"), (-F.col("first_word")).alias("at"))).alias("best"))
     return best.select(
-        F.col("doc").alias(key), F.col("item").alias(item), (-F.col("best.at")).alias("first_word"), "best.n_same")
+        F.col("doc.id").alias(key), "doc.row", F.col("item").alias(item), (-F.col("best.at")).alias("first_word"), "best.n_same")

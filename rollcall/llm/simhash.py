@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.annotate import annotate
+from rollcall.llm.annotate import annotate, row_key
 from rollcall.llm.components import components, spanning_links
 from rollcall.llm.words import joined, split, xxh64
 from rollcall.session import cut_lineage
@@ -92,34 +92,51 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     return spanning_links(meeting, "meeting", "simhash", radius)
 
 
+def groups(prints: DataFrame, radius: int = 4) -> DataFrame:
+    """(simhash, group): the smallest fingerprint that near copies connect each one with.
+
+    ``prints`` has a column ``simhash``, which may repeat.
+    """
+    prints = cut_lineage(prints.select("simhash").distinct())
+    found = components(near_links(prints, radius))
+    return prints.join(found, F.col("simhash") == F.col("node"), "left").select(
+        "simhash", F.coalesce("component", "simhash").alias("group"))
+
+
+def _with_first(docs: DataFrame, shingle: int, radius: int, key: str, text: str) -> DataFrame:
+    """(row, simhash, first): each row's key, as ``row_key`` makes it, and that of its group's first row."""
+    prints = docs.select(row_key(key, text).alias("row"), text)
+    prints = cut_lineage(with_fingerprint(prints, shingle, text, keep=["row"]))
+    # Rows with a key come before those without one.
+    smallest = [F.min("id").alias("id"), F.min("row").alias("row")]
+    members = cut_lineage(prints.select("simhash", "row.*").groupBy("simhash").agg(*smallest))
+    members = cut_lineage(members.join(groups(members, radius), "simhash"))
+    first = members.groupBy("group").agg(*smallest).select(
+        "group", F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).alias("first"))
+    return prints.join(members.select("simhash", "group").join(first, "group").drop("group"), "simhash")
+
+
 def near_copies(
     docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(``key``, simhash, component_id): the smallest key that near copies connect a row with.
 
     Rows with the same fingerprint are near copies, and so are those with at most ``radius``
-    differing bits. Rows whose key repeats keep a row each. NULL and empty texts have fingerprint
+    differing bits. Rows whose key repeats keep a row each. Rows without a key connect others too;
+    component_id is NULL if no row of a group has a key. NULL and empty texts have fingerprint
     zero and are linked like any other.
     """
-    prints = cut_lineage(with_fingerprint(docs, shingle, text, keep=[key]))
-    groups = cut_lineage(prints.groupBy("simhash").agg(F.min(key).alias("member")))
-    links = near_links(groups.select("simhash"), radius)
-    ends = [groups.select(F.col("simhash").alias(end), F.col("member").alias(f"{end}_member")) for end in "ab"]
-    links = links.join(ends[0], "a").join(ends[1], "b").select(
-        F.col("a_member").alias("a"), F.col("b_member").alias("b"))
-    found = groups.join(components(links), F.col("member") == F.col("node"), "left")
-    found = found.select("simhash", F.coalesce("component", "member").alias("component_id"))
-    return prints.join(found, "simhash").select(key, "simhash", "component_id")
+    found = _with_first(docs, shingle, radius, key, text)
+    return found.select(F.col("row.id").alias(key), "simhash", F.col("first.id").alias("component_id"))
 
 
 def first_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest key.
 
-    Of repeated rows one stays. If a key names several texts, they stay or go together. Rows
-    without a key stay unless their text repeats. Columns stay as they are.
+    Of repeated rows one stays. If a key names several texts, they stay or go together. A row
+    without a key stays only if no row of its group has one. Columns stay as they are.
     """
-    found = near_copies(docs, shingle, radius, key, text)
-    kept = found.where((F.col(key) == F.col("component_id")) | F.col(key).isNull()).select(F.col(key).alias("_kept"))
-    kept = kept.distinct()
-    rows = docs.join(kept, docs[key].eqNullSafe(kept["_kept"]), "left_semi")
+    found = _with_first(docs, shingle, radius, key, text)
+    kept = found.where(F.col("row") == F.col("first")).select(F.col("row").alias("_row")).distinct()
+    rows = docs.withColumn("_row", row_key(key, text)).join(kept, "_row", "left_semi")
     return rows.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).select(*docs.columns)

@@ -56,3 +56,13 @@ def test_empty_sides_have_no_leaks(spark):
     assert leaks(docs, items).collect()[0].first_word == 0
     assert leaks(docs.limit(0), items).count() == 0
     assert leaks(docs, items.limit(0)).count() == 0
+
+
+def test_documents_without_a_key_are_found(spark):
+    passage = "a b c d e f g h i j"
+    docs = spark.createDataFrame([(None, f"x {passage}"), (None, f"x y {passage}"), (None, "other words"), (4, passage)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    found = leaks(docs, items).collect()
+    assert sorted((str(r.doc_id), r.first_word) for r in found) == [("4", 0), ("None", 1), ("None", 2)]
+    assert len({r.row for r in found}) == 3

@@ -75,3 +75,13 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.simhash for r in kept.collect() if r.simhash != 4) == [2, 3, 5]
     assert first_of_each(docs.limit(0)).count() == 0
+
+
+def test_near_copies_without_a_key_go_too(spark):
+    text, other = (" ".join(f"{letter}{i}" for i in range(400)) for letter in "wv")
+    copies = [f"{text} {end}" for end in ("", "x", "y")]
+    assert all((plain(copies[0]) ^ plain(copy)).bit_count() <= 4 for copy in copies)
+    rows = [(None, copies[0], 1), (None, copies[1], 1), (None, copies[2], 1), (None, other, 2), (7, f"{other} ", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    assert sorted(r.score for r in first_of_each(docs).collect()) == [1, 3]
+    assert sorted(str(r.component_id) for r in near_copies(docs).collect()) == ["7", "7", "None", "None", "None"]
