@@ -7,6 +7,8 @@ around each meeting are compared place by place.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,17 +21,30 @@ from rollcall.session import cut_lineage
 #: Places of the words that a seed looks at. In a stretch of 8 to 16 words, one of these seeds
 #: stays whole wherever a fifth of the words is replaced.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 5, 6, 7), (0, 3, 4, 6, 7))
+#: The same for items of fewer words, by their number: four fifths of up to four words are all of
+#: them, and of five to seven words one may be replaced, which leaves a seed whole.
+SHORT_MASKS = {
+    1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2),), 4: ((0, 1, 2, 3),),
+    5: ((0, 1, 2), (0, 1, 4), (0, 1, 2, 3)),
+    6: ((0, 1, 2, 3), (0, 1, 4, 5)),
+    7: ((0, 1, 2, 3), (0, 1, 2, 5, 6), (0, 1, 2, 3, 4)),
+}
+_WHOLE = 4
 #: Bits of the filter that spares documents' seeds the join; its size is the same for any benchmark.
 _FILTER_BITS = 24
 
 
-def _seeds(texts: Texts, hashes: np.ndarray):
-    """For each mask, which words begin a seed inside one text, and the seeds."""
+def _seeds(texts: Texts, hashes: np.ndarray, sizes: Iterable[int]):
+    """For each mask, the size of its items, which words begin a seed inside one text, and the seeds.
+
+    ``sizes`` are those of the short items whose masks are wanted; 0 stands for all longer items.
+    """
     owner = texts.owner
-    for number, mask in enumerate(MASKS):
-        found = windows(hashes, mask)
-        at = np.flatnonzero(owner[:len(found)] == owner[mask[-1]:mask[-1] + len(found)])
-        yield at, mix(found[at] + np.uint64(number))
+    for size in sizes:
+        for number, mask in enumerate(SHORT_MASKS[size] if size else MASKS):
+            found = windows(hashes, mask)
+            at = np.flatnonzero(owner[:len(found)] == owner[mask[-1]:mask[-1] + len(found)])
+            yield size, at, mix(found[at] + np.uint64(8 * size + number))
 
 
 def _filter_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +59,8 @@ def _benchmark(items: DataFrame, key: str, text: str) -> DataFrame:
         for batch in slices(batches, text):
             texts = split(batch.column(text))
             hashes = texts.hashes()
-            found = list(_seeds(texts, hashes))
+            sizes = np.where(texts.counts < 8, texts.counts, 0)[texts.owner]
+            found = [(at[sizes[at] == size], seeds[sizes[at] == size]) for size, at, seeds in _seeds(texts, hashes, [0, *SHORT_MASKS])]
             at = np.concatenate([a for a, _ in found])
             order = np.argsort(at, kind="stable")
             at, seeds = at[order], np.concatenate([s for _, s in found])[order]
@@ -74,7 +90,7 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return cells
 
 
-def _stretches(docs: DataFrame, key: str, text: str, cells: np.ndarray, pad: int) -> DataFrame:
+def _stretches(docs: DataFrame, key: str, text: str, cells: np.ndarray, pad: int, sizes: list[int]) -> DataFrame:
     """(doc, first, words, seeds): parts of documents around seeds that may be the benchmark's."""
     sent = docs.sparkSession.sparkContext.broadcast(cells)
 
@@ -86,12 +102,18 @@ def _stretches(docs: DataFrame, key: str, text: str, cells: np.ndarray, pad: int
             texts = split(batch.column(text))
             hashes = texts.hashes()
             ats, all_seeds = [], []
-            for at, seeds in _seeds(texts, hashes):
+            for size, at, seeds in _seeds(texts, hashes, sizes):
                 one, other = _filter_places(seeds)
                 hit = np.flatnonzero(passes(one))
                 hit = hit[passes(other[hit])]
+                if 0 < size <= _WHOLE:
+                    # These seeds are whole items, and all their places in a text are equally good.
+                    _, first = np.unique(mix(seeds[hit] ^ mix(texts.owner[at[hit]].astype(np.uint64))), return_index=True)
+                    hit = hit[np.sort(first)]
                 ats.append(at[hit])
                 all_seeds.append(seeds[hit])
+            if not ats:
+                continue
             at, seeds = np.concatenate(ats), np.concatenate(all_seeds)
             if not len(at):
                 continue
@@ -130,14 +152,15 @@ def leaks(
     ``share`` are the same words at the same places; A-Z counts as lower case. first_word is where
     the item's first word stands or would stand in the document. n_same is the number of words
     that are the same there. Each pair is returned once, at its best place.
-    Documents without a key are told apart by row, a hash of their text that others don't have. Items of fewer words
-    than a seed, and NULL or empty texts on either side, match nothing.
+    Documents without a key are told apart by row, a hash of their text that others don't have.
+    NULL and empty texts on either side match nothing.
     """
     bench = cut_lineage(_benchmark(items, item, text).where(F.size("seeds") > 0))
-    longest = bench.agg(F.max(F.size("words"))).first()[0] or 0
+    size = F.size("words")
+    longest, sizes = bench.agg(F.max(size), F.collect_set(F.when(size < 8, size).otherwise(0))).first()
     seeds = bench.select("item", F.inline("seeds"))
     docs = docs.select(row_key(key, text).alias("_row"), text)
-    parts = _stretches(docs, "_row", text, _filter(seeds), longest + 1).withColumn("part", F.xxhash64("words"))
+    parts = _stretches(docs, "_row", text, _filter(seeds), (longest or 0) + 1, sorted(sizes)).withColumn("part", F.xxhash64("words"))
     parts = cut_lineage(parts.dropDuplicates(["doc", "first", "part"]))
     hits = parts.select("doc", "first", "part", F.inline("seeds")).join(
         seeds.select("item", "seed", F.col("place").alias("item_place")), "seed")

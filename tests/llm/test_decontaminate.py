@@ -12,7 +12,7 @@ from rollcall.llm.decontaminate import leaks
 def plain(doc: str | None, item: str | None) -> bool:
     a, b = (doc or "").lower().split(), (item or "").lower().split()
     width = min(16, len(b))
-    if len(b) < 5:
+    if not b:
         return False
     for shift in range(-len(b), len(a)):
         same = [0 <= shift + i < len(a) and a[shift + i] == word for i, word in enumerate(b)]
@@ -39,8 +39,8 @@ def test_leaks_equal_those_of_every_alignment(spark):
             words[at:at] = passage[: int(rng.integers(len(passage) // 2, len(passage) + 1))]
         docs.append((i, " ".join(words).title()))
     docs.append(docs[6])
-    want = {(d, i) for d, text in docs for i, item in items if plain(text, item)}
     items += [(90, None), (91, ""), (92, "w1 w2")]
+    want = {(d, i) for d, text in docs for i, item in items if plain(text, item)}
     found = leaks(
         spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
         spark.createDataFrame(items, "item_id int, text string"),
@@ -66,3 +66,19 @@ def test_documents_without_a_key_are_found(spark):
     found = leaks(docs, items).collect()
     assert sorted((str(r.doc_id), r.first_word) for r in found) == [("4", 0), ("None", 1), ("None", 2)]
     assert len({r.row for r in found}) == 3
+
+
+def test_short_items_match_with_every_word_replaced_in_turn(spark):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 9)]
+    docs = []
+    for n, item in items:
+        for at in range(-1, n):
+            words = item.split()
+            if at >= 0:
+                words[at] = "replaced"
+            docs += [(len(docs), " ".join(["x", "y", *words, "z", *words])), (len(docs) + 1, " ".join(words[1:]))]
+    want = {(d, i) for d, text in docs for i, item in items if plain(text, item)}
+    found = leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(2),
+                  spark.createDataFrame(items, "item_id int, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
+    assert {i for _, i in want} == set(range(1, 9))
