@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm import simhash
 from rollcall.llm.annotate import annotate
 from rollcall.llm.words import joined, prefix_hashes, slice_hashes, split
 from rollcall.session import cut_lineage
@@ -69,6 +70,20 @@ def measured(docs: DataFrame, key: str, source: str, text: str = "text") -> Data
     return found.select(key, source, "_size.n_words", "_size.cluster")
 
 
+def measured_near(
+    docs: DataFrame, key: str, source: str, text: str = "text", shingle: int = 4, radius: int = 4
+) -> DataFrame:
+    """Like ``measured``, but near copies share their cluster too, as ``simhash.near_copies`` finds them."""
+
+    def find(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        column = batch.column(text)
+        return {"n_words": split(column).counts.astype(np.int64), "simhash": simhash.fingerprints(column, shingle).view(np.int64)}
+
+    found = annotate(docs, "_size", "n_words long, simhash long", find, text, keep=[key, source])
+    found = cut_lineage(found.select(key, source, "_size.*"))
+    return found.join(simhash.groups(found, radius), "simhash").select(key, source, "n_words", F.col("group").alias("cluster"))
+
+
 def pack(sizes: DataFrame, capacity: int = 2048, key: str = "doc_id", source: str = "source") -> DataFrame:
     """(``key``, first_word, n_words, shard, bin, bin_words) for every piece of every document.
 

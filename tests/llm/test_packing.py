@@ -7,7 +7,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.packing import best_fit, measured, pack
+from rollcall.llm.packing import best_fit, measured, measured_near, pack
 
 PIECES = st.lists(st.tuples(st.integers(0, 20), st.integers(-1, 4), st.integers(0, 9)), max_size=40)
 
@@ -49,3 +49,15 @@ def test_documents_are_placed_whole(spark):
         assert len(named) == len(set(named))
         assert len(members) == len({r.doc_id for r in members})
     assert pack(measured(docs.limit(0), "doc_id", "source")).count() == 0
+
+
+def test_near_copies_are_kept_apart(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words), "a"), (2, " ".join([*words[:-1], "other"]), "b"), (None, " ".join(words), "c"),
+            (None, "v " * 400, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = measured_near(docs, "doc_id", "source").collect()
+    assert sorted(r.source for r in sizes) == ["a", "b", "c", "d"]
+    assert len({r.cluster for r in sizes if r.source != "d"}) == 1 and len({r.cluster for r in sizes}) == 2
+    placed = pack(measured_near(docs, "doc_id", "source"), capacity=2048).collect()
+    assert len({(r.shard, r.bin) for r in placed}) == 3
