@@ -103,11 +103,11 @@ def measure(column: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     hashes, owner = texts.hashes(), texts.owner
     doubled = np.zeros(len(hashes), bool)
     doubled[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-    again, _ = _repeated(owner[:max(0, len(owner) - window + 1)], windows(hashes, range(window)))
-    again &= whole_windows(texts, window)
+    whole = np.flatnonzero(whole_windows(texts, window))
+    again, _ = _repeated(owner[whole], windows(hashes, range(window))[whole])
     covered = np.zeros(len(texts.starts) + 1, np.int64)
-    np.add.at(covered, np.flatnonzero(again), 1)
-    np.add.at(covered, np.flatnonzero(again) + window, -1)
+    np.add.at(covered, whole[again], 1)
+    np.add.at(covered, whole[again] + window, -1)
     return {
         "n_words": texts.counts.astype(np.int64),
         "word_chars": _within(_IS[1][data] & inside, offsets),

@@ -37,12 +37,13 @@ _SECRET_WORD = re.compile(rb"(?i)passw|pwd|secret|token|key|credential|auth")
 _SAMPLE_WORD = re.compile(rb"(?i)example|sample|dummy|commit|hash|checksum|digest|uuid")
 _SAMPLE_PATH = re.compile(r"(?i)test|example|sample|fixture|doc")
 _ASSIGNED = re.compile(rb"[=:]>?\s*\\?[\"']?$")
-#: A secret's name right before its value is assigned, and the value: quoted, or up to a separator.
-_NAME = re.compile(rb"(?i)(?:passw|pwd|secret|token|key|credential|auth(?!ors?\b))[\w-]*\\?[\"'\]]*\s*\Z")
+#: A secret's name, and the value that is assigned to it: quoted, or up to a separator.
+_NAME = re.compile(rb"(?i)passw|pwd|secret|token|key|credential|auth(?!ors?\b)")
 _VALUE = re.compile(
     rb"[=:]+>?\s*(?:(\\?)([\"'])(?P<quoted>(?:(?!\1\2)(?:\\[^\n]|[^\\\n]))+)\1\2"
     rb"|[\"']?(?P<plain>(?:(?!&\w+=)[^\s\"'`,;<>])+)(?<![.:)\]}]))")
-_NAME_BYTES = 64
+_IN_NAME, _QUOTE, _SPACE = (np.isin(np.arange(256), list(kind)) for kind in (
+    b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz-", b"\"']\\", b" \t\n\r\x0b\x0c"))
 #: Letters without a digit that are assigned to a secret's name count as odd from this length on.
 _ODD_LETTERS = 8
 _WORDS = re.compile(rb"[a-z]{4,}")
@@ -98,15 +99,24 @@ def describe(value: bytes, before: bytes, after: bytes, path: str | None, dictio
     return found | {"label": 1 if secret else 0 if none else None}
 
 
-def _assigned(raw: bytes, offsets: np.ndarray, signs: np.ndarray) -> list[tuple[int, int, int]]:
-    """(begin, end, begin of the name) of values after those ``signs`` that a secret's name precedes."""
+def _back_over(kind: np.ndarray, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the bytes of one kind that stand right before each of ``ends`` begin, however many they are."""
+    others = np.maximum.accumulate(np.where(kind[data], 0, np.arange(1, len(data) + 1)))
+    return np.where(ends > 0, others[ends - 1], 0)
+
+
+def _assigned(raw: bytes, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+    """(begin, end, begin of the name) of values that are assigned, by = or :, to a secret's name."""
     found = []
+    signs = np.flatnonzero((data == ord("=")) | (data == ord(":")))
     texts = np.searchsorted(offsets, signs, "right") - 1
+    stops = _back_over(_QUOTE, data, _back_over(_SPACE, data, signs))
+    starts = np.maximum(_back_over(_IN_NAME, data, stops), offsets[texts])
     plain_end = 0
-    for sign, first, last in zip(signs.tolist(), offsets[texts].tolist(), offsets[texts + 1].tolist()):
+    for sign, start, stop, last in zip(signs.tolist(), starts.tolist(), stops.tolist(), offsets[texts + 1].tolist()):
         if sign < plain_end:
             continue
-        name = _NAME.search(raw, max(first, sign - _NAME_BYTES), sign)
+        name = _NAME.search(raw, start, stop)
         value = name and _VALUE.match(raw, sign, last)
         if value:
             found.append((*value.span("quoted" if value["quoted"] else "plain"), name.start()))
@@ -162,8 +172,7 @@ def with_candidates(
         raw = texts.data.tobytes()
         spans = [(start, end, start) for start, end, digit in zip(texts.starts[long].tolist(), texts.ends[long].tolist(), some.tolist())
                  if digit or _KNOWN.search(raw, start, end)]
-        signs = np.flatnonzero((texts.data == ord("=")) | (texts.data == ord(":")))
-        spans = _apart(raw, spans + _assigned(raw, texts.offsets, signs))
+        spans = _apart(raw, spans + _assigned(raw, texts.data, texts.offsets))
         owner = np.searchsorted(texts.offsets, np.array([start for start, _, _ in spans], np.int64), "right") - 1
         paths, rows = batch.column(path), []
         for (start, end, name), doc in zip(spans, owner.tolist()):

@@ -26,7 +26,7 @@ def test_unseen_texts_get_their_language(spark):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    rows = [(1, None), (2, ""), (3, "12 34 !?"), (4, "日本語")]
+    rows = [(1, None), (2, ""), (3, "12 34 !? ½ ² ⅷ"), (4, "日本語")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     learned = {"de": b"der die das", "en": b"the of and"}
     assert [r.language.lang for r in with_language(docs, learned).orderBy("doc_id").collect()] == ["und", "und", "und", "de"]

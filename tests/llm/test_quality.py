@@ -43,6 +43,16 @@ def test_measurements_equal_plain_counts(texts):
         assert {k: int(got[k][i]) for k in want} == want, text
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from("ab"), max_size=12).map(" ".join), min_size=2, max_size=5))
+def test_a_text_measures_the_same_beside_any_other(texts):
+    together = measure(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone = measure(pa.array([text]))
+        assert {k: v[i] for k, v in together.items()} == {k: v[0] for k, v in alone.items()}
+        assert alone["n_repeat_words"][0] == plain(text)["n_repeat_words"]
+
+
 def test_policies_and_ablations_read_the_ledger(spark):
     good = " ".join(f"word{i}" for i in range(30))
     rows = [(1, good, 7), (1, good, 7), (2, "too short", 7), (3, None, 7), (4, "again and " * 40, 7), (5, "$$$ ### " * 3, 7)]
