@@ -8,13 +8,29 @@ from pyspark.sql import functions as F
 #: Tasks that the rows of one parent, or those without a parent, are spread over.
 SPREAD = 32
 
+#: Parents are sent to every task up to this estimated size, or else up to this many rows.
+SMALL_BYTES = 10 << 20
+SMALL_ROWS = 100_000
+
+
+def is_small(parents: DataFrame) -> bool:
+    """True if every task can hold all of ``parents``.
+
+    The size is what Spark expects from the files. Only where that is too much, rows are counted,
+    and no more of them than the limit.
+    """
+    expected = parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(expected)) <= SMALL_BYTES or parents.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
+
 
 def join_parent(rows: DataFrame, parents: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
-    """Joins on ``key`` with each parent repeated for every share of its rows.
+    """Joins on ``key`` so that a popular parent, or the many rows without one, never meet in one task.
 
-    A popular event, or the many rows that name no session, would otherwise meet in one task.
-    ``parents`` should be the smaller side; if Spark can broadcast it, nothing is shuffled.
+    Few parents are sent to every task, and no row moves. More of them are repeated, once for each
+    share of their rows, and both sides are shuffled. ``parents`` should be the smaller side.
     """
+    if is_small(parents):
+        return rows.join(F.broadcast(parents), key, how)
     shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
     share = F.pmod(F.xxhash64(row_id), F.lit(SPREAD).cast("long"))
     return rows.withColumn("__share", share).join(parents.withColumn("__share", shares), [key, "__share"], how).drop("__share")
