@@ -17,8 +17,10 @@ def is_small(parents: DataFrame) -> bool:
     """True if every task can hold all of ``parents``.
 
     The size is what Spark expects from the files. Only where that is too much, rows are counted,
-    and no more of them than the limit.
+    and no more of them than the limit. Nothing is small in a session that turns broadcasts off.
     """
+    if parents.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     expected = parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(expected)) <= SMALL_BYTES or parents.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
 
@@ -34,3 +36,8 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str, row_id: str, how:
     shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
     share = F.pmod(F.xxhash64(row_id), F.lit(SPREAD).cast("long"))
     return rows.withColumn("__share", share).join(parents.withColumn("__share", shares), [key, "__share"], how).drop("__share")
+
+
+def rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys``. Few keys are sent to the rows, which then stay where they are."""
+    return rows.join(F.broadcast(keys) if is_small(keys) else keys, key, "left_semi")

@@ -1,8 +1,7 @@
 """Batch inserts, edits and deletes over a snapshot.
 
 Each operator takes the current ``Tables`` and a batch DataFrame and returns a ``Change``:
-the new tables, the rows the batch added or changed, and the refused batch rows with a
-reason. Batches carry ``seq`` as arrival order: new ids follow it, the first insert of a
+the new tables, what they gained and lost, and the refused batch rows with a reason. Batches carry ``seq`` as arrival order: new ids follow it, the first insert of a
 unique key wins and the last edit of a row wins. Per-row checks of a form post become
 one join per batch; deletes cascade along the foreign keys.
 """
@@ -10,12 +9,13 @@ one join per batch; deletes cascade along the foreign keys.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import rows_of
 from rollcall.functions.numbering import assign_ids, high_water
 from rollcall.functions.text import strip_text
 from rollcall.operators.integrity import insert_unique
@@ -29,19 +29,32 @@ from rollcall.schema import (
     SESSION_FIELDS,
     WRITE_ORDER,
     Tables,
-    conform,
 )
 from rollcall.session import cut_lineage
 
+
 @dataclass(frozen=True)
 class Change:
-    """New tables, the rows a batch added or changed, refused rows and ignored rows."""
+    """New tables, the rows a batch added or changed, refused rows and ignored rows.
+
+    ``added`` and ``removed`` say by table which rows and ids make the difference to the tables
+    before; a changed row is in both.
+    """
 
     tables: Tables
     rows: DataFrame
     rejects: DataFrame
     ignored: DataFrame | None = None
     inserted: DataFrame | None = None
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def _changed(
+    t: Tables, rows: DataFrame, rejects: DataFrame, added: dict[str, DataFrame], removed: dict[str, DataFrame] | None = None,
+    **more: DataFrame,
+) -> Change:
+    return Change(t.edited(added, removed), rows, rejects, added=added, removed=removed or {}, **more)
 
 
 def _empty_rejects(spark) -> DataFrame:
@@ -70,8 +83,11 @@ def _given(rows: DataFrame, c: str) -> Column:
 
 @dataclass(frozen=True)
 class Deleted:
+    """The tables without the deleted rows, and the ids that each table lost."""
+
     tables: Tables
     removed: dict[str, DataFrame]
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
     def report(self, before: Tables, names: list[str]) -> DataFrame:
         """Per table: rows removed and rows remaining."""
@@ -103,16 +119,11 @@ def cascade_delete(t: Tables, table: str, ids: DataFrame, keep: DataFrame | None
         parts = [direct] if name == table else []
         for child, column, parent in REFERENCES:
             if child == name and parent in gone:
-                hit = t.get(name).join(
-                    gone[parent].withColumnRenamed("id", "__gone"),
-                    F.col(column) == F.col("__gone"),
-                    "left_semi",
-                )
+                hit = rows_of(t.get(name).select("id", column), gone[parent].withColumnRenamed("id", column), column)
                 parts.append(hit.select("id"))
         if parts:
-            gone[name] = _union(parts).filter(F.col("id").isNotNull()).distinct()
-    changed = {name: t.get(name).join(removed, "id", "left_anti") for name, removed in gone.items()}
-    return Deleted(t.with_tables(**changed), gone)
+            gone[name] = cut_lineage(_union(parts).filter(F.col("id").isNotNull()).distinct())
+    return Deleted(t.edited({}, gone), gone)
 
 
 def delete_members(t: Tables, ids: DataFrame) -> Deleted:
@@ -160,32 +171,25 @@ def add_events(t: Tables, rows: DataFrame) -> Change:
     kept = batch.filter(F.col("name").isNotNull())
     added = assign_ids(kept, high_water(t.org_events), [F.col("seq").asc()])
     added = added.select("seq", "id", F.lit(None).cast("string").alias("code"), *EVENT_FIELDS)
-    return Change(t.with_tables(org_events=t.org_events.unionByName(conform(added, "org_events"))), added, rejects)
-
-
-def _overwrite(target: DataFrame, edits: DataFrame, fields: list[str]) -> DataFrame:
-    """Target rows with ``fields`` replaced from the latest edit of the same id."""
-    latest = latest_per_key(edits.select("id", "seq", *fields), "id", "seq")
-    e = latest.select(F.col("id").alias("__eid"), *[F.col(c).alias(f"__e_{c}") for c in fields])
-    joined = target.join(e, target["id"] == e["__eid"], "left")
-    hit = F.col("__eid").isNotNull()
-    return joined.select(
-        *[
-            (F.when(hit, F.col(f"__e_{c}")).otherwise(target[c]) if c in fields else target[c]).alias(c)
-            for c in target.columns
-        ]
-    )
+    return _changed(t, added, rejects, {"org_events": added})
+
+
+def _edited(target: DataFrame, edits: DataFrame, fields: list[str]) -> DataFrame:
+    """The target rows that edits name, with ``fields`` taken from the latest edit of their id."""
+    latest = cut_lineage(latest_per_key(edits.select("id", "seq", *fields), "id", "seq"))
+    old = rows_of(target, latest.select("id"), "id").drop(*fields)
+    return old.join(latest, "id").select(*target.columns)
 
 
 def edit_events(t: Tables, rows: DataFrame) -> Change:
     """Overwrites name, date, location, type and notes by id; code stays. Unknown ids do
     nothing."""
     batch = rows.select("seq", F.col("id").cast("long"), *[_given(rows, c).alias(c) for c in EVENT_FIELDS])
-    events = _overwrite(t.org_events, batch, EVENT_FIELDS)
+    events = _edited(t.org_events, batch, EVENT_FIELDS)
     rejects = batch.join(t.org_events.select("id"), "id", "left_anti").select(
         "seq", F.lit("unknown_event").alias("reason")
     )
-    return Change(t.with_tables(org_events=events), events, rejects)
+    return _changed(t, events, rejects, {"org_events": events}, {"org_events": events})
 
 
 def add_sessions(t: Tables, rows: DataFrame) -> Change:
@@ -209,8 +213,7 @@ def add_sessions(t: Tables, rows: DataFrame) -> Change:
     added = assign_ids(kept, high_water(t.event_sessions), [F.col("seq").asc()]).select(
         "seq", "id", "event_id", *SESSION_FIELDS
     )
-    sessions = t.event_sessions.unionByName(conform(added, "event_sessions"))
-    return Change(t.with_tables(event_sessions=sessions), added, rejects)
+    return _changed(t, added, rejects, {"event_sessions": added})
 
 
 def edit_sessions(t: Tables, rows: DataFrame) -> Change:
@@ -219,11 +222,11 @@ def edit_sessions(t: Tables, rows: DataFrame) -> Change:
     The session keeps its event; an edit of an unknown id is refused.
     """
     batch = rows.select("seq", F.col("id").cast("long"), *[_filled(c).alias(c) if c in rows.columns else F.lit("").alias(c) for c in SESSION_FIELDS])
-    sessions = _overwrite(t.event_sessions, batch, SESSION_FIELDS)
+    sessions = _edited(t.event_sessions, batch, SESSION_FIELDS)
     rejects = batch.join(t.event_sessions.select("id"), "id", "left_anti").select(
         "seq", F.lit("unknown_session").alias("reason")
     )
-    return Change(t.with_tables(event_sessions=sessions), sessions, rejects)
+    return _changed(t, sessions, rejects, {"event_sessions": sessions}, {"event_sessions": sessions})
 
 
 # Attendance ------------------------------------------------------------------------------
@@ -231,6 +234,14 @@ def edit_sessions(t: Tables, rows: DataFrame) -> Change:
 DIGITS = r"^[0-9]+\z"
 
 
+def _known(parents: DataFrame, rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """The ids of ``parents`` with a true ``flag``; of a batch's, only those that its rows name."""
+    ids = parents.select(F.col("id").alias(key))
+    if not rows.isStreaming:
+        ids = rows_of(ids, rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
+    return ids.distinct().withColumn(flag, F.lit(True))
+
+
 def check_marks(t: Tables, marks: DataFrame) -> DataFrame:
     """Each check-in parsed and checked, with ``reason`` NULL when it is valid.
 
@@ -253,9 +264,9 @@ def check_marks(t: Tables, marks: DataFrame) -> DataFrame:
         F.when(~session_blank & F.col("__session").rlike(DIGITS), F.col("__session").try_cast("long")).alias("session_id"),
         session_blank.alias("__whole"),
     )
-    members = t.members.select(F.col("id").alias("member_id")).distinct().withColumn("__m", F.lit(True))
-    events = t.org_events.select(F.col("id").alias("event_id")).distinct().withColumn("__e", F.lit(True))
-    sessions = t.event_sessions.select(F.col("id").alias("session_id")).distinct().withColumn("__s", F.lit(True))
+    members = _known(t.members, parsed, "member_id", "__m")
+    events = _known(t.org_events, parsed, "event_id", "__e")
+    sessions = _known(t.event_sessions, parsed, "session_id", "__s")
     checked = (
         parsed.join(members, "member_id", "left")
         .join(events, "event_id", "left")
@@ -287,9 +298,8 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
         "seq", "id", "member_id", "event_id", "session_id",
         F.lit("Present").alias("status"), F.lit(None).cast("string").alias("notes"),
     )
-    ignored = admission.refused.select("seq", F.lit("already_recorded").alias("reason"))
-    attendance = t.attendance.unionByName(conform(added, "attendance"))
-    return Change(t.with_tables(attendance=attendance), added, rejects, ignored)
+    ignored = admission.refused.select("seq", F.lit("already_recorded").alias("reason"), "member_id", "event_id", "session_id")
+    return _changed(t, added, rejects, {"attendance": added}, ignored=ignored)
 
 
 def rebuilt_attendance(picks: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -325,35 +335,27 @@ def _attendance_rows(rebuilt: DataFrame, after: int) -> DataFrame:
     )
 
 
-def _bad_pick_seqs(changes: DataFrame, events: DataFrame) -> DataFrame:
+def bad_pick_seqs(changes: DataFrame, events: DataFrame) -> DataFrame:
     """Seqs of changes picking an event id that does not exist."""
     picked = changes.select("seq", F.explode(F.coalesce("event_ids", F.array().cast("array<bigint>"))).alias("event_id"))
     known = events.select(F.col("id").alias("event_id")).distinct()
     return picked.join(known, "event_id", "left_anti").select("seq").distinct().withColumn("__bad_pick", F.lit(True))
 
 
-@dataclass(frozen=True)
-class Replaced:
-    tables: Tables
-    rows: DataFrame
-    skipped: DataFrame
-
-
-def replace_member_attendance(t: Tables, picks: DataFrame) -> Replaced:
+def replace_member_attendance(t: Tables, picks: DataFrame) -> Change:
     """Rebuilds the attendance of members from their picks, dropping their previous rows.
 
     ``picks`` holds one row per member (``member_id``, ``event_ids``, ``session_ids`` and a
     ``seq`` for ordering new ids). A member picking an unknown event is skipped and keeps
     its rows; an empty pick list leaves none.
     """
-    bad = _bad_pick_seqs(picks, t.org_events)
+    bad = bad_pick_seqs(picks, t.org_events)
     checked = picks.join(bad, "seq", "left")
     skipped = checked.filter(F.col("__bad_pick")).select("member_id", "seq", F.lit("unknown_event").alias("reason"))
-    kept = checked.filter(F.col("__bad_pick").isNull()).drop("__bad_pick")
+    kept = cut_lineage(checked.filter(F.col("__bad_pick").isNull()).drop("__bad_pick"))
     rows = _attendance_rows(rebuilt_attendance(kept, t.event_sessions), high_water(t.attendance))
-    remaining = t.attendance.join(kept.select("member_id").distinct(), "member_id", "left_anti")
-    attendance = remaining.unionByName(conform(rows, "attendance"))
-    return Replaced(t.with_tables(attendance=attendance), rows, skipped)
+    before = rows_of(t.attendance, kept.select("member_id").distinct(), "member_id")
+    return _changed(t, rows, skipped, {"attendance": rows}, {"attendance": before})
 
 
 def latest_edit_picks(t: Tables, changes: DataFrame) -> DataFrame:
@@ -368,7 +370,7 @@ def latest_edit_picks(t: Tables, changes: DataFrame) -> DataFrame:
 # Members ---------------------------------------------------------------------------------
 
 
-def apply_member_changes(t: Tables, changes: DataFrame, member_after: int | None = None) -> Change:
+def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False, attendance_after: int | None = None) -> Change:
     """Applies member inserts, edits and deletes in ``seq`` order, with their picks.
 
     Inserts take ids above the current largest, in seq order, and their ``received_at`` as
@@ -381,26 +383,28 @@ def apply_member_changes(t: Tables, changes: DataFrame, member_after: int | None
     aggregates: the first accepted delete after the member exists ends it, edits in between
     are accepted, and the last accepted insert or edit fixes fields and attendance.
 
-    ``member_after`` overrides the id above which inserts are numbered (by default the
-    largest member id), for applying a batch to a state whose newest members were deleted.
+    To apply a part of the changes to a part of the tables, give inserts their ids in ``member_id``
+    (``numbered``) and say after which id new attendance is numbered.
     """
     ch = changes.dropDuplicates(["seq"])
-    bad = _bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
+    bad = bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
     # Inserts, named changes and rejects all read the deduplicated, checked batch.
     ch = cut_lineage(
         ch.join(bad, "seq", "left").withColumn("__picks_ok", F.col("__bad_pick").isNull()).drop("__bad_pick")
     )
 
     inserts = ch.filter((F.col("action") == "insert") & F.col("__picks_ok"))
-    after = high_water(t.members) if member_after is None else member_after
-    inserted = assign_ids(inserts.drop("member_id"), after, [F.col("seq").asc()], name="member_id")
+    inserted = inserts if numbered else assign_ids(
+        inserts.drop("member_id"), high_water(t.members), [F.col("seq").asc()], name="member_id")
+    named = ch.filter(F.col("action").isin("edit", "delete"))
+    existing = rows_of(t.members.select(F.col("id").alias("member_id")), named.select("member_id").distinct(), "member_id")
     lifecycle = (
-        t.members.select(F.col("id").alias("member_id"), F.lit(None).cast("long").alias("__born"))
+        existing.withColumn("__born", F.lit(None).cast("long"))
         .unionByName(inserted.select("member_id", F.col("seq").alias("__born")))
         .dropDuplicates(["member_id"])
         .withColumn("__known", F.lit(True))
     )
-    named = ch.filter(F.col("action").isin("edit", "delete")).join(lifecycle, "member_id", "left")
+    named = named.join(lifecycle, "member_id", "left")
     exists = F.col("__known").isNotNull() & (F.col("__born").isNull() | (F.col("seq") > F.col("__born")))
     first_delete = (
         named.filter((F.col("action") == "delete") & exists)
@@ -434,29 +438,30 @@ def apply_member_changes(t: Tables, changes: DataFrame, member_after: int | None
         named.filter(F.col("__accepted") & (F.col("action") == "edit")).select(
             "member_id", "seq", *MEMBER_FIELDS, "event_ids", "session_ids"),
     ])
-    last = latest_per_key(writes, "member_id", "seq")
+    newest = writes.groupBy("member_id").agg(F.max("seq").alias("seq"))
+    last = cut_lineage(writes.join(newest, ["member_id", "seq"], "left_semi"))
     deleted = first_delete.select("member_id")
 
     last_fields = last.select(
         F.col("member_id").alias("id"), *[_filled(c).alias(c) for c in MEMBER_FIELDS]
     )
     created = _union([
-        t.members.select("id", "created_at"),
+        rows_of(t.members.select("id", "created_at"), last.select(F.col("member_id").alias("id")), "id"),
         inserted.select(F.col("member_id").alias("id"), F.col("received_at").cast("timestamp_ntz").alias("created_at")),
     ])
-    untouched = t.members.join(last_fields.select("id"), "id", "left_anti")
     written = last_fields.join(created, "id", "left").select("id", *MEMBER_FIELDS, "created_at")
-    members = untouched.unionByName(conform(written, "members")).join(
-        deleted.withColumnRenamed("member_id", "id"), "id", "left_anti"
-    )
+    written = written.join(deleted.withColumnRenamed("member_id", "id"), "id", "left_anti")
 
     survivors = last.join(deleted, "member_id", "left_anti")
-    rebuilt = _attendance_rows(rebuilt_attendance(survivors, t.event_sessions), high_water(t.attendance))
-    cleared = _union([last.select("member_id"), deleted]).distinct()
-    attendance = t.attendance.join(cleared, "member_id", "left_anti").unionByName(conform(rebuilt, "attendance"))
-    members = conform(members, "members")
+    attendance_after = high_water(t.attendance) if attendance_after is None else attendance_after
+    rebuilt = _attendance_rows(rebuilt_attendance(survivors, t.event_sessions), attendance_after)
+    # Only these members' rows are read closely and replaced; nothing else is written again.
+    touched = cut_lineage(_union([last.select("member_id"), deleted]).distinct())
+    added = {"members": written, "attendance": rebuilt}
+    removed = {"members": touched.withColumnRenamed("member_id", "id"), "attendance": rows_of(t.attendance, touched, "member_id")}
+    tables = t.edited(added, removed)
     inserted_ids = inserted.select("member_id", F.col("seq").alias("insert_seq"))
-    return Change(t.with_tables(members=members, attendance=attendance), members, rejects, inserted=inserted_ids)
+    return Change(tables, tables.members, rejects, inserted=inserted_ids, added=added, removed=removed)
 
 
 # Survey forms ----------------------------------------------------------------------------
@@ -478,11 +483,7 @@ def add_survey_forms(t: Tables, rows: DataFrame, now: dt.datetime | Column) -> C
     out = forms.join(counts, "id", "left").select(
         "seq", "id", *FORM_FIELDS, "created_at", F.coalesce("question_count", F.lit(0)).cast("long").alias("question_count")
     )
-    tables = t.with_tables(
-        survey_forms=t.survey_forms.unionByName(conform(forms, "survey_forms")),
-        survey_questions=t.survey_questions.unionByName(conform(new_questions, "survey_questions")),
-    )
-    return Change(tables, out, _empty_rejects(rows.sparkSession))
+    return _changed(t, out, _empty_rejects(rows.sparkSession), {"survey_forms": forms, "survey_questions": new_questions})
 
 
 def _question_rows(questions: DataFrame, forms: DataFrame, after: int) -> DataFrame:
@@ -508,17 +509,12 @@ def edit_survey_forms(t: Tables, rows: DataFrame) -> Change:
     known = batch.join(t.survey_forms.select("id"), "id", "left_semi")
     rejects = batch.join(t.survey_forms.select("id"), "id", "left_anti").select("seq", F.lit("unknown_form").alias("reason"))
     latest = latest_per_key(known, "id", "seq")
-    forms = _overwrite(t.survey_forms, latest, FORM_FIELDS)
+    forms = _edited(t.survey_forms, latest, FORM_FIELDS)
     questions = build_questions(latest.select(F.col("id").alias("survey_form_id"), "question_texts", "field_types"))
     new_questions = _question_rows(questions, latest, high_water(t.survey_questions))
-    kept_questions = t.survey_questions.join(
-        latest.select(F.col("id").alias("survey_form_id")), "survey_form_id", "left_anti"
-    )
-    tables = t.with_tables(
-        survey_forms=forms,
-        survey_questions=kept_questions.unionByName(conform(new_questions, "survey_questions")),
-    )
-    return Change(tables, new_questions, rejects)
+    before = rows_of(t.survey_questions, latest.select(F.col("id").alias("survey_form_id")), "survey_form_id")
+    return _changed(t, new_questions, rejects, {"survey_forms": forms, "survey_questions": new_questions},
+                    {"survey_forms": forms, "survey_questions": before})
 
 
 
@@ -577,7 +573,7 @@ def new_members(t: Tables, posts: DataFrame) -> AddedMembers:
     """
     picks = [F.array_compact(c).alias(c) for c in ("event_ids", "session_ids")]
     posts = posts.dropDuplicates(["seq"]).select("seq", *[_filled(c).alias(c) for c in MEMBER_FIELDS], *picks, "received_at")
-    checked = posts.join(_bad_pick_seqs(posts, t.org_events), "seq", "left")
+    checked = posts.join(bad_pick_seqs(posts, t.org_events), "seq", "left")
     rejects = checked.where("__bad_pick").select("seq", F.lit("unknown_event").alias("reason"))
     kept = checked.where("__bad_pick is null").drop("__bad_pick")
     members = cut_lineage(assign_ids(kept, high_water(t.members), [F.col("seq").asc()]))

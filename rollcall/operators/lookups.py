@@ -91,10 +91,11 @@ def attendance_selections(t: Tables) -> DataFrame:
     )
 
 
-def form_questions(t: Tables) -> DataFrame:
-    """Each form's questions in display order: sort_order (NULL first), then id."""
+def form_questions(t: Tables, form_id: int | None = None) -> DataFrame:
+    """Each form's questions (or one form's) in display order: sort_order (NULL first), then id."""
+    questions = t.survey_questions if form_id is None else t.survey_questions.filter(F.col("survey_form_id") == form_id)
     return with_position(
-        t.survey_questions.select("survey_form_id", "id", "question_text", "field_key", "field_type", "sort_order"),
+        questions.select("survey_form_id", "id", "question_text", "field_key", "field_type", "sort_order"),
         [_asc("sort_order"), _asc("id")],
         partition_by=["survey_form_id"],
     )
@@ -110,10 +111,11 @@ def event_options(t: Tables) -> DataFrame:
     return with_position(t.org_events.select("id", "name", "event_date"), [_asc("name"), _asc("id")])
 
 
-def session_options(t: Tables) -> DataFrame:
-    """Each event's sessions by date text, then name, for pick lists."""
+def session_options(t: Tables, event_id: int | None = None) -> DataFrame:
+    """Each event's sessions (or one event's) by date text, then name, for pick lists."""
+    sessions = t.event_sessions if event_id is None else t.event_sessions.filter(F.col("event_id") == event_id)
     return with_position(
-        t.event_sessions.select("event_id", "id", "name", "session_date"),
+        sessions.select("event_id", "id", "name", "session_date"),
         [_asc("session_date"), _asc("name"), _asc("id")],
         partition_by=["event_id"],
     )

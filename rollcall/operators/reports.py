@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.joins import join_parent
+from rollcall.functions.joins import join_parent, rows_of
 from rollcall.functions.numbering import with_position
 from rollcall.functions.text import (
     DIRECTORY_COLUMNS,
@@ -22,6 +22,7 @@ from rollcall.functions.text import (
     matches_any,
     search_text,
     session_label,
+    strip_text,
     work_or_field,
 )
 from rollcall.schema import Tables
@@ -39,6 +40,47 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
 
+#: Sessions that an event may have for the scan of attendance to be told their ids.
+_FEW = 1000
+
+
+def _equal(df: DataFrame, column: str, value: int | None) -> DataFrame:
+    return df if value is None else df.filter(F.col(column) == value)
+
+
+def of_event(t: Tables, event_id: int | None) -> Tables:
+    """The tables with only the rows that belong to one event; all rows if it is None.
+
+    As in the other functions like this one, the condition reaches the files. Those that
+    ``save_snapshot`` wrote are sorted so that most are skipped.
+    """
+    return t if event_id is None else t.with_tables(
+        org_events=_equal(t.org_events, "id", event_id), attendance=_equal(t.attendance, "event_id", event_id))
+
+
+def of_session(t: Tables, session_id: int | None) -> Tables:
+    """The tables with only one session and the attendance rows that name it."""
+    return t if session_id is None else t.with_tables(
+        event_sessions=_equal(t.event_sessions, "id", session_id), attendance=_equal(t.attendance, "session_id", session_id))
+
+
+def of_member(t: Tables, member_id: int | None) -> Tables:
+    """The tables with only one member and their attendance."""
+    return t if member_id is None else t.with_tables(
+        members=_equal(t.members, "id", member_id), attendance=_equal(t.attendance, "member_id", member_id))
+
+
+def of_event_sessions(t: Tables, event_id: int | None) -> Tables:
+    """The tables with only one event's sessions and the attendance rows that name one of them, under any event."""
+    if event_id is None:
+        return t
+    sessions = _equal(t.event_sessions, "event_id", event_id)
+    ids = [row.id for row in sessions.select("id").limit(_FEW + 1).collect()]
+    named = t.attendance.filter(F.col("session_id").isin(ids)) if len(ids) <= _FEW else rows_of(
+        t.attendance, sessions.select(F.col("id").alias("session_id")), "session_id")
+    return t.with_tables(event_sessions=sessions, attendance=named)
+
+
 def repeated_sorted_text(pairs: Column, sep: str) -> Column:
     """Joins (value, count) structs as each value repeated count times, in value order.
 
@@ -180,13 +222,16 @@ def _session_names(t: Tables) -> DataFrame:
     )
 
 
-def event_attendees(t: Tables, q: str | None = None) -> DataFrame:
+def event_attendees(t: Tables, q: str | None = None, event_id: int | None = None) -> DataFrame:
     """Per existing event, each kept member with rows under that event id.
 
     ``session_names`` holds one name per row ('Full event' for a NULL or unknown session),
     sorted with repeats and joined by ', '. Positions are by name within the event and
     ``attendee_total`` counts the event's rows of this result.
+
+    ``event_id`` gives only that event's part.
     """
+    t = of_event(t, event_id)
     sessions = _session_names(t).select("session_id", "session_name")
     rows = (
         _searched_attendance(t, q, PERSON_COLUMNS).select("id", "event_id", "member_id", "session_id")
@@ -224,8 +269,12 @@ def _session_order(t: Tables, counts: DataFrame | None, count_col: str | None) -
     )
 
 
-def session_unique_attendees(t: Tables) -> DataFrame:
-    """Every session with the distinct members of rows naming it, whatever their event."""
+def session_unique_attendees(t: Tables, event_id: int | None = None) -> DataFrame:
+    """Every session with the distinct members of rows naming it, whatever their event.
+
+    ``event_id`` gives only the sessions of that event.
+    """
+    t = of_event_sessions(t, event_id)
     counts = (
         t.attendance.filter(F.col("session_id").isNotNull())
         .groupBy(F.col("session_id").alias("__sid"))
@@ -234,8 +283,12 @@ def session_unique_attendees(t: Tables) -> DataFrame:
     return _session_order(t, counts, "attendee_count")
 
 
-def session_attendance_counts(t: Tables) -> DataFrame:
-    """Every session with all attendance rows naming it, repeats and other events included."""
+def session_attendance_counts(t: Tables, event_id: int | None = None) -> DataFrame:
+    """Every session with all attendance rows naming it, repeats and other events included.
+
+    ``event_id`` gives only the sessions of that event.
+    """
+    t = of_event_sessions(t, event_id)
     counts = (
         t.attendance.filter(F.col("session_id").isNotNull())
         .groupBy(F.col("session_id").alias("__sid"))
@@ -257,8 +310,12 @@ def _session_attendee_rows(t: Tables, q: str | None) -> DataFrame:
     )
 
 
-def session_attendees(t: Tables, q: str | None = None) -> DataFrame:
-    """Per session, each attendance row's member, repeats kept, by name."""
+def session_attendees(t: Tables, q: str | None = None, session_id: int | None = None) -> DataFrame:
+    """Per session, each attendance row's member, repeats kept, by name.
+
+    ``session_id`` gives only that session's part.
+    """
+    t = of_session(t, session_id)
     rows = _session_attendee_rows(t, q).select(
         "session_id", "attendance_id", "member_id", "full_name_en", "phone",
         work_or_field().alias("work_or_field"),
@@ -269,8 +326,12 @@ def session_attendees(t: Tables, q: str | None = None) -> DataFrame:
     )
 
 
-def session_header(t: Tables, q: str | None = None) -> DataFrame:
-    """Each session of an existing event with that event and its searched attendee rows."""
+def session_header(t: Tables, q: str | None = None, session_id: int | None = None) -> DataFrame:
+    """Each session of an existing event with that event and its searched attendee rows.
+
+    ``session_id`` gives only that session.
+    """
+    t = of_session(t, session_id)
     counts = (
         _session_attendee_rows(t, q)
         .groupBy(F.col("session_id").alias("__sid"))
@@ -287,8 +348,12 @@ def session_header(t: Tables, q: str | None = None) -> DataFrame:
     )
 
 
-def member_history(t: Tables) -> DataFrame:
-    """Per existing member, their rows under existing events with session details."""
+def member_history(t: Tables, member_id: int | None = None) -> DataFrame:
+    """Per existing member, their rows under existing events with session details.
+
+    ``member_id`` gives only that member's part.
+    """
+    t = of_member(t, member_id)
     events = t.org_events.select(
         F.col("id").alias("event_id"), F.col("name").alias("event_name"), "event_date"
     )
@@ -354,8 +419,12 @@ def attendance_log(t: Tables, q: str | None = None) -> DataFrame:
     )
 
 
-def event_roster(t: Tables, q: str | None = None) -> DataFrame:
-    """Per existing event, its rows with member and session details, by session date."""
+def event_roster(t: Tables, q: str | None = None, event_id: int | None = None) -> DataFrame:
+    """Per existing event, its rows with member and session details, by session date.
+
+    ``event_id`` gives only that event's part.
+    """
+    t = of_event(t, event_id)
     rows = _attendance_details(t, ["full_name_en", "full_name_ar", "phone"])
     cond = matches_any(q, ["full_name_en", "full_name_ar", "phone", "session_name"])
     if cond is not None:
@@ -383,6 +452,22 @@ def survey_form_counts(t: Tables) -> DataFrame:
     return with_position(out, [F.col("created_at").desc_nulls_last(), _asc("id")])
 
 
+def audience_profile(t: Tables) -> DataFrame:
+    """Per existing event, how many of its distinct existing members have each value of four fields.
+
+    Values are compared in lower case without surrounding white space; missing ones are ''. All
+    four fields are counted in one pass: each pair of event and member gives four rows.
+    """
+    fields = ["gender", "city", "current_status", "english_level"]
+    values = [F.struct(F.lit(c).alias("field"), F.coalesce(strip_text(F.lower(c)), F.lit("")).alias("value")) for c in fields]
+    members = t.members.select(F.col("id").alias("member_id"), F.array(*values).alias("values"))
+    pairs = t.attendance.select("event_id", "member_id").distinct().join(members, "member_id")
+    pairs = pairs.transform(join_parent, _existing_events(t), "event_id", "member_id", "left_semi")
+    counts = pairs.select("event_id", F.inline("values")).groupBy("event_id", "field", "value").agg(F.count(F.lit(1)).alias("member_count"))
+    whole = F.sum("member_count").over(Window.partitionBy("event_id", "field"))
+    return counts.withColumn("member_share", F.col("member_count") / whole)
+
+
 def monthly_activity(t: Tables, marks: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per month: new members, survey submissions, check-ins, and who came first or again.
 

@@ -96,3 +96,24 @@ def sync_report(source: Tables, result: Tables) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "source_rows", "result_rows", "next_id")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def snapshot_changes(earlier: Tables, later: Tables) -> DataFrame:
+    """Every row that was added, removed or changed between two snapshots, with the columns that differ.
+
+    Rows match by id within their table. NULL equals NULL but not ''; text compares exactly. Each table
+    is joined once, and rows that are equal in all columns are left out.
+    """
+    parts = []
+    for name in WRITE_ORDER:
+        columns = sorted(c for c in SCHEMAS[name].fieldNames() if c != "id")
+        old, new = (t.get(name).select("id", F.struct(*columns).alias(side)) for t, side in ((earlier, "old"), (later, "new")))
+        differing = F.array_compact(F.array(*[
+            F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+        both = F.col("old").isNotNull() & F.col("new").isNotNull()
+        rows = old.join(new, "id", "full_outer").select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+            F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed").alias("change"),
+            F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+        parts.append(rows.where((F.col("change") != "changed") | (F.size("changed_columns") > 0)))
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -1,9 +1,9 @@
 """Jobs applying the snapshot's raw batches: check-ins and member edits.
 
-Each job reads the snapshot at ``location`` and its batch, and returns what it stored. Jobs that
-only add rows add them to a snapshot, in place if asked to. Jobs that change rows write the new
-tables and the refused rows into a new folder (``output``, or a fresh folder under the shared
-checkpoint folder).
+Each job reads the snapshot at ``location`` and its batch, and returns what it stored. It updates the
+snapshot that ``into`` or ``output`` names: ``location`` itself, or a new one that continues it. By
+default that is a fresh folder under the shared checkpoint folder. Only new, changed and removed rows
+are written.
 """
 
 from __future__ import annotations
@@ -11,120 +11,116 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import changes
-from rollcall.schema import MEMBER_FIELDS
-from rollcall.session import fresh_folder
-from rollcall.sources.tables import (
-    add_rows, added_rows, batch_name, load_tables, read_batch, snapshot_to_extend, table_path, write_tables)
+from rollcall.operators import changes, duplicates
+from rollcall.plans.deliveries import store_change, store_once
+from rollcall.schema import MEMBER_FIELDS, Tables
+from rollcall.sources.tables import load_tables, read_batch
+from rollcall.sources.updates import continued, history, update_rows
 
 
-def record_attendance_marks(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
-    """Adds the snapshot's check-ins to attendance; returns the added rows.
+def record_attendance_marks(spark: SparkSession, location: str, into: str | None = None, marks: DataFrame | None = None) -> DataFrame:
+    """Adds check-ins (by default the snapshot's) to attendance; returns the added rows.
 
-    The rows are added to the snapshot ``into``; pass ``location`` to add them in place. By default
-    a new snapshot with a copy of the table takes them. Refused and ignored marks are kept beside
-    it, as ``rejected_marks`` and ``ignored_marks``. Running the same batch again adds nothing.
+    Refused and ignored marks are stored as ``rejected_marks`` and ``ignored_marks``. A check-in that
+    an earlier delivery stored is passed over.
     """
-    t, marks = load_tables(spark, location), read_batch(spark, location, "attendance_marks")
-    into, batch = snapshot_to_extend(t, ["attendance"], into, "attendance-marks"), batch_name(marks)
-    done = added_rows(spark, into, "attendance", batch)
-    if done is not None:
-        return done
-    change = changes.record_attendance(t, marks)
-    add_rows(change.rejects, into, "rejected_marks", batch)
-    add_rows(change.ignored, into, "ignored_marks", batch)
-    return add_rows(change.rows, into, "attendance", batch)
-
-
-def add_members(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
-    """Adds the people of the snapshot's member-form posts; returns them with what they picked.
-
-    Members and attendance are added to the snapshot ``into`` (``location`` to add in place; by
-    default a new one with copies of both tables), refused posts to ``rejected_members``. Running
-    the same batch again adds nothing.
+    marks = read_batch(spark, location, "attendance_marks") if marks is None else marks
+
+    def work(t: Tables, new: DataFrame) -> dict[str, DataFrame]:
+        change = changes.record_attendance(t, new)
+        return {"attendance": change.rows, "rejected_marks": change.rejects, "ignored_marks": change.ignored}
+
+    into = into or continued(spark, location, "attendance-marks")
+    return store_once(spark, into, "attendance_marks", "attendance", "seq", marks, work)
+
+
+def add_members(spark: SparkSession, location: str, into: str | None = None, posts: DataFrame | None = None) -> DataFrame:
+    """Adds the people of member-form posts (by default the snapshot's); returns them with what they picked.
+
+    Refused posts are stored as ``rejected_members``. A post that an earlier delivery stored is
+    passed over with its picks.
     """
-    t = load_tables(spark, location)
-    posts = read_batch(spark, location, "member_changes").where("action = 'insert'")
-    into, batch = snapshot_to_extend(t, ["members", "attendance"], into, "added-members"), batch_name(posts)
-    members = added_rows(spark, into, "members", batch)
-    if members is None:
-        added = changes.new_members(t, posts)
-        add_rows(added.rejects, into, "rejected_members", batch)
-        add_rows(added.attendance, into, "attendance", batch)
-        members = add_rows(added.members, into, "members", batch)
-    attendance = added_rows(spark, into, "attendance", batch)
-    return changes.with_picks(members, t.attendance.limit(0) if attendance is None else attendance)
+    posts = read_batch(spark, location, "member_changes").where("action = 'insert'") if posts is None else posts
+
+    def work(t: Tables, new: DataFrame) -> dict[str, DataFrame]:
+        added = changes.new_members(t, new)
+        return {"members": added.members, "attendance": added.attendance, "rejected_members": added.rejects}
+
+    into = into or continued(spark, location, "added-members")
+    members = store_once(spark, into, "member_posts", "members", "seq", posts, work)
+    attendance = update_rows(spark, history(spark, into), "attendance", "member_posts")
+    return changes.with_picks(members, load_tables(spark, into).attendance.limit(0) if attendance is None else attendance)
 
 
 def edit_members(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Overwrites members from the snapshot's edit posts; returns the edited members.
 
-    The new members and attendance tables and the refused posts (``rejected_edits``) are written
-    to ``output``. Each returned member has the ``seq`` of the post that decided and its picks.
+    Refused posts are stored as ``rejected_edits``. Each returned member has the ``seq`` of the post
+    that decided and its picks.
     """
-    output = output or fresh_folder(spark, "edited-members")
     picks = {c: F.array_compact(c) for c in ("event_ids", "session_ids")}
     posts = read_batch(spark, location, "member_changes").where("action = 'edit'").dropDuplicates(["seq"])
     posts = posts.withColumns(picks).withColumnRenamed("member_id", "id")
-    change = changes.edit_members(load_tables(spark, location), posts)
-    write_tables(
-        {"members": change.tables.members, "attendance": change.tables.attendance, "rejected_edits": change.rejects}, output)
-    t, rejects = load_tables(spark, output), spark.read.parquet(table_path(output, "rejected_edits"))
-    deciding = posts.join(rejects, "seq", "left_anti").groupBy("id").agg(F.max("seq").alias("seq"))
-    edited = t.members.join(deciding, "id").select("id", "seq", *MEMBER_FIELDS, "created_at")
-    return changes.with_picks(edited, t.attendance.join(deciding, F.col("member_id") == deciding["id"], "left_semi"))
+    output, _ = store_change(spark, location, output, "member_edits", lambda t: changes.edit_members(t, posts), rejected_edits="rejects")
+    found = {name: update_rows(spark, history(spark, output), name, "member_edits") for name in ("members", "attendance", "rejected_edits")}
+    t = load_tables(spark, output)
+    if found["members"] is None:
+        return changes.with_picks(t.members.limit(0).selectExpr("id", "null as seq", *MEMBER_FIELDS, "created_at"), t.attendance.limit(0))
+    accepted = posts if found["rejected_edits"] is None else posts.join(found["rejected_edits"], "seq", "left_anti")
+    deciding = accepted.groupBy("id").agg(F.max("seq").alias("seq"))
+    edited = found["members"].join(deciding, "id").select("id", "seq", *MEMBER_FIELDS, "created_at")
+    return changes.with_picks(edited, t.attendance.limit(0) if found["attendance"] is None else found["attendance"])
 
 
 def add_admins(spark: SparkSession, location: str, posts: DataFrame, into: str | None = None) -> DataFrame:
     """Adds the accounts of account-form ``posts``; returns the accepted ones.
 
-    They are added to the snapshot ``into`` (``location`` to add in place; by default a new one with
-    a copy of the table), refused posts to ``rejected_admins``. A second run adds nothing.
+    Refused posts are stored as ``rejected_admins``. A post that was stored before is passed over.
     """
-    t = load_tables(spark, location)
-    into, batch = snapshot_to_extend(t, ["admins"], into, "added-admins"), batch_name(posts)
-    done = added_rows(spark, into, "admins", batch)
-    if done is not None:
-        return done
-    added, rejects = changes.new_admins(t, posts)
-    add_rows(rejects, into, "rejected_admins", batch)
-    return add_rows(added, into, "admins", batch)
+    def work(t: Tables, new: DataFrame) -> dict[str, DataFrame]:
+        added, rejects = changes.new_admins(t, new)
+        return {"admins": added, "rejected_admins": rejects}
+
+    into = into or continued(spark, location, "added-admins")
+    return store_once(spark, into, "account_posts", "admins", "seq", posts, work)
 
 
 def apply_member_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Applies the snapshot's member changes; returns the members table afterwards."""
-    output = output or fresh_folder(spark, "member-changes")
-    change = changes.apply_member_changes(load_tables(spark, location), read_batch(spark, location, "member_changes"))
-    write_tables(
-        {
-            "members": change.tables.members,
-            "attendance": change.tables.attendance,
-            "rejected_changes": change.rejects,
-        },
-        output,
-    )
-    return spark.read.parquet(table_path(output, "members"))
+    """Applies the snapshot's member changes; returns the members table afterwards.
+
+    Refused changes are stored as ``rejected_changes``.
+    """
+    batch = read_batch(spark, location, "member_changes")
+    output, _ = store_change(
+        spark, location, output, "member_changes", lambda t: changes.apply_member_changes(t, batch), rejected_changes="rejects")
+    return load_tables(spark, output).members
 
 
 def replace_member_attendance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Rebuilds the attendance of members edited in the snapshot's member changes.
 
     Each existing member's highest-seq edit gives the picks. Returns, per replaced member,
-    one row per distinct (member, event, session) of the new rows with its row count.
+    one row per distinct (member, event, session) of the new rows with its row count. Members whose
+    picks are refused are stored as ``skipped_members``.
     """
-    output = output or fresh_folder(spark, "replaced-attendance")
-    t = load_tables(spark, location)
-    picks = changes.latest_edit_picks(t, read_batch(spark, location, "member_changes"))
-    replaced = changes.replace_member_attendance(t, picks)
-    write_tables(
-        {
-            "attendance": replaced.tables.attendance,
-            "replaced_rows": replaced.rows,
-            "skipped_members": replaced.skipped,
-        },
-        output,
-    )
-    rows = spark.read.parquet(table_path(output, "replaced_rows"))
+    batch = read_batch(spark, location, "member_changes")
+    output, change = store_change(
+        spark, location, output, "replaced_attendance",
+        lambda t: changes.replace_member_attendance(t, changes.latest_edit_picks(t, batch)), skipped_members="rejects")
+    rows = update_rows(spark, history(spark, output), "attendance", "replaced_attendance")
+    rows = change.rows.limit(0) if rows is None else rows
     return rows.groupBy("member_id", "event_id", "session_id").agg(
         F.first("status").alias("status"), F.count(F.lit(1)).alias("row_count")
     )
+
+
+def merge_duplicate_members(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merges members who registered more than once; returns the remaining ones with what they took in.
+
+    The stored members keep the ids that they took in, in a column of their own.
+    """
+    source = "merged_members"
+    output, change = store_change(spark, location, output, source, duplicates.merge_duplicate_members)
+    members = update_rows(spark, history(spark, output), "members", source)
+    merged = change.rows.select("id", "merged_ids").limit(0) if members is None else members.select("id", "merged_ids")
+    return duplicates.with_merged_ids(load_tables(spark, output), merged)

@@ -28,9 +28,9 @@ def attendance_selections(spark: SparkSession, location: str) -> DataFrame:
     return lookups.attendance_selections(load_tables(spark, location))
 
 
-def form_questions(spark: SparkSession, location: str) -> DataFrame:
-    """Each form's questions in display order: sort_order (NULL first), then id."""
-    return lookups.form_questions(load_tables(spark, location))
+def form_questions(spark: SparkSession, location: str, form_id: int | None = None) -> DataFrame:
+    """Each form's questions (or one form's) in display order: sort_order (NULL first), then id."""
+    return lookups.form_questions(load_tables(spark, location), form_id)
 
 
 def survey_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -43,9 +43,9 @@ def event_options(spark: SparkSession, location: str) -> DataFrame:
     return lookups.event_options(load_tables(spark, location))
 
 
-def session_options(spark: SparkSession, location: str) -> DataFrame:
-    """Each event's sessions by date text, then name, for pick lists."""
-    return lookups.session_options(load_tables(spark, location))
+def session_options(spark: SparkSession, location: str, event_id: int | None = None) -> DataFrame:
+    """Each event's sessions (or one event's) by date text, then name, for pick lists."""
+    return lookups.session_options(load_tables(spark, location), event_id)
 
 
 def admin_directory(spark: SparkSession, location: str) -> DataFrame:

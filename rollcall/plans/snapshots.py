@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import integrity, sync
+from rollcall.plans import changes, surveys
 from rollcall.schema import WRITE_ORDER, Tables
 from rollcall.session import fresh_folder
 from rollcall.sources.tables import load_tables as read_snapshot
 from rollcall.sources.tables import save_snapshot as write_snapshot
-from rollcall.sources.tables import table_path, table_row_counts
+from rollcall.sources.tables import table_path, table_row_counts, tables_at, write_tables
+from rollcall.sources.updates import continued, history, update_rows
 
 
 def load_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -78,3 +80,35 @@ def repeated_full_event_rows(spark: SparkSession, location: str) -> DataFrame:
     """(member, event) pairs recorded two or more times as whole-event attendance."""
     return integrity.repeated_full_event_rows(read_snapshot(spark, location))
 
+
+
+#: The reports of refused rows that the nightly update writes, and the table whose batch they are of.
+_REFUSED = {"members": "rejected_changes", "attendance": "rejected_marks", "surveys": "rejected_submissions"}
+
+
+def nightly_update(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Applies the day's member changes, check-ins and survey submissions, in this order, and writes the result.
+
+    Each batch meets the tables as the one before left them. They are worked into a snapshot that
+    nobody reads yet; then all eight tables and the refused rows are written whole to the new folder
+    ``output``. Returns each table's rows before and after and the refused rows of its batch.
+    """
+    output = output or fresh_folder(spark, "nightly-update")
+    night = continued(spark, location, "nightly-batches")
+    changes.apply_member_changes(spark, location, night)
+    changes.record_attendance_marks(spark, location, night)
+    surveys.ingest_survey_submissions(spark, location, night)
+    past = history(spark, night)
+    write_snapshot(tables_at(spark, past), output, read_from=location)
+    refused = {table: update_rows(spark, past, report) for table, report in _REFUSED.items()}
+    write_tables({_REFUSED[table]: rows for table, rows in refused.items() if rows is not None}, output)
+
+    def rows_of(t: Tables, name: str) -> DataFrame:
+        return table_row_counts(t).withColumnRenamed("row_count", name)
+
+    counts = [F.struct(F.lit(table).alias("table_name"), F.lit(0 if rows is None else rows.count()).cast("long").alias("refused_rows"))
+              for table, rows in refused.items()]
+    told = spark.range(1).select(F.inline(F.array(*counts)))
+    both = rows_of(read_snapshot(spark, location), "rows_before").join(rows_of(read_snapshot(spark, output), "rows_after"), "table_name")
+    return both.join(told, "table_name", "left").select(
+        "table_name", "rows_before", "rows_after", F.coalesce("refused_rows", F.lit(0)).cast("long").alias("refused_rows"))

@@ -1,8 +1,9 @@
 """Streaming jobs run to the end of the data that has arrived, then read back.
 
-Each job processes everything available under ``location`` (``trigger(availableNow)``)
-into ``output``, keeping its progress there, and returns the job's current result. Calling
-it again with the same ``output`` resumes from the saved progress.
+Each job takes everything available under ``location`` (``trigger(availableNow)``) into the snapshot
+``output``, keeping its progress there, and returns the job's current result. ``output`` may be
+``location`` itself; by default it is a new snapshot that continues it. Calling the job again with the
+same ``output`` resumes from the saved progress.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def attendance_marks_stream(spark: SparkSession, location: str, output: str | No
     """Records arriving check-ins continuously; returns the attendance rows added so far."""
     run = _run(spark, output, "attendance-stream")
     jobs.start_attendance_marks(spark, location, run).awaitTermination()
-    return jobs.added_marks(spark, location, run).select("seq", "member_id", "event_id", "session_id", "status")
+    return jobs.added_marks(spark, run).select("seq", "member_id", "event_id", "session_id", "status")
 
 
 def live_event_attendance_counts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -42,4 +43,4 @@ def member_changes_stream(spark: SparkSession, location: str, output: str | None
     """Applies arriving member changes in seq order; returns the current members."""
     run = _run(spark, output, "member-stream")
     jobs.start_member_changes(spark, location, run).awaitTermination()
-    return jobs.current_members(spark, location, run).select("id", "insert_seq", "full_name_en", "email", "created_at")
+    return jobs.current_members(spark, run).select("id", "insert_seq", "full_name_en", "email", "created_at")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import surveys
-from rollcall.sources.tables import add_rows, added_rows, batch_name, load_tables, read_batch, snapshot_to_extend
+from rollcall.plans.deliveries import store_once
+from rollcall.schema import Tables
+from rollcall.sources.tables import load_tables, read_batch
+from rollcall.sources.updates import continued
 
 
 def classify_questions(spark: SparkSession, location: str) -> DataFrame:
@@ -23,21 +26,24 @@ def orphaned_survey_responses(spark: SparkSession, location: str) -> DataFrame:
     return surveys.orphaned_survey_responses(load_tables(spark, location))
 
 
-def ingest_survey_submissions(spark: SparkSession, location: str, into: str | None = None) -> DataFrame:
-    """Stores the snapshot's posted submissions as survey responses; returns the responses.
+def ingest_survey_submissions(
+    spark: SparkSession, location: str, into: str | None = None, submissions: DataFrame | None = None
+) -> DataFrame:
+    """Stores posted submissions (by default the snapshot's) as survey responses; returns the responses.
 
-    They are added to the snapshot ``into`` (``location`` to add in place; by default a new one with
-    a copy of the table), refused submissions to ``rejected_submissions``. Running the same batch
-    again adds nothing.
+    They are added to the snapshot ``into``: ``location`` itself, or by default a new one that continues
+    it. Refused submissions are stored as ``rejected_submissions``. A submission that an earlier
+    delivery stored is passed over.
     """
-    t, posted = load_tables(spark, location), read_batch(spark, location, "form_submissions")
-    into, batch = snapshot_to_extend(t, ["surveys"], into, "survey-submissions"), batch_name(posted, "submission_id")
-    done = added_rows(spark, into, "surveys", batch)
-    if done is not None:
-        return done
-    result = surveys.ingest_survey_submissions(t, posted, read_batch(spark, location, "form_answers"))
-    add_rows(result.rejects, into, "rejected_submissions", batch)
-    return add_rows(result.responses, into, "surveys", batch)
+    posted = read_batch(spark, location, "form_submissions") if submissions is None else submissions
+    answers = read_batch(spark, location, "form_answers")
+
+    def work(t: Tables, new: DataFrame) -> dict[str, DataFrame]:
+        result = surveys.ingest_survey_submissions(t, new, answers)
+        return {"surveys": result.responses, "rejected_submissions": result.rejects}
+
+    into = into or continued(spark, location, "survey-submissions")
+    return store_once(spark, into, "form_submissions", "surveys", "submission_id", posted, work)
 
 
 def survey_results(spark: SparkSession, location: str) -> DataFrame:

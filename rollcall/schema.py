@@ -7,7 +7,7 @@ is text. Dates stored in text columns stay text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -87,6 +87,16 @@ WRITE_ORDER = [
     "survey_forms", "survey_questions",
 ]
 
+# Order of a table's rows in a written snapshot, so that one event's or form's rows lie together.
+SORTED_BY: dict[str, list[str]] = {
+    "attendance": ["event_id", "session_id", "member_id"],
+    "event_sessions": ["event_id"],
+    "survey_questions": ["survey_form_id"],
+}
+
+# Columns that single rows are looked up by in files sorted otherwise; these get Bloom filters.
+LOOKED_UP_BY: dict[str, list[str]] = {"attendance": ["member_id"]}
+
 # Columns that may not be NULL ('' is allowed).
 REQUIRED: dict[str, list[str]] = {
     "members": ["id", "full_name_en"],
@@ -126,27 +136,46 @@ DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 
-@dataclass(frozen=True)
 class Tables:
-    """An immutable bundle of the eight tables of one snapshot."""
+    """An immutable bundle of the eight tables of one snapshot.
 
-    members: DataFrame
-    org_events: DataFrame
-    event_sessions: DataFrame
-    attendance: DataFrame
-    surveys: DataFrame
-    survey_forms: DataFrame
-    survey_questions: DataFrame
-    admins: DataFrame
+    A table may be given as a function that opens it; it is called when the table is first used, so
+    a job opens only the tables that it reads.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        if set(tables) != set(SCHEMAS):
+            raise TypeError(f"a snapshot has the tables {', '.join(SCHEMAS)}")
+        self._tables = tables
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        table = self._tables[name]
+        if not isinstance(table, DataFrame):
+            table = self._tables[name] = table()
+        return table
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.get(name)
 
     def names(self) -> list[str]:
-        return [f.name for f in fields(self)]
+        return list(SCHEMAS)
 
     def with_tables(self, **changed: DataFrame) -> Tables:
-        return replace(self, **changed)
+        return Tables(**{**self._tables, **changed})
+
+    def edited(self, added: dict[str, DataFrame], removed: dict[str, DataFrame] | None = None) -> Tables:
+        """The tables without the ``removed`` ids and with the ``added`` rows; both may name others too."""
+        tables = {}
+        for name in SCHEMAS:
+            table = self._tables[name]
+            if removed and name in removed:
+                table = self.get(name).join(removed[name].select("id"), "id", "left_anti")
+            if name in added:
+                table = (table if isinstance(table, DataFrame) else self.get(name)).unionByName(conform(added[name], name))
+            tables[name] = table
+        return Tables(**tables)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Streaming reads of raw batches, and reading back what streaming jobs wrote."""
+"""Streaming reads of raw batches."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.schema import BATCH_SCHEMAS
 
@@ -24,23 +22,3 @@ def read_stream(spark: SparkSession, location: str, name: str, files_per_trigger
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_source(location, name))
-
-
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing was written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def one_attempt_per_epoch(df: DataFrame) -> DataFrame:
-    """Rows of a single committed attempt per epoch.
-
-    A micro-batch replayed after a restart holds the same rows as its first attempt, so
-    any committed attempt stands for the epoch; the lowest is taken.
-    """
-    chosen = df.select("epoch", "attempt").distinct().groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["epoch", "attempt"], "left_semi")

@@ -2,94 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollcall.schema import BATCH_SCHEMAS, SCHEMAS, WRITE_ORDER, Tables
-from rollcall.session import fresh_folder
+from rollcall.schema import BATCH_SCHEMAS, LOOKED_UP_BY, SCHEMAS, SORTED_BY, WRITE_ORDER, Tables
+from rollcall.sources.updates import History, history, with_updates
 
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | None, fmt: str) -> DataFrame | None:
-    reader = spark.read.format(fmt)
-    try:
-        return (reader.schema(schema) if schema else reader).load(path)
-    except AnalysisException as err:
-        absent = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")  # the last: a folder without files
-        if not any(sign in str(err) for sign in absent):
-            raise
-        return None
-
-
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one table with its declared schema, together with the rows that jobs added to it.
-
-    A table whose files are absent reads empty.
-    """
-    schema = SCHEMAS.get(name) or BATCH_SCHEMAS[name]
-    parts = [_read(spark, table_path(location, part, fmt), schema, fmt) for part in (name, _added(name))]
-    parts = [part.select(schema.fieldNames()) for part in parts if part is not None]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
-
-
-def _added(name: str) -> str:
-    return f"{name}_added"
-
+    """Reads one table with its declared schema and all updates; one whose files are absent reads empty."""
+    return with_updates(spark, history(spark, location), name, SCHEMAS.get(name) or BATCH_SCHEMAS[name], fmt)
 
-def batch_name(batch: DataFrame, key: str = "seq") -> str:
-    """A name that the same batch always gets, whatever its order and its repeated rows."""
-    keys = batch.select(key).distinct()
-    count, low, high, mixed = keys.agg(F.count(key), F.min(key), F.max(key), F.bit_xor(F.xxhash64(key))).first()
-    return f"rows-{count}-{low}-{high}-{mixed or 0:x}"
 
+def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
+    """The eight tables of a snapshot, each typed by its declared schema, none inferred.
 
-def added_rows(spark: SparkSession, location: str, name: str, batch: str) -> DataFrame | None:
-    """The rows that ``batch`` added to a table, or None if it added none so far."""
-    rows = _read(spark, table_path(location, _added(name)), None, "parquet")
-    if rows is None:
-        return None
-    rows = rows.where(F.col("batch") == batch)
-    return None if rows.isEmpty() else rows.drop("batch")
-
-
-def add_rows(rows: DataFrame, location: str, name: str, batch: str) -> DataFrame:
-    """Adds the rows of ``batch`` to a table of the snapshot, once; returns what is stored.
-
-    They lie in files of their own beside the table, which is never rewritten and may be a single
-    file. If the batch is there already, nothing is written. ``rows`` may have more columns than
-    the table; they are stored for the reports of the job.
+    A table is opened when it is first used. All show the snapshot as it is now, whatever is
+    added to it later.
     """
-    stored = added_rows(rows.sparkSession, location, name, batch)
-    if stored is None:
-        marked = rows.withColumn("batch", F.lit(batch))
-        marked.write.mode("append").partitionBy("batch").parquet(table_path(location, _added(name)))
-        stored = added_rows(rows.sparkSession, location, name, batch)
-    return rows.limit(0) if stored is None else stored.select(rows.columns)
+    return tables_at(spark, history(spark, location), fmt)
 
 
-def snapshot_to_extend(t: Tables, names: list[str], into: str | None, label: str) -> str:
-    """``into``, or a new folder that starts with a copy of the named tables."""
-    if into is None:
-        into = fresh_folder(t.members.sparkSession, label)
-        write_tables({name: t.get(name) for name in names}, into)
-    return into
-
-
-def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
-    """The eight tables of a snapshot, each typed by its declared schema, none inferred."""
-    return Tables(**{name: read_table(spark, location, name, fmt) for name in SCHEMAS})
+def tables_at(spark: SparkSession, past: History, fmt: str = "parquet") -> Tables:
+    """The tables as they were when ``past`` was read."""
+    return Tables(**{name: partial(with_updates, spark, past, name, schema, fmt) for name, schema in SCHEMAS.items()})
 
 
 def read_batch(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A raw batch (form posts, answers, member edits, check-ins) with its declared schema."""
-    return read_table(spark, location, name, fmt)
+    return with_updates(spark, History(location.rstrip("/")), name, BATCH_SCHEMAS[name], fmt)
 
 
 def table_row_counts(t: Tables) -> DataFrame:
@@ -109,7 +56,9 @@ def table_row_counts(t: Tables) -> DataFrame:
 def save_snapshot(t: Tables, location: str, read_from: str | None = None, fmt: str = "parquet") -> list[tuple[str, int, int]]:
     """Writes every table whole into the new folder ``location``, parents before children.
 
-    The folder must not exist yet, so a snapshot is never written over the one being read.
+    The folder must not exist yet, so a snapshot is never written over the one being read. Rows are
+    sorted so that those of one event or form lie together, and files can be skipped when one
+    event's, form's or member's rows are read.
     Returns (table_name, write_order, written_rows), counted from the files just written.
     """
     if read_from is not None and read_from.rstrip("/") == location.rstrip("/"):
@@ -118,7 +67,12 @@ def save_snapshot(t: Tables, location: str, read_from: str | None = None, fmt: s
     report = []
     for order, name in enumerate(WRITE_ORDER, start=1):
         path = table_path(location, name, fmt)
-        t.get(name).write.mode("errorifexists").format(fmt).save(path)
+        rows, keys = t.get(name), SORTED_BY.get(name)
+        if keys:
+            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in LOOKED_UP_BY.get(name, [])}
+        options = {"parquet.bloom.filter.adaptive.enabled": "true", **filters} if filters and fmt == "parquet" else {}
+        rows.write.mode("errorifexists").format(fmt).options(**options).save(path)
         written = spark.read.format(fmt).schema(SCHEMAS[name]).load(path).count()
         report.append((name, order, written))
     return report

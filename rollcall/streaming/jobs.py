@@ -1,126 +1,78 @@
 """Continuous versions of the batch jobs, with Structured Streaming.
 
-Each stream reads arriving batch files with their declared schema and drops copies by key
-with ``dropDuplicates`` kept in the state store, with no watermark: a copy is dropped
-however late it arrives, and lateness never drops a row. Progress (offsets and state) lives
-in the checkpoint folder, so a stopped job restarts where it left off.
-
-* Check-ins go through stream-static joins only and land in Spark's exactly-once Parquet
-  file sink, tagged by kind. Which of two marks of the same session wins depends on seq,
-  not on arrival, so the added rows are read as the lowest seq per (member, event, session).
-* Live per-event counts keep their distinct keys in the state store and write per-batch
-  increments. Survey submissions and member changes need a per-batch aggregation. All three
-  use ``foreachBatch``. Each epoch is written under its own attempt folder and readers take one
-  committed attempt per epoch, so a replayed epoch is never counted twice and nothing is
-  ever deleted.
+Each stream reads arriving batch files and takes every micro-batch into a snapshot, by the code of the
+batch job. The snapshot remembers the keys of what it stored, so a copy is passed over however late
+it arrives, a micro-batch that runs again after a restart adds nothing, and no state grows beside the
+snapshot. Offsets are kept in the snapshot's folder. A row's id is fixed when it is stored.
+
+Which of two check-ins of the same session counts as the stored one depends on seq, not on arrival:
+``added_marks`` says which. Member changes take effect in seq order too: when one arrives, the members
+that it touches are worked out again from their own changes.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import rows_of
 from rollcall.functions.numbering import assign_ids, high_water
-from rollcall.operators import changes, surveys
-from rollcall.schema import STANDARD_FIELDS
+from rollcall.operators import changes
+from rollcall.plans.changes import record_attendance_marks
+from rollcall.plans.deliveries import store_once, stored_rows
+from rollcall.plans.surveys import ingest_survey_submissions
+from rollcall.schema import BATCH_SCHEMAS, STANDARD_FIELDS, Tables
 from rollcall.session import cut_lineage
-from rollcall.sources.streams import one_attempt_per_epoch, read_if_present, read_stream
-from rollcall.sources.tables import load_tables, read_batch
+from rollcall.sources.streams import read_stream
+from rollcall.sources.tables import load_tables, tables_at
+from rollcall.sources.updates import NUMBER, continued, history, turn, update_rows, write_update
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a streaming job keeps its progress and its output."""
+    """The snapshot that a stream updates, which also keeps the stream's progress."""
 
     output: str
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.output.rstrip('/')}/_progress"
 
-    def path(self, name: str) -> str:
-        return f"{self.output.rstrip('/')}/{name}"
+def _start(spark: SparkSession, location: str, name: str, stream: DataFrame, handle, run: StreamRun, once: bool):
+    """Starts ``handle`` on every micro-batch. The snapshot begins as the one at ``location``, or is that one."""
+    if run.output.rstrip("/") != location.rstrip("/"):
+        continued(spark, location, name, run.output)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run.output.rstrip('/')}/_progress/{name}")
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()
 
 
-def _start(writer, run: StreamRun, once: bool):
-    writer = writer.option("checkpointLocation", run.checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def _attempt_path(run: StreamRun, name: str, epoch: int, attempt: str) -> str:
-    return run.path(f"{name}/epoch={epoch}/attempt={attempt}")
-
-
-def _new_attempt() -> str:
-    """A fresh attempt name; the letter keeps it from being read back as a number."""
-    return "a" + uuid.uuid4().hex
+def _stored(spark: SparkSession, run: StreamRun, source: str, name: str, schema: str) -> DataFrame:
+    rows = stored_rows(spark, run.output, source, name)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 # Check-ins -------------------------------------------------------------------------------
 
-MARK_SCHEMA = "seq bigint, member_id bigint, event_id bigint, session_id bigint, reason string, kind string"
+_MARK = "seq bigint, id bigint, member_id bigint, event_id bigint, session_id bigint, status string"
 
 
 def start_attendance_marks(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
-    """Starts recording check-ins from ``location``'s ``attendance_marks`` as they arrive.
-
-    Each distinct mark lands once in the file sink as 'rejected' (with a reason),
-    'whole_event', 'recorded' (its session row is already in attendance) or 'session'.
-    """
-    t = load_tables(spark, location)
-    marks = read_stream(spark, location, "attendance_marks", files_per_trigger).dropDuplicates(["seq"])
-    checked = changes.check_marks(t, marks)
-    recorded = (
-        t.attendance.filter(F.col("session_id").isNotNull())
-        .select("member_id", "event_id", "session_id").distinct()
-        .withColumn("__recorded", F.lit(True))
-    )
-    tagged = checked.join(recorded, ["member_id", "event_id", "session_id"], "left").select(
-        "seq", "member_id", "event_id", "session_id", "reason",
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.col("session_id").isNull(), F.lit("whole_event"))
-        .when(F.col("__recorded").isNotNull(), F.lit("recorded"))
-        .otherwise(F.lit("session")).alias("kind"),
-    )
-    writer = tagged.writeStream.format("parquet").partitionBy("kind").outputMode("append")
-    return _start(writer.option("path", run.path("marks")), run, once)
-
+    """Starts recording check-ins from ``location``'s ``attendance_marks`` in attendance as they arrive."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        record_attendance_marks(spark, location, run.output, batch)
 
-def checked_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_if_present(spark, run.path("marks"), MARK_SCHEMA)
+    return _start(spark, location, "attendance_marks", read_stream(spark, location, "attendance_marks", files_per_trigger), handle, run, once)
 
 
-def added_marks(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
-    """Attendance rows the check-ins recorded so far: every whole-event mark, and the lowest
-    seq of each new (member, event, session). Ids are the table's largest id plus seq."""
-    marks = checked_marks(spark, run)
-    whole = marks.filter(F.col("kind") == "whole_event").select("seq", "member_id", "event_id", "session_id")
-    firsts = (
-        marks.filter(F.col("kind") == "session")
-        .groupBy("member_id", "event_id", "session_id").agg(F.min("seq").alias("seq"))
-    )
-    after = high_water(load_tables(spark, location).attendance)
-    return whole.unionByName(firsts).select(
-        "seq", (F.lit(after) + F.col("seq")).alias("id"), "member_id", "event_id", "session_id",
-        F.lit("Present").alias("status"),
-    )
+def added_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The attendance rows that check-ins added so far, each with the lowest seq that asked for it."""
+    stored = _stored(spark, run, "attendance_marks", "attendance", _MARK).select(*[c.split()[0] for c in _MARK.split(", ")])
+    key = ["member_id", "event_id", "session_id"]
+    again = _stored(spark, run, "attendance_marks", "ignored_marks", _MARK).groupBy(*key).agg(F.min("seq").alias("__seq"))
+    return stored.join(again, key, "left").withColumn("seq", F.least("seq", "__seq")).select(*stored.columns)
 
 
 def rejected_marks(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return checked_marks(spark, run).filter(F.col("kind") == "rejected").select("seq", "reason")
-
-
-def current_attendance(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
-    """The attendance table with the check-ins recorded so far appended."""
-    t = load_tables(spark, location)
-    added = added_marks(spark, location, run).select(
-        "id", "member_id", "event_id", "session_id", "status", F.lit(None).cast("string").alias("notes")
-    )
-    return t.attendance.unionByName(added)
+    return _stored(spark, run, "attendance_marks", "rejected_marks", "seq bigint, reason string").select("seq", "reason")
 
 
 def start_live_counts(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
@@ -129,7 +81,7 @@ def start_live_counts(spark: SparkSession, location: str, run: StreamRun, once:
     A mark counts when the check-in job would add it. Counted marks are deduplicated in the
     state store by their key (the seq of a whole-event mark, the (member, event, session) of
     a session mark), and a second deduplication by (event, member) flags the first counted
-    mark of each attendee. Each micro-batch writes only its per-event increments; all state
+    mark of each attendee. Each micro-batch stores only its per-event increments; all state
     is keyed by member, so a popular event is spread over many keys.
     """
     t = load_tables(spark, location)
@@ -154,29 +106,22 @@ def start_live_counts(spark: SparkSession, location: str, run: StreamRun, once:
     tagged = counted.withColumn("__first", F.lit(False)).unionByName(firsts.withColumn("__first", F.lit(True)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        attempt = _new_attempt()
         increments = batch.groupBy("event_id").agg(
             F.count(F.when(~F.col("__first"), 1)).alias("checkins"),
             F.count(F.when(F.col("__first"), 1)).alias("distinct_members"),
             F.count(F.when(~F.col("__first") & F.col("session_id").isNull(), 1)).alias("full_event_checkins"),
-        )
-        increments.write.parquet(_attempt_path(run, "event_increments", epoch, attempt))
-
-    return _start(tagged.writeStream.foreachBatch(handle), run, once)
-
+        ).withColumn("epoch", F.lit(epoch))
+        store_once(spark, run.output, "live_counts", "event_increments", "epoch", increments, lambda _, new: {"event_increments": new})
 
-COUNT_SCHEMA = "event_id bigint, checkins bigint, distinct_members bigint, full_event_checkins bigint, epoch int, attempt string"
+    return _start(spark, location, "live_counts", tagged, handle, run, once)
 
 
 def live_event_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Per event with counted check-ins so far: check-ins, distinct members and whole-event
     check-ins, summed from the per-batch increments."""
-    increments = one_attempt_per_epoch(read_if_present(spark, run.path("event_increments"), COUNT_SCHEMA))
-    return increments.groupBy("event_id").agg(
-        F.sum("checkins").cast("long").alias("checkins"),
-        F.sum("distinct_members").cast("long").alias("distinct_members"),
-        F.sum("full_event_checkins").cast("long").alias("full_event_checkins"),
-    )
+    counts = ["checkins", "distinct_members", "full_event_checkins"]
+    increments = _stored(spark, run, "live_counts", "event_increments", "event_id bigint, " + ", ".join(f"{c} bigint" for c in counts))
+    return increments.groupBy("event_id").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 # Survey submissions ----------------------------------------------------------------------
@@ -185,109 +130,113 @@ RESPONSE_COLUMNS = ["id", "submission_id", "survey_name", "response_time", *STAN
 
 
 def start_survey_submissions(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
-    """Starts turning arriving submissions into stored responses.
-
-    Answers, questions and forms are static. Response ids are the responses' largest id plus
-    the submission id: distinct, and independent of arrival order.
-    """
-    t = load_tables(spark, location)
-    answers = read_batch(spark, location, "form_answers")
-    after = high_water(t.surveys)
-    subs = read_stream(spark, location, "form_submissions", files_per_trigger).dropDuplicates(["submission_id"])
-
+    """Starts storing arriving submissions as survey responses. Answers, questions and forms are static."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        attempt = _new_attempt()
-        responses, rejects = surveys.responses_from_submissions(t, batch, answers)
-        responses = responses.withColumn("id", F.lit(after) + F.col("submission_id")).select(*RESPONSE_COLUMNS)
-        responses.write.parquet(_attempt_path(run, "responses", epoch, attempt))
-        rejects.write.parquet(_attempt_path(run, "rejected_submissions", epoch, attempt))
+        ingest_survey_submissions(spark, location, run.output, batch)
 
-    return _start(subs.writeStream.foreachBatch(handle), run, once)
+    return _start(spark, location, "form_submissions", read_stream(spark, location, "form_submissions", files_per_trigger), handle, run, once)
 
 
 def stored_responses(spark: SparkSession, run: StreamRun) -> DataFrame:
-    schema = "id bigint, submission_id bigint, survey_name string, response_time string, " + ", ".join(
-        f"{c} string" for c in STANDARD_FIELDS
-    ) + ", raw_answers string, epoch int, attempt string"
-    rows = read_if_present(spark, run.path("responses"), schema)
-    return one_attempt_per_epoch(rows).select(*RESPONSE_COLUMNS)
+    schema = ", ".join(f"{c} {'bigint' if c in ('id', 'submission_id') else 'string'}" for c in RESPONSE_COLUMNS)
+    return _stored(spark, run, "form_submissions", "surveys", schema).select(*RESPONSE_COLUMNS)
 
 
 def rejected_submissions(spark: SparkSession, run: StreamRun) -> DataFrame:
-    rows = read_if_present(spark, run.path("rejected_submissions"), "submission_id bigint, form_id bigint, reason string, epoch int, attempt string")
-    return one_attempt_per_epoch(rows).select("submission_id", "form_id", "reason")
+    schema = "submission_id bigint, form_id bigint, reason string"
+    return _stored(spark, run, "form_submissions", "rejected_submissions", schema).select("submission_id", "form_id", "reason")
 
 
 # Member changes --------------------------------------------------------------------------
 
+_SOURCE = "member_stream"
+_OWNERS = "insert_seq bigint, member_id bigint, id bigint"
+
 
 def start_member_changes(spark: SparkSession, location: str, run: StreamRun, once: bool = True, files_per_trigger: int | None = None):
     """Starts applying arriving member changes, keeping members and attendance current.
 
-    Changes take effect in seq order whatever their arrival. Each micro-batch adds its distinct
-    changes to a log, and the tables follow from the starting snapshot and the whole log. An
-    inserted member gets an id when first written and keeps it for good, even if an earlier insert
-    arrives later. Changes name inserted members by the ids of the batch job; those are worked out
-    anew each time and never shown. The tables and the refused changes are written for the epoch.
+    Changes name inserted members by the ids that the batch job would give them: by rank among all
+    inserts. A late insert moves the ranks after it. What stays is the id under which a member is
+    stored. Both are kept for each inserted member, as ``member_owners``.
+
+    For each micro-batch, the members that it names or inserts, and those whose rank moved, are worked
+    out again from the tables at ``location`` and all their changes so far. Only their rows are
+    written. So the work follows what arrives; of older changes only keys are looked through.
     """
     base = load_tables(spark, location)
-    base_high = high_water(base.members)
-    log_schema = read_batch(spark, location, "member_changes").schema
-    stream = read_stream(spark, location, "member_changes", files_per_trigger).dropDuplicates(["seq"])
+    high = high_water(base.members)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        attempt = _new_attempt()
-        batch.write.parquet(_attempt_path(run, "change_log", epoch, attempt))
-        log = one_attempt_per_epoch(spark.read.parquet(run.path("change_log"))).select(*log_schema.fieldNames())
-        change = changes.apply_member_changes(base, log)
-        inserted = cut_lineage(change.inserted.withColumnRenamed("member_id", "batch_id"))
-
-        known = _member_ids(spark, run, before=epoch)
-        new = inserted.join(known, "insert_seq", "left_anti").select("insert_seq")
-        after = max(base_high, high_water(known))
-        assign_ids(new, after, [F.col("insert_seq").asc()]).write.parquet(_attempt_path(run, "member_ids", epoch, attempt))
-        known = known.unionByName(spark.read.parquet(_attempt_path(run, "member_ids", epoch, attempt)))
-        ids = cut_lineage(inserted.join(known.withColumnRenamed("id", "given_id"), "insert_seq"))
-
-        members = change.rows.join(ids, F.col("id") == F.col("batch_id"), "left")
-        members = members.withColumn("id", F.coalesce("given_id", "id")).drop("given_id", "batch_id")
-        attendance = change.tables.attendance.join(ids.drop("insert_seq"), F.col("member_id") == F.col("batch_id"), "left")
-        attendance = attendance.withColumn("member_id", F.coalesce("given_id", "member_id")).drop("given_id", "batch_id")
-        members.select(*change.rows.columns, "insert_seq").write.parquet(_attempt_path(run, "members", epoch, attempt))
-        attendance.write.parquet(_attempt_path(run, "attendance", epoch, attempt))
-        change.rejects.write.parquet(_attempt_path(run, "rejected_changes", epoch, attempt))
-        done = spark.createDataFrame([(epoch, attempt)], "epoch int, attempt string")
-        done.write.parquet(_attempt_path(run, "committed", epoch, attempt))
-
-    return _start(stream.writeStream.foreachBatch(handle), run, once)
-
-
-def _member_ids(spark: SparkSession, run: StreamRun, before: int) -> DataFrame:
-    """(insert_seq, id) of every member inserted in an earlier epoch."""
-    rows = read_if_present(spark, run.path("member_ids"), "insert_seq bigint, id bigint, epoch int, attempt string")
-    return one_attempt_per_epoch(rows.filter(F.col("epoch") < before)).select("insert_seq", "id")
-
-
-def _latest_state(spark: SparkSession, run: StreamRun) -> dict | None:
-    """The newest epoch whose tables are complete, and the attempt that wrote them."""
-    done = read_if_present(spark, run.path("committed"), "epoch int, attempt string")
-    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    latest = chosen.orderBy(F.col("epoch").desc()).limit(1).collect()
-    return latest[0].asDict() if latest else None
-
-
-def current_members(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
+        with turn:
+            _apply_arrived(spark, run, base, high, batch)
+
+    return _start(spark, location, "member_changes", read_stream(spark, location, "member_changes", files_per_trigger), handle, run, once)
+
+
+def _apply_arrived(spark: SparkSession, run: StreamRun, base: Tables, high: int, batch: DataFrame) -> None:
+    past = history(spark, run.output)
+    columns = [*BATCH_SCHEMAS["member_changes"].fieldNames(), "inserts"]
+    log, owners = (update_rows(spark, past, name, _SOURCE) for name in ("member_change_log", "member_owners"))
+    owners = spark.createDataFrame([], f"{_OWNERS}, {NUMBER} int") if owners is None else owners
+
+    new = batch.dropDuplicates(["seq"])
+    new = new if log is None else new.join(log.select("seq"), "seq", "left_anti")
+    new = new.join(changes.bad_pick_seqs(new.where("action = 'insert'"), base.org_events), "seq", "left")
+    new = cut_lineage(new.withColumn("inserts", (F.col("action") == "insert") & F.col("__bad_pick").isNull()).select(*columns))
+    log = new if log is None else log.select(*columns).unionByName(new)
+
+    # Inserts from the first new one on: their rank, and the id that they have or now get.
+    first = new.where("inserts").agg(F.min("seq")).first()[0]
+    moved = spark.createDataFrame([], _OWNERS)
+    if first is not None:
+        later = log.where(F.col("inserts") & (F.col("seq") >= first)).select(F.col("seq").alias("insert_seq"))
+        before = log.where(F.col("inserts") & (F.col("seq") < first)).count()
+        ranked = cut_lineage(assign_ids(later, high + before, [F.col("insert_seq").asc()], name="member_id"))
+        ranked = ranked.join(owners.select("insert_seq", "id").distinct(), "insert_seq", "left")
+        given = assign_ids(ranked.where("id is null").drop("id"), max(high, high_water(owners)), [F.col("insert_seq").asc()])
+        moved = cut_lineage(ranked.where("id is not null").unionByName(given))
+
+    named = new.where(F.col("action").isin("edit", "delete") & F.col("member_id").isNotNull()).select("member_id")
+    touched = cut_lineage(named.union(moved.select("member_id")).distinct())
+    # Of the members that ever had a rank, the one stored last has it now.
+    holders = rows_of(owners, touched, "member_id").join(moved, "member_id", "left_anti").groupBy("member_id")
+    holders = holders.agg(F.max(F.struct(NUMBER, "insert_seq", "id")).alias("last")).select("last.insert_seq", "member_id", "last.id")
+    holders = cut_lineage(holders.unionByName(moved.select("insert_seq", "member_id", "id")))
+
+    theirs = rows_of(log.where(F.col("action").isin("edit", "delete")), touched, "member_id")
+    inserts = log.where("inserts").drop("member_id").join(holders.select(F.col("insert_seq").alias("seq"), "member_id"), "seq")
+    others = new.where(~F.col("inserts") & (F.col("member_id").isNull() | ~F.col("action").isin("edit", "delete")))
+    told = cut_lineage(theirs.unionByName(inserts).unionByName(others))
+    part = base.with_tables(
+        members=rows_of(base.members, touched.withColumnRenamed("member_id", "id"), "id"),
+        attendance=rows_of(base.attendance, touched, "member_id"))
+    now = tables_at(spark, past)
+    change = changes.apply_member_changes(part, told.drop("inserts"), numbered=True, attendance_after=high_water(now.attendance))
+
+    ids = holders.select("member_id", F.col("id").alias("given"))
+    def stored_as(rows: DataFrame, column: str) -> DataFrame:
+        found = rows.join(ids.withColumnRenamed("member_id", column), column, "left")
+        return found.withColumn(column, F.coalesce("given", column)).select(*rows.columns)
+
+    gone = cut_lineage(stored_as(touched, "member_id"))
+    write_update(
+        spark, run.output, past, _SOURCE,
+        {"members": stored_as(change.tables.members, "id"), "attendance": stored_as(change.tables.attendance, "member_id"),
+         "member_owners": moved, "member_change_log": new,
+         "change_outcomes": told.select("seq").join(change.rejects, "seq", "left")},
+        {"members": gone.withColumnRenamed("member_id", "id"), "attendance": rows_of(now.attendance, gone, "member_id")})
+
+
+def current_members(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Members after every change applied so far, with the seq of the insert that created
     each new member (NULL for members that existed before)."""
-    state = _latest_state(spark, run)
-    if state is None:
-        return load_tables(spark, location).members.withColumn("insert_seq", F.lit(None).cast("long"))
-    return spark.read.parquet(_attempt_path(run, "members", state["epoch"], state["attempt"]))
-
+    inserted = _stored(spark, run, _SOURCE, "member_owners", _OWNERS).select("id", "insert_seq").distinct()
+    return load_tables(spark, run.output).members.join(inserted, "id", "left")
 
-def current_member_attendance(spark: SparkSession, location: str, run: StreamRun) -> DataFrame:
-    state = _latest_state(spark, run)
-    if state is None:
-        return load_tables(spark, location).attendance
-    return spark.read.parquet(_attempt_path(run, "attendance", state["epoch"], state["attempt"]))
 
+def rejected_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """(seq, reason) of the changes that are refused as things stand; a late change can alter that."""
+    told = _stored(spark, run, _SOURCE, "change_outcomes", f"seq bigint, reason string, {NUMBER} int")
+    last = told.groupBy("seq").agg(F.max(F.struct(NUMBER, "reason")).alias("last"))
+    return last.select("seq", "last.reason").where("reason is not null")

@@ -61,4 +61,4 @@ def test_replace_member_attendance_equals_replay(spark, request, folder):
     want = Counter((a["member_id"], a["event_id"], a["session_id"]) for a in want_attendance)
     assert got == want
     assert {r["member_id"] for r in _dicts(result.rows)} <= replaced
-    assert {r["member_id"] for r in _dicts(result.skipped)} == {ch["member_id"] for ch in edits if ch["seq"] in rejected}
+    assert {r["member_id"] for r in _dicts(result.rejects)} == {ch["member_id"] for ch in edits if ch["seq"] in rejected}

@@ -64,13 +64,16 @@ def test_attendance_marks_stream_survives_restart(spark, request, scratch, sourc
 
     batch = changes.record_attendance(load_tables(spark, data), read_batch(spark, data, "attendance_marks"))
     cols = ["seq", "member_id", "event_id", "session_id"]
-    got = sorted(tuple(r) for r in jobs.added_marks(spark, folder, run).select(*cols).collect())
+    got = sorted(tuple(r) for r in jobs.added_marks(spark, run).select(*cols).collect())
     want = sorted(tuple(r) for r in batch.rows.select(*cols).collect())
     assert got == want
     got_rejects = sorted(tuple(r) for r in jobs.rejected_marks(spark, run).collect())
     want_rejects = sorted(tuple(r) for r in batch.rejects.collect())
     assert got_rejects == want_rejects
-    ids = [r["id"] for r in jobs.added_marks(spark, folder, run).collect()]
+    table = load_tables(spark, run.output).attendance
+    assert table.count() == load_tables(spark, data).attendance.count() + len(want)
+    ids = [r["id"] for r in jobs.added_marks(spark, run).collect()]
+    assert table.where(F.col("id").isin(ids)).count() == len(want)
     assert len(ids) == len(set(ids))
     assert min(ids) > load_tables(spark, data).attendance.agg(F.max("id")).first()[0]
 
@@ -101,6 +104,7 @@ def test_survey_submissions_stream_survives_restart(spark, request, scratch, sou
     got = sorted(tuple(r) for r in jobs.stored_responses(spark, run).drop("id").collect())
     want = sorted(tuple(r) for r in batch.responses.drop("id").collect())
     assert got == want
+    assert load_tables(spark, run.output).surveys.count() == load_tables(spark, data).surveys.count() + len(want)
     assert sorted(r[0] for r in jobs.rejected_submissions(spark, run).select("submission_id").collect()) == sorted(
         r[0] for r in batch.rejects.select("submission_id").collect()
     )
@@ -114,10 +118,10 @@ def test_member_changes_stream_survives_restart(spark, request, scratch, source,
     folder, later = _landing(data, scratch, "member_changes", "seq", f"landing-members-{label}", in_order)
     run = jobs.StreamRun(os.path.join(scratch, f"members-run-{label}"))
     jobs.start_member_changes(spark, folder, run).awaitTermination()
-    first = {r["insert_seq"]: r["id"] for r in jobs.current_members(spark, folder, run).filter("insert_seq is not null").collect()}
+    first = {r["insert_seq"]: r["id"] for r in jobs.current_members(spark, run).filter("insert_seq is not null").collect()}
     _land(later, folder, "member_changes")
     jobs.start_member_changes(spark, folder, run).awaitTermination()
-    now = jobs.current_members(spark, folder, run).filter("insert_seq is not null").select("insert_seq", "id").collect()
+    now = jobs.current_members(spark, run).filter("insert_seq is not null").select("insert_seq", "id").collect()
     given = {r["insert_seq"]: r["id"] for r in now}
     assert len(given) > len(first) > 0 and len(set(given.values())) == len(given)
     # An id once written stays with its person, also when earlier inserts arrive later.
@@ -125,14 +129,18 @@ def test_member_changes_stream_survives_restart(spark, request, scratch, source,
 
     batch = changes.apply_member_changes(load_tables(spark, data), read_batch(spark, data, "member_changes"))
     renamed = {r["member_id"]: given.get(r["insert_seq"]) for r in batch.inserted.collect()}
-    got = sorted((tuple(r) for r in jobs.current_members(spark, folder, run).drop("insert_seq").collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.current_members(spark, run).drop("insert_seq").collect()), key=repr)
     want = sorted(((renamed.get(r[0], r[0]), *r[1:]) for r in map(tuple, batch.rows.collect())), key=repr)
     assert got == want
     cols = ["member_id", "event_id", "session_id", "status"]
-    got_att = sorted((tuple(r) for r in jobs.current_member_attendance(spark, folder, run).select(*cols).collect()), key=repr)
+    got_att = sorted((tuple(r) for r in load_tables(spark, run.output).attendance.select(*cols).collect()), key=repr)
     want_att = sorted(
         ((renamed.get(r[0], r[0]), *r[1:]) for r in map(tuple, batch.tables.attendance.select(*cols).collect())), key=repr)
     assert got_att == want_att
+    rejected = {r["seq"] for r in jobs.rejected_changes(spark, run).collect()}
+    assert rejected == {r["seq"] for r in batch.rejects.collect()}
+    row_ids = [r["id"] for r in load_tables(spark, run.output).attendance.select("id").collect()]
+    assert len(row_ids) == len(set(row_ids))
 
 
 def test_stream_jobs_run_on_a_plain_snapshot(spark, sf01, scratch):
