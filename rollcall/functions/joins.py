@@ -41,3 +41,16 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str, row_id: str, how:
 def rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among ``keys``. Few keys are sent to the rows, which then stay where they are."""
     return rows.join(F.broadcast(keys) if is_small(keys) else keys, key, "left_semi")
+
+
+def join_counted(rows: DataFrame, parents: DataFrame, key: str, count: str) -> DataFrame:
+    """Joins rows with parents that say in ``count`` how many rows each has, however uneven that is.
+
+    Parents with very many rows, of which there can be 10,000 at most, are sent to every task. Only
+    the others' rows are shuffled. ``count`` isn't kept.
+    """
+    total = parents.agg(F.sum(count)).first()[0] or 0
+    popular = F.col(count) > max(1000, total // 10_000)
+    few = F.broadcast(parents.where(popular).drop(count))
+    rest = rows.join(F.broadcast(parents.where(popular).select(key)), key, "left_anti")
+    return rows.join(few, key).unionByName(rest.join(parents.where(~popular).drop(count), key))

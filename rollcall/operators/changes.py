@@ -440,7 +440,7 @@ def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False,
     ])
     newest = writes.groupBy("member_id").agg(F.max("seq").alias("seq"))
     last = cut_lineage(writes.join(newest, ["member_id", "seq"], "left_semi"))
-    deleted = first_delete.select("member_id")
+    deleted = named.where(F.col("__accepted") & (F.col("action") == "delete")).select("member_id")
 
     last_fields = last.select(
         F.col("member_id").alias("id"), *[_filled(c).alias(c) for c in MEMBER_FIELDS]
@@ -456,7 +456,7 @@ def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False,
     attendance_after = high_water(t.attendance) if attendance_after is None else attendance_after
     rebuilt = _attendance_rows(rebuilt_attendance(survivors, t.event_sessions), attendance_after)
     # Only these members' rows are read closely and replaced; nothing else is written again.
-    touched = cut_lineage(_union([last.select("member_id"), deleted]).distinct())
+    touched = _union([last.select("member_id"), deleted]).distinct()
     added = {"members": written, "attendance": rebuilt}
     removed = {"members": touched.withColumnRenamed("member_id", "id"), "attendance": rows_of(t.attendance, touched, "member_id")}
     tables = t.edited(added, removed)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -88,8 +89,15 @@ def history(spark: SparkSession, location: str) -> History:
     return found
 
 
-def _enter(spark: SparkSession, location: str, *entry: object) -> None:
-    spark.createDataFrame([entry], _LIST).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/updates.parquet")
+def _enter(
+    spark: SparkSession, location: str, number: int, continues: str | None = None, folder: str | None = None,
+    source: str | None = None, added: Sequence[str] = (), removed: Sequence[str] = (),
+) -> None:
+    """Adds one line to a snapshot's list of updates."""
+    values = [number, continues, folder, source, F.array(*map(F.lit, added)), F.array(*map(F.lit, removed))]
+    kinds = [column.split() for column in _LIST.split(", ")]
+    line = spark.range(0, 1, 1, 1).select([F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(values, kinds)])
+    line.write.mode("append").parquet(f"{location.rstrip('/')}/updates.parquet")
 
 
 def continued(spark: SparkSession, location: str, label: str, folder: str | None = None) -> str:
@@ -100,7 +108,7 @@ def continued(spark: SparkSession, location: str, label: str, folder: str | None
     """
     folder = folder or fresh_folder(spark, label)
     if read_files(spark, [f"{folder.rstrip('/')}/updates.parquet"], _LIST) is None:
-        _enter(spark, folder, history(spark, location).number, location, None, None, [], [])
+        _enter(spark, folder, history(spark, location).number, location)
     return folder
 
 

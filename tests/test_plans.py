@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rollcall.functions.joins import join_parent
+from rollcall.functions.joins import join_counted, join_parent
 from rollcall.operators import integrity, reports
 from rollcall.sources.tables import load_tables
 
@@ -72,3 +72,13 @@ def test_rows_without_a_session_are_spread(spark, sf01):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_a_popular_key_is_not_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 9000, 0, id div 4) as key")
+    parents = rows.groupBy("key").count().selectExpr("key", "key * 2 as twice", "count as n")
+    found = join_counted(rows, parents, "key", "n")
+    assert found.columns == ["key", "id", "twice"]
+    assert found.where("twice = key * 2").count() == found.select("id").distinct().count() == 20_000
+    sizes = [r["count"] for r in found.where("key = 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000
