@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.session import fresh_folder, shuffle_partitions
 
 #: Numbers that a task gathers before it sends them on.
 HELD = 1 << 21
+#: Text that the numbers of one part of an array come from, at most and on average.
+BUCKET_BYTES = 1 << 25
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -33,9 +36,10 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return place.path
 
 
-def buckets(spark: SparkSession) -> int:
-    """Parts of an array that are built on their own; more of them for more shuffle partitions."""
-    return 2 * shuffle_partitions(spark)
+def buckets(docs: DataFrame, text: str) -> int:
+    """Parts of an array that are built on their own: so many that each is made of few bytes of text."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(2 * shuffle_partitions(docs.sparkSession), -(-size // BUCKET_BYTES))
 
 
 def bucket_of(keys: np.ndarray, n: int) -> np.ndarray:
@@ -102,8 +106,9 @@ def build(
 ) -> Arrays:
     """Reduces the rows of each ``bucket`` to a part of each named array and joins the parts in order.
 
-    A part is written under a name of its own and then renamed, and copied to its final place
-    before it is removed, so a task that runs twice does no harm.
+    A part is written under a name of its own and then renamed, and marked as done when it is in its
+    final place, before it is removed. So a task that runs twice does no harm, and a part that is
+    missing, because workers don't share the folder, is an error.
     """
     spark = blocks.sparkSession
     folder = shared_folder(spark, label)
@@ -133,13 +138,15 @@ def build(
         for batch in batches:
             for row in batch.to_pylist():
                 part = os.path.join(folder, f"{row['name']}-{row['bucket']}")
-                if os.path.exists(part):
+                if not os.path.exists(f"{part}-done"):
                     values = np.fromfile(part, types[row["name"]])
                     with open(os.path.join(folder, row["name"]), "r+b") as file:
                         file.seek(row["at"] * values.itemsize)
                         file.write(values.tobytes())
                         file.flush()
                         os.fsync(file.fileno())
+                    open(f"{part}-done", "wb").close()
+                if os.path.exists(part):
                     os.remove(part)
             yield batch.select(["bucket"])
 

@@ -163,7 +163,7 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
     vocabulary may have up to 2**32 words. An empty table gives a model that has seen nothing.
     """
     spark = docs.sparkSession
-    n = buckets(spark)
+    n = buckets(docs, text)
 
     def words_in(_: int, table: pa.Table) -> dict[str, np.ndarray]:
         keys, counts = _received(table)

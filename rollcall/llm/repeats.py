@@ -144,7 +144,7 @@ def _often(table: pa.Table) -> np.ndarray:
 
 def repeated(docs: DataFrame, length: int = 400, text: str = "text") -> tuple[Arrays, Arrays]:
     """Hashes of repeated runs and of anchors with different runs, and of repeated windows there."""
-    n = buckets(docs.sparkSession)
+    n = buckets(docs, text)
 
     def at_runs(found: Runs):
         return [(0, found.wholes, np.ones(len(found.wholes), np.uint64)), (1, found.anchors, found.wholes)]
