@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import join_counted
 from rollcall.llm import simhash
 from rollcall.llm.annotate import annotate
 from rollcall.llm.words import joined, prefix_hashes, slice_hashes, split
@@ -81,7 +82,7 @@ def measured_near(
 
     found = annotate(docs, "_size", "n_words long, simhash long", find, text, keep=[key, source])
     found = cut_lineage(found.select(key, source, "_size.*"))
-    return found.join(simhash.groups(found, radius), "simhash").select(key, source, "n_words", F.col("group").alias("cluster"))
+    return join_counted(found, simhash.groups(found, radius), "simhash", "n").select(key, source, "n_words", F.col("group").alias("cluster"))
 
 
 def pack(sizes: DataFrame, capacity: int = 2048, key: str = "doc_id", source: str = "source") -> DataFrame:

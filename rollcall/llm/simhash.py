@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import join_counted
 from rollcall.llm.annotate import annotate, row_key
 from rollcall.llm.components import components, spanning_links
 from rollcall.llm.words import joined, split, xxh64
-from rollcall.session import cut_lineage
+from rollcall.session import cut_lineage, shuffle_partitions
 
 BITS = 64
 _LANES = np.uint64(0x0101010101010101)
@@ -88,19 +89,20 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
         part.bitwiseXOR(F.lit(mask)) * 2 + side
         for side, part in enumerate((low, high)) for mask in _flips(half, (radius // 2 + 1) // 2)
     ])
-    meeting = prints.select("simhash", F.explode(balls).alias("meeting"))
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession))  # each fingerprint becomes many rows
+    meeting = spread.select("simhash", F.explode(balls).alias("meeting"))
     return spanning_links(meeting, "meeting", "simhash", radius)
 
 
 def groups(prints: DataFrame, radius: int = 4) -> DataFrame:
-    """(simhash, group): the smallest fingerprint that near copies connect each one with.
+    """(simhash, group, n): the smallest fingerprint that near copies connect each one with.
 
-    ``prints`` has a column ``simhash``, which may repeat.
+    ``prints`` has a column ``simhash``, which may repeat; n says how often.
     """
-    prints = cut_lineage(prints.select("simhash").distinct())
-    found = components(near_links(prints, radius))
-    return prints.join(found, F.col("simhash") == F.col("node"), "left").select(
-        "simhash", F.coalesce("component", "simhash").alias("group"))
+    prints = cut_lineage(prints.groupBy("simhash").agg(F.count(F.lit(1)).alias("n")))
+    found = components(near_links(prints.select("simhash"), radius))
+    return cut_lineage(prints.join(found, F.col("simhash") == F.col("node"), "left").select(
+        "simhash", F.coalesce("component", "simhash").alias("group"), "n"))
 
 
 def _with_first(docs: DataFrame, shingle: int, radius: int, key: str, text: str) -> DataFrame:
@@ -109,11 +111,12 @@ def _with_first(docs: DataFrame, shingle: int, radius: int, key: str, text: str)
     prints = cut_lineage(with_fingerprint(prints, shingle, text, keep=["row"]))
     # Rows with a key come before those without one.
     smallest = [F.min("id").alias("id"), F.min("row").alias("row")]
-    members = cut_lineage(prints.select("simhash", "row.*").groupBy("simhash").agg(*smallest))
-    members = cut_lineage(members.join(groups(members, radius), "simhash"))
-    first = members.groupBy("group").agg(*smallest).select(
-        "group", F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).alias("first"))
-    return prints.join(members.select("simhash", "group").join(first, "group").drop("group"), "simhash")
+    members = prints.select("simhash", "row.*").groupBy("simhash").agg(*smallest)
+    members = cut_lineage(members.join(groups(prints, radius), "simhash"))
+    first = members.groupBy("group").agg(*smallest, F.count(F.lit(1)).alias("members")).select(
+        "group", "members", F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).alias("first"))
+    firsts = cut_lineage(join_counted(members.select("simhash", "group", "n"), cut_lineage(first), "group", "members"))
+    return join_counted(prints, firsts.drop("group"), "simhash", "n")
 
 
 def near_copies(
