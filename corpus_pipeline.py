@@ -14,6 +14,10 @@ from rollcall.llm.queries import dictionary, read
 from rollcall.session import fresh_folder
 
 
+#: Ordinary texts hold shorter benchmark items by chance. They are no reason to drop a document.
+SHORTEST_ITEM = 8
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents that the current quality policy rejects."""
     found = quality.ledger(docs, into="_ledger")
@@ -26,8 +30,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that hold a passage of a benchmark item."""
-    found = decontaminate.leaks(docs, read(spark, sf_dir, "benchmark"))
+    """Leaves out documents that hold a passage of a benchmark item of at least ``SHORTEST_ITEM`` words."""
+    items = read(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= SHORTEST_ITEM)
+    found = decontaminate.leaks(docs, items)
     found = found.select(F.struct(F.col("doc_id").alias("id"), "row").alias("_row")).distinct()
     return docs.withColumn("_row", row_key("doc_id")).join(found, "_row", "left_anti").select(*docs.columns)
 
