@@ -297,7 +297,7 @@ def session_attendance_counts(t: Tables, event_id: int | None = None) -> DataFra
     return _session_order(t, counts, "attendance_count")
 
 
-def _session_attendee_rows(t: Tables, q: str | None) -> DataFrame:
+def session_attendee_rows(t: Tables, q: str | None = None) -> DataFrame:
     """Attendance rows naming an existing session, with their existing, kept member."""
     kept = keyword_filter(t.members, q, PERSON_COLUMNS).select(
         F.col("id").alias("member_id"), "full_name_en", "phone", "work", "field_of_study"
@@ -316,7 +316,7 @@ def session_attendees(t: Tables, q: str | None = None, session_id: int | None =
     ``session_id`` gives only that session's part.
     """
     t = of_session(t, session_id)
-    rows = _session_attendee_rows(t, q).select(
+    rows = session_attendee_rows(t, q).select(
         "session_id", "attendance_id", "member_id", "full_name_en", "phone",
         work_or_field().alias("work_or_field"),
     )
@@ -333,7 +333,7 @@ def session_header(t: Tables, q: str | None = None, session_id: int | None = Non
     """
     t = of_session(t, session_id)
     counts = (
-        _session_attendee_rows(t, q)
+        session_attendee_rows(t, q)
         .groupBy(F.col("session_id").alias("__sid"))
         .agg(F.count(F.lit(1)).alias("attendee_rows"))
     )
@@ -348,26 +348,35 @@ def session_header(t: Tables, q: str | None = None, session_id: int | None = Non
     )
 
 
-def member_history(t: Tables, member_id: int | None = None) -> DataFrame:
-    """Per existing member, their rows under existing events with session details.
+def attendance_details(t: Tables) -> DataFrame:
+    """Every row with existing member and event, with their names and the session's.
 
-    ``member_id`` gives only that member's part.
+    All listings of such rows start from this one plan, so that saving it once serves them all.
+    Columns that a listing leaves out are not read.
     """
-    t = of_member(t, member_id)
+    members = t.members.select(F.col("id").alias("member_id"), "full_name_en", "full_name_ar", "phone")
     events = t.org_events.select(
         F.col("id").alias("event_id"), F.col("name").alias("event_name"), "event_date"
     )
-    rows = (
+    return (
         t.attendance.select(F.col("id").alias("attendance_id"), "member_id", "event_id", "session_id", "status")
-        .join(t.members.select(F.col("id").alias("member_id")), "member_id")
+        .join(members, "member_id")
         .transform(join_parent, events, "event_id", "attendance_id")
         .transform(join_parent, _session_names(t), "session_id", "attendance_id", "left")
-        .select(
-            "member_id", "attendance_id", "event_name", "event_date", "session_name",
-            "session_date", "status",
-            session_label("session_name").alias("session_label"),
-            first_filled("session_date", "event_date").alias("effective_date"),
-        )
+    )
+
+
+def member_history(t: Tables, member_id: int | None = None) -> DataFrame:
+    """Per existing member, their rows under existing events with session details.
+
+    ``member_id`` gives only that member's part.
+    """
+    t = of_member(t, member_id)
+    rows = attendance_details(t).select(
+        "member_id", "attendance_id", "event_name", "event_date", "session_name",
+        "session_date", "status",
+        session_label("session_name").alias("session_label"),
+        first_filled("session_date", "event_date").alias("effective_date"),
     )
     return with_position(
         rows, [_asc("event_name"), _asc("session_date"), _asc("attendance_id")],
@@ -390,22 +399,9 @@ def session_catalog(t: Tables, order: str = "event") -> DataFrame:
     return with_position(rows, keys + [_asc("id")])
 
 
-def _attendance_details(t: Tables, member_columns: list[str]) -> DataFrame:
-    members = t.members.select(F.col("id").alias("member_id"), *member_columns)
-    events = t.org_events.select(
-        F.col("id").alias("event_id"), F.col("name").alias("event_name"), "event_date"
-    )
-    return (
-        t.attendance.select(F.col("id").alias("attendance_id"), "member_id", "event_id", "session_id")
-        .join(members, "member_id")
-        .transform(join_parent, events, "event_id", "attendance_id")
-        .transform(join_parent, _session_names(t), "session_id", "attendance_id", "left")
-    )
-
-
 def attendance_log(t: Tables, q: str | None = None) -> DataFrame:
     """Every row with existing member and event, searchable by member, event or session name."""
-    rows = _attendance_details(t, ["full_name_en", "phone"])
+    rows = attendance_details(t)
     cond = matches_any(q, ["full_name_en", "event_name", "session_name"])
     if cond is not None:
         rows = rows.filter(cond)
@@ -425,7 +421,7 @@ def event_roster(t: Tables, q: str | None = None, event_id: int | None = None) -
     ``event_id`` gives only that event's part.
     """
     t = of_event(t, event_id)
-    rows = _attendance_details(t, ["full_name_en", "full_name_ar", "phone"])
+    rows = attendance_details(t)
     cond = matches_any(q, ["full_name_en", "full_name_ar", "phone", "session_name"])
     if cond is not None:
         rows = rows.filter(cond)

@@ -2,12 +2,18 @@
 
 The snapshot folder is read once into a ``Tables`` bundle and never changes, and every part
 is written into one new folder. Readers take the folder whole.
+
+Reports that need the same joined or counted rows share them: Spark puts a persisted result
+in place of every equal part of a later plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,15 +70,38 @@ def all_reports(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+@contextmanager
+def shared_results(t: Tables) -> Iterator[None]:
+    """Keeps what several reports need on the executors' disks, so that attendance is read from its files once.
+
+    Nothing is held in memory, and parts lost with an executor are worked out again.
+    """
+    shared = [t.attendance, reports.member_event_rows(t.attendance), reports.session_attendee_rows(t), reports.attendance_details(t)]
+    for df in shared:
+        df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        for df in reversed(shared):
+            df.unpersist()
+
+
+def write_reports(t: Tables, output: str) -> list[str]:
+    """Writes every report into the new folder ``output`` and returns their names."""
+    with shared_results(t):
+        parts = all_reports(t)
+        write_tables(parts, output)
+    return list(parts)
+
+
 def reports_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Recomputes every report over the snapshot at ``location`` and writes them all into the
     new folder ``output``. Returns (report_name, row_count) read back from what was written."""
     output = output or fresh_folder(spark, "reports")
-    parts = all_reports(load_tables(spark, location))
-    write_tables(parts, output)
+    names = write_reports(load_tables(spark, location), output)
     counts = [
         spark.read.parquet(table_path(output, name)).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
         .select(F.lit(name).alias("report_name"), "row_count")
-        for name in parts
+        for name in names
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)

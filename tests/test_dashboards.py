@@ -27,3 +27,21 @@ def test_reports_refresh_writes_every_report(spark, sf01, scratch):
     expected = {name: df.count() for name, df in dashboards.all_reports(t).items()}
     assert written == expected
     assert set(os.listdir(output)) >= {f"{name}.parquet" for name in expected}
+
+
+def test_reports_share_one_reading_of_attendance(spark, sf01, scratch):
+    t = load_tables(spark, sf01)
+    expected = {name: sorted(map(repr, df.collect())) for name, df in dashboards.all_reports(t).items()}
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    output = os.path.join(scratch, "shared")
+    watched = t.with_tables(attendance=t.attendance.mapInArrow(counted, t.attendance.schema))
+    assert set(dashboards.write_reports(watched, output)) == set(expected)
+    assert read.value == t.attendance.count()
+    for name, rows in expected.items():
+        assert sorted(map(repr, spark.read.parquet(table_path(output, name)).collect())) == rows, name
