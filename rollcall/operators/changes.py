@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.joins import rows_of
-from rollcall.functions.numbering import assign_ids, high_water
+from rollcall.functions.joins import is_small, rows_of
+from rollcall.functions.numbering import assign_ids, high_water, with_position
 from rollcall.functions.text import strip_text
 from rollcall.operators.integrity import insert_unique
 from rollcall.operators.surveys import build_questions
@@ -370,21 +370,11 @@ def latest_edit_picks(t: Tables, changes: DataFrame) -> DataFrame:
 # Members ---------------------------------------------------------------------------------
 
 
-def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False, attendance_after: int | None = None) -> Change:
-    """Applies member inserts, edits and deletes in ``seq`` order, with their picks.
-
-    Inserts take ids above the current largest, in seq order, and their ``received_at`` as
-    creation time. Edits overwrite all 13 text fields (NULL as '', nothing stripped) and keep
-    id and creation time. Deletes remove the member and its attendance. A change is refused
-    with no effect when it names a member absent at that point or picks an unknown event.
-    After an insert or edit the member's attendance is rebuilt from its picks.
+def decided_changes(t: Tables, changes: DataFrame, numbered: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Which member changes take effect: the accepted inserts with their ids, every edit and delete
+    with its ``__accepted`` mark, and the refused changes as (seq, reason).
 
-    Rather than replaying changes one by one, each member's history is resolved with
-    aggregates: the first accepted delete after the member exists ends it, edits in between
-    are accepted, and the last accepted insert or edit fixes fields and attendance.
-
-    To apply a part of the changes to a part of the tables, give inserts their ids in ``member_id``
-    (``numbered``) and say after which id new attendance is numbered.
+    The rules are those of ``apply_member_changes``.
     """
     ch = changes.dropDuplicates(["seq"])
     bad = bad_pick_seqs(ch.filter(F.col("action") != "delete"), t.org_events)
@@ -431,6 +421,26 @@ def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False,
         named.filter(~F.col("__accepted")).select("seq", reason_named.alias("reason")),
         ch.filter(~F.col("action").isin("insert", "edit", "delete") | F.col("action").isNull()).select("seq", F.lit("unknown_action").alias("reason")),
     ])
+    return inserted, named, rejects
+
+
+def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False, attendance_after: int | None = None) -> Change:
+    """Applies member inserts, edits and deletes in ``seq`` order, with their picks.
+
+    Inserts take ids above the current largest, in seq order, and their ``received_at`` as
+    creation time. Edits overwrite all 13 text fields (NULL as '', nothing stripped) and keep
+    id and creation time. Deletes remove the member and its attendance. A change is refused
+    with no effect when it names a member absent at that point or picks an unknown event.
+    After an insert or edit the member's attendance is rebuilt from its picks.
+
+    Rather than replaying changes one by one, each member's history is resolved with
+    aggregates: the first accepted delete after the member exists ends it, edits in between
+    are accepted, and the last accepted insert or edit fixes fields and attendance.
+
+    To apply a part of the changes to a part of the tables, give inserts their ids in ``member_id``
+    (``numbered``) and say after which id new attendance is numbered.
+    """
+    inserted, named, rejects = decided_changes(t, changes, numbered)
 
     # The last accepted insert or edit of each member fixes its fields and its attendance.
     writes = _union([
@@ -464,6 +474,48 @@ def apply_member_changes(t: Tables, changes: DataFrame, numbered: bool = False,
     return Change(tables, tables.members, rejects, inserted=inserted_ids, added=added, removed=removed)
 
 
+def member_versions(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every version of every member's details, and the refused changes.
+
+    Version 1 is the stored row or the accepted insert, and each accepted edit makes the next one.
+    ``from_seq`` is the change that made a version (NULL for stored rows) and ``to_seq`` the edit or delete
+    that ended it (NULL while it holds). ``changed_fields`` names the text fields that differ from the version before;
+    NULL and '' count as equal.
+
+    Only members with accepted changes are numbered and compared. Versions meet their neighbours by member
+    and version, so a member with very many changes is spread like any other rows. Of stored rows that share
+    the id of a changed member, the least one counts.
+    """
+    inserted, named, rejects = decided_changes(t, changes)
+    accepted = named.where("__accepted")
+    stored = t.members.select(
+        F.col("id").alias("member_id"), F.lit(None).cast("long").alias("from_seq"), F.col("created_at").alias("changed_at"), *MEMBER_FIELDS)
+    touched = accepted.select("member_id").distinct()
+    whole = F.struct("changed_at", *MEMBER_FIELDS)
+    before = rows_of(stored, touched, "member_id").groupBy("member_id", "from_seq").agg(F.min(whole).alias("row")).select(
+        "member_id", "from_seq", "row.*")
+    written = [
+        df.select("member_id", F.col("seq").alias("from_seq"), F.col("received_at").cast("timestamp_ntz").alias("changed_at"),
+                  *[_filled(c).alias(c) for c in MEMBER_FIELDS], (F.col("action") == "delete").alias("__end"))
+        for df in (inserted, accepted)
+    ]
+    steps = _union([before.withColumn("__end", F.lit(False)), *written])
+    steps = with_position(steps, ["from_seq"], partition_by=["member_id"], name="version")
+
+    later = steps.select("member_id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    earlier = steps.select("member_id", (F.col("version") + 1).alias("version"), F.struct(*MEMBER_FIELDS).alias("__before"))
+    differing = F.array_compact(F.array(*[
+        F.when(F.coalesce(c, F.lit("")) != F.coalesce(f"__before.{c}", F.lit("")), F.lit(c)) for c in sorted(MEMBER_FIELDS)]))
+    none = F.array().cast("array<string>")
+    columns = ["member_id", "version", "from_seq", "to_seq", "changed_at", *MEMBER_FIELDS, "changed_fields"]
+    changed = steps.where("not __end").join(later, ["member_id", "version"], "left").join(earlier, ["member_id", "version"], "left")
+    changed = changed.withColumn("changed_fields", F.when(F.col("__before").isNull(), none).otherwise(differing)).select(columns)
+
+    untouched = stored.join(F.broadcast(touched) if is_small(touched) else touched, "member_id", "left_anti").withColumns({
+        "version": F.lit(1).cast("long"), "to_seq": F.lit(None).cast("long"), "changed_fields": none})
+    return changed.unionByName(untouched.select(columns)), rejects
+
+
 # Survey forms ----------------------------------------------------------------------------
 
 

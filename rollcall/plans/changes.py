@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rollcall.operators import changes, duplicates
 from rollcall.plans.deliveries import store_change, store_once
 from rollcall.schema import MEMBER_FIELDS, Tables
-from rollcall.sources.tables import load_tables, read_batch
+from rollcall.session import fresh_folder
+from rollcall.sources.tables import load_tables, read_batch, table_path, write_tables
 from rollcall.sources.updates import continued, history, update_rows
 
 
@@ -96,6 +97,15 @@ def apply_member_changes(spark: SparkSession, location: str, output: str | None
     return load_tables(spark, output).members
 
 
+def member_versions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Writes every version of every member's details, from the snapshot's members and member changes, into
+    the new folder ``output``; returns them. Refused changes are written beside them as ``rejected_changes``."""
+    output = output or fresh_folder(spark, "member-versions")
+    versions, rejects = changes.member_versions(load_tables(spark, location), read_batch(spark, location, "member_changes"))
+    write_tables({"member_versions": versions, "rejected_changes": rejects}, output)
+    return spark.read.parquet(table_path(output, "member_versions"))
+
+
 def replace_member_attendance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Rebuilds the attendance of members edited in the snapshot's member changes.
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import integrity, sync
+from rollcall.operators import integrity, privacy, sync
 from rollcall.plans import changes, surveys
 from rollcall.schema import WRITE_ORDER, Tables
 from rollcall.session import fresh_folder
@@ -112,3 +113,14 @@ def nightly_update(spark: SparkSession, location: str, output: str | None = None
     both = rows_of(read_snapshot(spark, location), "rows_before").join(rows_of(read_snapshot(spark, output), "rows_after"), "table_name")
     return both.join(told, "table_name", "left").select(
         "table_name", "rows_before", "rows_after", F.coalesce("refused_rows", F.lit(0)).cast("long").alias("refused_rows"))
+
+
+def anonymous_snapshot(spark: SparkSession, location: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Writes a copy of the snapshot for analysis, with tokens in place of personal details; returns its members.
+
+    The same ``secret`` gives the same tokens in every copy. Without one, a fresh secret is drawn and
+    forgotten, so that the copy can't be linked to any other.
+    """
+    output = output or fresh_folder(spark, "anonymous")
+    write_snapshot(privacy.anonymous(read_snapshot(spark, location), secret or token_hex(32)), output, read_from=location)
+    return read_snapshot(spark, output).members
