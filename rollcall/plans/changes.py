@@ -129,8 +129,5 @@ def merge_duplicate_members(spark: SparkSession, location: str, output: str | No
 
     The stored members keep the ids that they took in, in a column of their own.
     """
-    source = "merged_members"
-    output, change = store_change(spark, location, output, source, duplicates.merge_duplicate_members)
-    members = update_rows(spark, history(spark, output), "members", source)
-    merged = change.rows.select("id", "merged_ids").limit(0) if members is None else members.select("id", "merged_ids")
-    return duplicates.with_merged_ids(load_tables(spark, output), merged)
+    _, change = store_change(spark, location, output, "merged_members", duplicates.merge_duplicate_members)
+    return change.rows

@@ -59,3 +59,13 @@ def test_one_email_in_other_spellings(spark):
     found = {r.id: r for r in merge_duplicate_members(t).rows.collect()}
     assert set(found) == {1, 4, 5} and found[1].merged_ids == [2, 3] and found[4].merged_ids == []
     assert (found[1].full_name_en, found[1].city, found[1].phone, found[1].attendance_count) == ("Al", "Northport", "2", 3)
+
+
+def test_attendance_is_not_worked_out_again_for_its_moved_rows(spark):
+    members = [{"id": i, "full_name_en": "Alex", "email": "a@x.example"} for i in (1, 2)]
+    attendance = [{"id": i, "member_id": i, "event_id": 1, "session_id": None} for i in (1, 2)]
+    t = tiny_tables(spark).with_tables(members=frame(spark, "members", members), attendance=frame(spark, "attendance", attendance))
+    moved = merge_duplicate_members(t).added["attendance"]
+    assert [(r.id, r.member_id) for r in moved.collect()] == [(2, 1)]
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
