@@ -16,7 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import brought_together, is_small
 from rollcall.schema import DEFAULTS, REFERENCES, REQUIRED, SCHEMAS, UNIQUE_KEYS, Tables
+from rollcall.session import cut_lineage
 
 QUARANTINE_COLUMNS = ["table_name", "row_id", "rule", "column_name"]
 
@@ -63,7 +65,7 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
 
     The table is read once and sorted by key, so the rows of a key are only counted in passing.
     """
-    complete = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+    complete = brought_together(df, key).filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
     place = F.rank().over(Window.partitionBy(*key).orderBy("id"))
     return complete.withColumn("__place", place).filter("__place > 1").drop("__place")
 
@@ -88,15 +90,15 @@ def broken_references(t: Tables, table: str) -> DataFrame:
     """(id, column_name) for each non-NULL foreign key of a row that names no parent.
 
     One pass gathers the distinct parents that any of the keys names. Those that don't exist are
-    usually few, and a second pass finds the rows that name them.
+    usually few, and a second pass finds the rows that name them; these few are sent to the rows, which stay in place.
     """
     named = t.get(table).select("id", F.inline(_references(table))).filter("ref is not null")
     parents = _union([
         t.get(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("ref"))
         for parent in sorted({parent for child, _, parent in REFERENCES if child == table})
     ])
-    missing = named.select("parent", "ref").distinct().join(parents, ["parent", "ref"], "left_anti")
-    return named.join(missing, ["parent", "ref"], "left_semi").select("id", "column_name")
+    missing = cut_lineage(named.select("parent", "ref").distinct().join(parents, ["parent", "ref"], "left_anti"))
+    return named.join(F.broadcast(missing) if is_small(missing) else missing, ["parent", "ref"], "left_semi").select("id", "column_name")
 
 
 def check_references(t: Tables) -> DataFrame:
@@ -117,7 +119,7 @@ def _own_rules(t: Tables, table: str) -> DataFrame:
              for c in REQUIRED[table]]
     if key is not None:
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        rows = rows.withColumn("__place", F.rank().over(Window.partitionBy(*key).orderBy("id")))
+        rows = brought_together(rows, key).withColumn("__place", F.rank().over(Window.partitionBy(*key).orderBy("id")))
         rules.append(F.when(complete & (F.col("__place") > 1), F.struct(
             F.lit("duplicate_key").alias("rule"), F.lit(key[0]).alias("column_name"))))
     found = F.inline(F.array_compact(F.array(*rules)))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from rollcall.functions import joins
 from rollcall.functions.joins import join_counted, join_parent
 from rollcall.operators import integrity, reports
+from rollcall.sources import tables
 from rollcall.sources.tables import load_tables
+from tests.tiny import tiny_tables
 
 
 def plan_of(df) -> str:
@@ -82,3 +87,23 @@ def test_a_popular_key_is_not_shuffled(spark):
     assert found.where("twice = key * 2").count() == found.select("id").distinct().count() == 20_000
     sizes = [r["count"] for r in found.where("key = 0").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000 and max(sizes) < 9000
+
+
+def test_key_checks_get_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    attendance = tiny_tables(spark).attendance
+    found = integrity.duplicate_keys(attendance, ["member_id", "event_id", "session_id"])
+    assert found.rdd.getNumPartitions() == attendance.count() // 2 + 1
+
+
+def test_rows_stay_in_place_when_broken_references_are_few(spark):
+    broken = integrity.broken_references(tiny_tables(spark), "attendance")
+    assert "hashpartitioning" not in broken._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sorted_tables_get_more_tasks_with_more_bytes(spark, sf01, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "SORTED_BYTES", 10_000)
+    output = os.path.join(scratch, "many-tasks")
+    tables.save_snapshot(tables.load_tables(spark, sf01), output, read_from=sf01)
+    files = [name for name in os.listdir(f"{output}/attendance.parquet") if name.endswith(".parquet")]
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
