@@ -159,7 +159,7 @@ def integrity_audit(t: Tables) -> DataFrame:
         else:
             # Of the rows of a complete key all but one are too many.
             complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            keys = df.groupBy(*key).agg(required, F.when(complete, F.count(F.lit(1)) - 1).otherwise(0).alias("repeated"))
+            keys = brought_together(df, key).groupBy(*key).agg(required, F.when(complete, F.count(F.lit(1)) - 1).otherwise(0).alias("repeated"))
             found = keys.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("required", "repeated")])
         rules = [F.struct(F.lit("required").alias("rule"), F.col("required").alias("violations"))]
         if key is not None:

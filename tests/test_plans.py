@@ -107,3 +107,10 @@ def test_sorted_tables_get_more_tasks_with_more_bytes(spark, sf01, scratch, monk
     tables.save_snapshot(tables.load_tables(spark, sf01), output, read_from=sf01)
     files = [name for name in os.listdir(f"{output}/attendance.parquet") if name.endswith(".parquet")]
     assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_audit_counts_keys_in_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    t = tiny_tables(spark)
+    plan = plan_of(integrity.integrity_audit(t))
+    assert f", {t.attendance.count() // 2 + 1}), REPARTITION_BY_NUM" in plan
