@@ -59,11 +59,6 @@ def member_profile(t: Tables) -> DataFrame:
     )
 
 
-def _sorted_repeats(pairs: Column) -> Column:
-    ordered = F.array_sort(pairs)
-    return F.flatten(F.transform(ordered, lambda p: F.array_repeat(p["value"], p["n"].cast("int"))))
-
-
 def attendance_selections(t: Tables) -> DataFrame:
     """Per member, the event ids of their full-event rows and the ids of their session rows.
 
@@ -77,7 +72,7 @@ def attendance_selections(t: Tables) -> DataFrame:
         F.when(full, F.col("event_id")).otherwise(F.col("session_id")).cast("string").alias("value"),
     )
     counted = values.groupBy("member_id", "full_event", "value").agg(F.count(F.lit(1)).alias("n"))
-    pair = F.struct("value", "n")
+    pair = F.struct("value", F.array_repeat("value", F.col("n").cast("int")).alias("repeated"))
     per_member = counted.groupBy("member_id").agg(
         F.collect_list(F.when(F.col("full_event"), pair)).alias("__events"),
         F.collect_list(F.when(~F.col("full_event"), pair)).alias("__sessions"),
@@ -86,8 +81,8 @@ def attendance_selections(t: Tables) -> DataFrame:
     empty = F.array().cast("array<string>")
     return members.join(per_member, "member_id", "left").select(
         "member_id",
-        F.coalesce(_sorted_repeats(F.col("__events")), empty).alias("event_ids"),
-        F.coalesce(_sorted_repeats(F.col("__sessions")), empty).alias("session_ids"),
+        F.coalesce(F.flatten(F.sort_array("__events")["repeated"]), empty).alias("event_ids"),
+        F.coalesce(F.flatten(F.sort_array("__sessions")["repeated"]), empty).alias("session_ids"),
     )
 
 

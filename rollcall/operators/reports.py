@@ -81,15 +81,9 @@ def of_event_sessions(t: Tables, event_id: int | None) -> Tables:
     return t.with_tables(event_sessions=sessions, attendance=named)
 
 
-def repeated_sorted_text(pairs: Column, sep: str) -> Column:
-    """Joins (value, count) structs as each value repeated count times, in value order.
-
-    Grouping to (value, count) first keeps a group's state as small as its distinct values,
-    however many rows repeat them.
-    """
-    ordered = F.array_sort(pairs)
-    expanded = F.flatten(F.transform(ordered, lambda p: F.array_repeat(p["value"], p["n"].cast("int"))))
-    return F.array_join(expanded, sep)
+def repeated_text(value: str, count: str, sep: str) -> Column:
+    """The value as text that repeats it ``count`` times."""
+    return F.when(F.col(count) == 1, F.col(value)).otherwise(F.array_join(F.array_repeat(F.col(value), F.col(count).cast("int")), sep))
 
 
 def member_event_rows(attendance: DataFrame) -> DataFrame:
@@ -105,6 +99,11 @@ def member_activity(attendance: DataFrame) -> DataFrame:
     )
 
 
+def rows_per(attendance: DataFrame, column: str) -> DataFrame:
+    """How many attendance rows name each value of ``column``: the most that a listing can have of it."""
+    return attendance.groupBy(column).count()
+
+
 def event_activity(attendance: DataFrame) -> DataFrame:
     """Per event id: distinct members and attendance rows, exact, from the pair counts."""
     return member_event_rows(attendance).groupBy("event_id").agg(
@@ -239,22 +238,23 @@ def event_attendees(t: Tables, q: str | None = None, event_id: int | None = None
         .transform(join_parent, sessions, "session_id", "id", "left")
         .select("event_id", "member_id", F.coalesce("session_name", F.lit(FULL_EVENT)).alias("value"))
     )
+    # Counting each name first keeps a group's state as small as its distinct names, however many rows repeat them.
     per_name = rows.groupBy("event_id", "member_id", "value").agg(F.count(F.lit(1)).alias("n"))
     per_member = per_name.groupBy("event_id", "member_id").agg(
         F.sum("n").cast("long").alias("attendance_count"),
-        F.collect_list(F.struct("value", "n")).alias("__pairs"),
+        F.collect_list(F.struct("value", repeated_text("value", "n", ", ").alias("text"))).alias("__names"),
     )
     kept = keyword_filter(t.members, q, PERSON_COLUMNS).select(
         F.col("id").alias("member_id"), "full_name_en", "work", "field_of_study"
     )
     out = per_member.join(kept, "member_id").select(
         "event_id", "member_id", "full_name_en", "attendance_count",
-        repeated_sorted_text(F.col("__pairs"), ", ").alias("session_names"),
+        F.array_join(F.sort_array("__names")["text"], ", ").alias("session_names"),
         work_or_field().alias("work_or_field"),
     )
     return with_position(
         out, [_asc("full_name_en"), _asc("member_id")], partition_by=["event_id"],
-        total="attendee_total",
+        total="attendee_total", sizes=rows_per(t.attendance, "event_id"),
     )
 
 
@@ -322,7 +322,7 @@ def session_attendees(t: Tables, q: str | None = None, session_id: int | None =
     )
     return with_position(
         rows, [_asc("full_name_en"), _asc("member_id"), _asc("attendance_id")],
-        partition_by=["session_id"],
+        partition_by=["session_id"], sizes=rows_per(t.attendance, "session_id"),
     )
 
 
@@ -351,7 +351,6 @@ def session_header(t: Tables, q: str | None = None, session_id: int | None = Non
 def attendance_details(t: Tables) -> DataFrame:
     """Every row with existing member and event, with their names and the session's.
 
-    All listings of such rows start from this one plan, so that saving it once serves them all.
     Columns that a listing leaves out are not read.
     """
     members = t.members.select(F.col("id").alias("member_id"), "full_name_en", "full_name_ar", "phone")
@@ -380,7 +379,7 @@ def member_history(t: Tables, member_id: int | None = None) -> DataFrame:
     )
     return with_position(
         rows, [_asc("event_name"), _asc("session_date"), _asc("attendance_id")],
-        partition_by=["member_id"], total="record_count",
+        partition_by=["member_id"], total="record_count", sizes=rows_per(t.attendance, "member_id"),
     ).select(
         "member_id", "attendance_id", "event_name", "event_date", "session_name", "session_date",
         "status", "session_label", "effective_date", "record_count", "position",
@@ -433,7 +432,7 @@ def event_roster(t: Tables, q: str | None = None, event_id: int | None = None) -
         F.coalesce(F.col("session_date"), F.lit("")).asc(), _asc("session_name"),
         _asc("full_name_en"), _asc("attendance_id"),
     ]
-    return with_position(rows, order, partition_by=["event_id"])
+    return with_position(rows, order, partition_by=["event_id"], sizes=rows_per(t.attendance, "event_id"))
 
 
 def survey_form_counts(t: Tables) -> DataFrame:

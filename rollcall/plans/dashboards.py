@@ -17,10 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.joins import expected_bytes
+from rollcall.functions.numbering import GROUP_ROWS
 from rollcall.operators import integrity, lookups, reports, surveys
 from rollcall.schema import Tables
-from rollcall.session import fresh_folder
-from rollcall.sources.tables import load_tables, table_path, write_tables
+from rollcall.session import fresh_folder, shuffle_partitions
+from rollcall.sources.tables import UNKNOWN_BYTES, load_tables, table_path, write_tables
+
+#: Expected bytes of attendance that one task keeps together by member.
+MEMBER_BYTES = 4 << 20
 
 
 def dashboard_parts(t: Tables) -> dict[str, DataFrame]:
@@ -71,16 +76,22 @@ def all_reports(t: Tables) -> dict[str, DataFrame]:
 
 
 @contextmanager
-def shared_results(t: Tables) -> Iterator[None]:
-    """Keeps what several reports need on the executors' disks, so that attendance is read from its files once.
+def shared_results(t: Tables) -> Iterator[Tables]:
+    """The tables with attendance read from its files once, and with what several reports need kept on the executors' disks.
 
-    Nothing is held in memory, and parts lost with an executor are worked out again.
+    Attendance lies together by member, so that counts and joins by member don't move its rows again,
+    unless a member has too many rows for one task. Nothing is held in memory, and parts lost with an
+    executor are worked out again.
     """
-    shared = [t.attendance, reports.member_event_rows(t.attendance), reports.session_attendee_rows(t), reports.attendance_details(t)]
-    for df in shared:
-        df.persist(StorageLevel.DISK_ONLY)
+    size = expected_bytes(t.attendance)
+    tasks = max(shuffle_partitions(t.attendance.sparkSession), size // MEMBER_BYTES + 1 if size < UNKNOWN_BYTES else 1)
+    shared = [t.attendance.repartition(tasks, "member_id").sortWithinPartitions("member_id").persist(StorageLevel.DISK_ONLY)]
     try:
-        yield
+        if not reports.rows_per(shared[0], "member_id").filter(F.col("count") > GROUP_ROWS).isEmpty():
+            shared.append(shared[0].repartition(tasks, "id").persist(StorageLevel.DISK_ONLY))
+        t = t.with_tables(attendance=shared[-1])
+        shared.append(reports.member_event_rows(t.attendance).persist(StorageLevel.DISK_ONLY))
+        yield t
     finally:
         for df in reversed(shared):
             df.unpersist()
@@ -88,8 +99,8 @@ def shared_results(t: Tables) -> Iterator[None]:
 
 def write_reports(t: Tables, output: str) -> list[str]:
     """Writes every report into the new folder ``output`` and returns their names."""
-    with shared_results(t):
-        parts = all_reports(t)
+    with shared_results(t) as shared:
+        parts = all_reports(shared)
         write_tables(parts, output)
     return list(parts)
 

@@ -45,3 +45,16 @@ def test_reports_share_one_reading_of_attendance(spark, sf01, scratch):
     assert read.value == t.attendance.count()
     for name, rows in expected.items():
         assert sorted(map(repr, spark.read.parquet(table_path(output, name)).collect())) == rows, name
+
+
+def test_counts_by_member_leave_shared_attendance_in_place(spark, sf01, monkeypatch):
+    def moved(shared):
+        plan = reports.member_event_rows(shared.attendance.filter("id > 0"))._jdf.queryExecution().executedPlan().toString()
+        return "Exchange" in plan[:plan.index("InMemoryRelation")]
+
+    with dashboards.shared_results(load_tables(spark, sf01)) as shared:
+        assert not moved(shared)
+    monkeypatch.setattr(dashboards, "GROUP_ROWS", 5)  # now some members have too many rows for one task
+    with dashboards.shared_results(load_tables(spark, sf01)) as shared:
+        assert moved(shared)
+        assert shared.attendance.count() == load_tables(spark, sf01).attendance.count()

@@ -278,3 +278,14 @@ def test_ids_with_a_line_break_are_refused(spark, t):
     # Made-up check-ins.
     marks = spark.createDataFrame([(1, 1, "1\n", ""), (2, 1, "1", "1\n")], "seq bigint, event_id bigint, member_id string, session_id string")
     assert {r["seq"]: r["reason"] for r in changes.check_marks(t, marks).collect()} == {1: "bad_member_id", 2: "unknown_session"}
+
+
+def test_positions_of_groups_of_known_sizes(spark, monkeypatch):
+    rows = [(g, f"n{i % 7}", i) for i, g in enumerate(["a"] * 40 + ["b"] * 3 + [None] * 20 + ["c"])]
+    df = spark.createDataFrame(rows, "g string, name string, id long").repartition(5)
+    order = [F.col("name").desc(), F.col("id").asc()]
+    expected = sorted(map(repr, numbering.with_position(df, order, ["g"], total="n").collect()))
+    sizes = df.groupBy("g").count()
+    for most in (100, 10):  # all groups fit a task; two are too large
+        monkeypatch.setattr(numbering, "GROUP_ROWS", most)
+        assert sorted(map(repr, numbering.with_position(df, order, ["g"], total="n", sizes=sizes).collect())) == expected
