@@ -293,12 +293,13 @@ def record_attendance(t: Tables, marks: DataFrame) -> Change:
     checked = cut_lineage(check_marks(t, marks.dropDuplicates(["seq"])))
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
     valid = checked.filter(F.col("reason").isNull()).select("seq", "member_id", "event_id", "session_id")
-    admission = insert_unique(t.attendance, valid, ["member_id", "event_id", "session_id"], order="seq")
-    added = assign_ids(admission.admitted, high_water(t.attendance), [F.col("seq").asc()]).select(
+    # The table is searched for the marks' keys once, for added and ignored marks together.
+    flagged = cut_lineage(insert_unique(t.attendance, valid, ["member_id", "event_id", "session_id"], order="seq").flagged)
+    added = assign_ids(flagged.where("admitted"), high_water(t.attendance), [F.col("seq").asc()]).select(
         "seq", "id", "member_id", "event_id", "session_id",
         F.lit("Present").alias("status"), F.lit(None).cast("string").alias("notes"),
     )
-    ignored = admission.refused.select("seq", F.lit("already_recorded").alias("reason"), "member_id", "event_id", "session_id")
+    ignored = flagged.where("not admitted").select("seq", F.lit("already_recorded").alias("reason"), "member_id", "event_id", "session_id")
     return _changed(t, added, rejects, {"attendance": added}, ignored=ignored)
 
 

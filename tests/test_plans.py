@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import joins
 from rollcall.functions.joins import join_counted, join_parent
-from rollcall.operators import integrity, reports
-from rollcall.sources import tables
+from rollcall.operators import changes, integrity, reports
+from rollcall.schema import SCHEMAS
+from rollcall.sources import tables, updates
 from rollcall.sources.tables import load_tables
 from tests.tiny import tiny_tables
 
@@ -114,3 +115,37 @@ def test_audit_counts_keys_in_more_tasks_with_more_rows(spark, monkeypatch):
     t = tiny_tables(spark)
     plan = plan_of(integrity.integrity_audit(t))
     assert f", {t.attendance.count() // 2 + 1}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_table_stays_in_place_however_many_rows_are_removed(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, "many-removed")
+    ids = [None, -40_000, -32_768, -1, 0, 1, 7, 8, 9, 32_768, 32_769, 65_536, 65_537, 5_000_000_000]
+    rows = spark.createDataFrame([(i, "first") for i in ids], "id long, name string")
+    rows.write.parquet(f"{location}/org_events.parquet")
+    past, first = updates.history(spark, location), ids[1::2]
+    changed = rows.where("id in (1, 8)").withColumn("name", F.lit("second"))
+    gone = rows.where(F.col("id").isin(first))
+    past = updates.write_update(spark, location, past, "edits", {"org_events": changed}, {"org_events": gone.union(changed)})
+    past = updates.write_update(spark, location, past, "deletes", {}, {"org_events": rows.where("id = 8")})
+    want = sorted([(str(i), "first") for i in ids if i not in first and i != 8] + [("1", "second")])
+
+    def found():
+        table = updates.with_updates(spark, past, "org_events", SCHEMAS["org_events"])
+        return table, sorted((str(r.id), r.name) for r in table.collect())
+
+    assert found()[1] == want
+    monkeypatch.setattr(updates, "SMALL_BYTES", 0)
+    table, left = found()
+    assert left == want
+    assert "hashpartitioning(id" not in plan_of(table) and "bitmap_construct_agg" in plan_of(table)
+    monkeypatch.setattr(updates, "BITMAPS", 1)
+    table, left = found()
+    assert left == want and "bitmap_construct_agg" not in plan_of(table)
+
+
+def test_added_and_ignored_marks_are_told_apart_once(spark):
+    t = tiny_tables(spark)
+    marks = t.attendance.selectExpr("id as seq", "event_id", "string(member_id) as member_id", "string(session_id) as session_id")
+    change = changes.record_attendance(t, marks)
+    assert change.ignored.count() > 0
+    assert "Join" not in plan_of(change.ignored)
